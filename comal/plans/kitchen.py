@@ -136,3 +136,95 @@ def board_labels(spark: SparkSession, root: str, day: str | None = None) -> Data
         progress_label("produced", "planned").alias("progress"),
         package_label("package").alias("package_label"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their
+# names) stating what the jobs above return; tests compare the two.
+
+DAILY_PLAN_VS_ACTUAL_SQL = """
+WITH pl AS (SELECT day, product_id, destination_id, sum(quantity) AS planned
+            FROM plan_lines GROUP BY ALL),
+rl AS (SELECT day, product_id, destination_id, sum(quantity) AS actual
+       FROM production_lines GROUP BY ALL),
+lines AS (SELECT pl.day, pl.product_id, pl.destination_id, d.name AS destination,
+                 pl.planned, coalesce(rl.actual, 0) AS actual
+          FROM pl LEFT JOIN rl USING (day, product_id, destination_id)
+          LEFT JOIN destinations d USING (destination_id)),
+h AS (SELECT day, product_id, sum(planned) AS planned,
+             list({'destination_id': destination_id, 'destination': destination,
+                   'planned': planned::BIGINT, 'actual': actual::BIGINT}
+                  ORDER BY destination_id) AS destinations
+      FROM lines GROUP BY day, product_id HAVING sum(planned) > 0)
+SELECT h.day, h.product_id, p.plu, p.name, p.room, p.package, h.planned::BIGINT AS planned,
+       coalesce(pr.actual, 0)::BIGINT AS actual, coalesce(pr.not_produced, 0)::BIGINT AS not_produced,
+       pr.start_time, pr.end_time, coalesce(c.name, '') AS cook, coalesce(pr.comment, '') AS comment,
+       h.destinations
+FROM h LEFT JOIN production pr USING (day, product_id)
+LEFT JOIN cooks c ON c.cook_id = pr.cook_id
+LEFT JOIN products p USING (product_id)
+"""
+
+DESTINATION_PLAN_VS_ACTUAL_SQL = """
+SELECT pl.day, pl.product_id, pl.destination_id, d.name AS destination, d.active,
+       pl.quantity AS planned, coalesce(rl.quantity, 0) AS actual
+FROM plan_lines pl
+LEFT JOIN production_lines rl USING (day, product_id, destination_id)
+LEFT JOIN destinations d USING (destination_id)
+"""
+
+KITCHEN_BOARD_SQL = """
+WITH h AS (SELECT pl.day, pl.product_id, sum(pl.quantity) AS planned,
+                  coalesce(list({'destination_id': pl.destination_id, 'destination': d.name,
+                                 'quantity': pl.quantity} ORDER BY pl.destination_id)
+                           FILTER (WHERE pl.quantity > 0), []) AS lines
+           FROM plan_lines pl LEFT JOIN destinations d USING (destination_id)
+           GROUP BY pl.day, pl.product_id HAVING sum(pl.quantity) > 0)
+SELECT h.day, h.product_id, p.plu, p.name, p.room, p.package, h.planned::BIGINT AS planned,
+       coalesce(pr.actual, 0)::BIGINT AS produced, pr.start_time, pr.end_time,
+       CASE WHEN pr.end_time IS NOT NULL THEN 'listo'
+            WHEN pr.start_time IS NOT NULL THEN 'en-preparacion' ELSE 'pendiente' END AS status,
+       h.lines
+FROM h LEFT JOIN production pr USING (day, product_id)
+LEFT JOIN products p USING (product_id)
+"""
+
+BOARD_PROGRESS_SQL = """
+WITH b AS (SELECT pl.day, pl.product_id, sum(pl.quantity) AS planned
+           FROM plan_lines pl GROUP BY ALL HAVING sum(pl.quantity) > 0),
+r AS (SELECT b.day, p.room, b.planned, coalesce(pr.actual, 0) AS produced
+      FROM b LEFT JOIN production pr USING (day, product_id) LEFT JOIN products p USING (product_id)),
+g AS (SELECT day, room, sum(produced) AS produced, sum(planned) AS planned FROM r GROUP BY day, room
+      UNION ALL
+      SELECT day, NULL, sum(produced), sum(planned) FROM r GROUP BY day)
+SELECT day, room, produced::BIGINT AS produced, planned::BIGINT AS planned,
+       CASE WHEN planned = 0 THEN 0 ELSE floor((200 * produced + planned) / (2 * planned)) END::INTEGER AS pct
+FROM g
+"""
+
+DESTINATION_PIVOT_SQL = """
+WITH k AS (SELECT day, product_id FROM plan_lines UNION SELECT day, product_id FROM production_lines)
+SELECT k.day, k.product_id,
+  coalesce(sum(pl.quantity) FILTER (WHERE pl.destination_id = 1), 0)::BIGINT AS plan_1,
+  coalesce(sum(pl.quantity) FILTER (WHERE pl.destination_id = 2), 0)::BIGINT AS plan_2,
+  coalesce(sum(pl.quantity) FILTER (WHERE pl.destination_id = 3), 0)::BIGINT AS plan_3,
+  coalesce(sum(pl.quantity) FILTER (WHERE pl.destination_id = 4), 0)::BIGINT AS plan_4,
+  coalesce(sum(pl.quantity) FILTER (WHERE pl.destination_id = 6), 0)::BIGINT AS plan_6,
+  (SELECT coalesce(sum(quantity), 0) FROM production_lines r WHERE r.day = k.day AND r.product_id = k.product_id AND r.destination_id = 1)::BIGINT AS real_1,
+  (SELECT coalesce(sum(quantity), 0) FROM production_lines r WHERE r.day = k.day AND r.product_id = k.product_id AND r.destination_id = 2)::BIGINT AS real_2,
+  (SELECT coalesce(sum(quantity), 0) FROM production_lines r WHERE r.day = k.day AND r.product_id = k.product_id AND r.destination_id = 3)::BIGINT AS real_3,
+  (SELECT coalesce(sum(quantity), 0) FROM production_lines r WHERE r.day = k.day AND r.product_id = k.product_id AND r.destination_id = 4)::BIGINT AS real_4,
+  (SELECT coalesce(sum(quantity), 0) FROM production_lines r WHERE r.day = k.day AND r.product_id = k.product_id AND r.destination_id = 6)::BIGINT AS real_6
+FROM k LEFT JOIN plan_lines pl USING (day, product_id)
+GROUP BY k.day, k.product_id
+"""
+
+PRODUCTION_COMPLETION_SQL = """
+WITH a AS (SELECT day, product_id, sum(quantity) AS actual FROM production_lines GROUP BY ALL),
+p AS (SELECT day, product_id, sum(quantity) AS planned FROM plan_lines GROUP BY ALL)
+SELECT a.day, a.product_id, a.actual::BIGINT AS actual, coalesce(p.planned, 0)::BIGINT AS planned,
+       greatest(0, coalesce(p.planned, 0) - a.actual)::BIGINT AS shortfall,
+       (CASE WHEN pr.end_time IS NOT NULL THEN pr.not_produced
+             ELSE greatest(0, coalesce(p.planned, 0) - a.actual) END)::BIGINT AS not_produced,
+       a.actual > coalesce(p.planned, 0) AS over_plan
+FROM a LEFT JOIN p USING (day, product_id) LEFT JOIN production pr USING (day, product_id)
+"""

@@ -74,3 +74,38 @@ def latest_production_rows(spark: SparkSession, root: str, n: int = 5) -> DataFr
 
 def event_local_times(spark: SparkSession, root: str) -> DataFrame:
     return C.local_event_times(Tables(spark, root).production_events)
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+
+LATEST_CHANGE_PER_KEY_SQL = """
+SELECT day, product_id, kind, min(seq) AS first_seq, max(seq) AS last_seq,
+       count(DISTINCT seq)::BIGINT AS events
+FROM production_events WHERE day IS NOT NULL AND product_id IS NOT NULL
+GROUP BY day, product_id, kind
+"""
+
+LATEST_PRODUCTION_ROWS_SQL = """
+SELECT row_number() OVER (ORDER BY updated_at DESC, day DESC, product_id DESC)::INTEGER AS rank,
+       day, product_id, updated_at
+FROM production WHERE updated_at IS NOT NULL
+ORDER BY updated_at DESC, day DESC, product_id DESC LIMIT 5
+"""
+
+TABLE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*)::BIGINT AS rows FROM {name}" for name in TABLES
+)
+
+KEY_VIOLATIONS_SQL = """
+SELECT 'plan_lines' AS table_name, 'duplicate key' AS violation,
+       (SELECT coalesce(sum(n - 1), 0) FROM (SELECT count(*) n FROM plan_lines GROUP BY day, product_id, destination_id))::BIGINT AS rows
+UNION ALL SELECT 'plan_lines', 'unknown product', (SELECT count(*) FROM plan_lines WHERE product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL))
+UNION ALL SELECT 'plan_lines', 'unknown destination', (SELECT count(*) FROM plan_lines WHERE destination_id NOT IN (SELECT destination_id FROM destinations WHERE destination_id IS NOT NULL))
+UNION ALL SELECT 'production_lines', 'duplicate key', (SELECT coalesce(sum(n - 1), 0) FROM (SELECT count(*) n FROM production_lines GROUP BY day, product_id, destination_id))::BIGINT
+UNION ALL SELECT 'production_lines', 'unknown product', (SELECT count(*) FROM production_lines WHERE product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL))
+UNION ALL SELECT 'production_lines', 'unknown destination', (SELECT count(*) FROM production_lines WHERE destination_id NOT IN (SELECT destination_id FROM destinations WHERE destination_id IS NOT NULL))
+UNION ALL SELECT 'production_lines', 'no header', (SELECT count(*) FROM production_lines l WHERE NOT EXISTS (SELECT 1 FROM production p WHERE p.day = l.day AND p.product_id = l.product_id))
+UNION ALL SELECT 'production', 'duplicate key', (SELECT coalesce(sum(n - 1), 0) FROM (SELECT count(*) n FROM production GROUP BY day, product_id))::BIGINT
+UNION ALL SELECT 'production', 'unknown product', (SELECT count(*) FROM production WHERE product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL))
+UNION ALL SELECT 'production', 'unknown cook', (SELECT count(*) FROM production WHERE cook_id IS NOT NULL AND cook_id NOT IN (SELECT cook_id FROM cooks WHERE cook_id IS NOT NULL))
+"""

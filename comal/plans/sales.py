@@ -132,3 +132,45 @@ def category_master(spark: SparkSession, root: str, path: str) -> DataFrame:
     from the sale lines when the file is absent."""
     master = files.read_category_master(spark, path)
     return master if master is not None else sales_product_master(spark, root)
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+
+SALE_LINES_SQL = """
+SELECT tl.register, tl.number, tl.plu, tl.units, tl.gross, t.day, t.time,
+       si.name AS product, si.department_name AS department, ml.name AS line, si.gross_cost
+FROM ticket_lines tl
+JOIN tickets t ON t.register = tl.register AND t.number = tl.number
+JOIN store_items si ON si.plu = tl.plu
+LEFT JOIN (SELECT DISTINCT line_id, department_id, name FROM merch_lines) ml
+  ON ml.line_id = si.line_id AND ml.department_id = si.department_id
+"""
+
+VENUE_COUNTS_SQL = f"""
+SELECT CASE WHEN register IN (10, 21) THEN 'own shop' ELSE 'supermarket' END AS venue,
+       count(*)::BIGINT AS rows
+FROM ({SALE_LINES_SQL}) GROUP BY 1
+"""
+
+SALES_PRODUCT_MASTER_SQL = f"""
+SELECT DISTINCT product, department, line FROM ({SALE_LINES_SQL})
+"""
+
+REUSED_TICKET_NUMBERS_SQL = """
+WITH r AS (SELECT register, number, count(DISTINCT day) AS days, min(day) AS first_day,
+                  max(day) AS last_day
+           FROM tickets GROUP BY ALL HAVING count(DISTINCT day) >= 2)
+SELECT r.register, r.number, r.days::BIGINT AS days, r.first_day, r.last_day,
+       (SELECT count(*) FROM ticket_lines tl WHERE tl.register = r.register AND tl.number = r.number)::BIGINT AS lines
+FROM r
+"""
+
+OWN_PRODUCTION_UNITS_BY_ROOM_SQL = f"""
+SELECT p.room, sum(s.units)::DECIMAL(28,3) AS units
+FROM ({SALE_LINES_SQL}) s JOIN products p ON p.plu = s.plu
+GROUP BY p.room
+"""
+
+APPROX_DAILY_TICKETS_SQL = """
+SELECT day, count(DISTINCT (register, number))::BIGINT AS tickets FROM tickets GROUP BY day
+"""
