@@ -71,30 +71,34 @@ def category_master_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return S.master_conflicts(sales_product_master(spark, root))
 
 
-def _lookup(spark: SparkSession, root: str, rules: list[Rule] | None = None) -> DataFrame:
-    return S.category_lookup(sales_product_master(spark, root), rules)
+def _lookup(lines: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
+    """Category per product name from the sold (product, department, line)
+    combinations of ``lines``. Built on the same sale-lines plan as the
+    lines it will be attached to, so the header join's shuffle is reused."""
+    return S.category_lookup(lines.select("product", "department", "line").distinct(), rules)
 
 
 def sales_category_attach(spark: SparkSession, root: str) -> DataFrame:
     """Every sale line with a category by product name (department fallback)."""
-    lines = _lines(Tables(spark, root)).select(
-        S.ticket_id().alias("ticket_id"), "plu", "product", "department", "gross"
-    )
-    return S.attach_category(lines, _lookup(spark, root)).select(
+    sold = _lines(Tables(spark, root))
+    lines = sold.select(S.ticket_id().alias("ticket_id"), "plu", "product", "department", "gross")
+    return S.attach_category(lines, _lookup(sold)).select(
         "ticket_id", "plu", "product", "department", "gross", "category"
     )
 
 
 def sales_bi_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Enriched sale lines; exported as BI-ready CSV to ``out`` when given."""
-    export = S.bi_export(_lines(Tables(spark, root)), _lookup(spark, root))
+    sold = _lines(Tables(spark, root))
+    export = S.bi_export(sold, _lookup(sold))
     if out is not None:
         files.write_bi_csv(export, out)
     return export
 
 
 def top_categories(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    return S.top_categories(_lines(Tables(spark, root)), _lookup(spark, root), n)
+    sold = _lines(Tables(spark, root))
+    return S.top_categories(sold, _lookup(sold), n)
 
 
 def own_production_units_by_room(spark: SparkSession, root: str) -> DataFrame:
