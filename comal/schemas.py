@@ -1,7 +1,7 @@
 """Declared schemas of every input table and change feed.
 
 Reading with a declared schema (never an inferred one) keeps the column types
-stable across files and lets Parquet, CSV and JSON sources share one contract.
+stable across files and lets Parquet, CSV and JSON sources share one definition.
 """
 
 from __future__ import annotations
