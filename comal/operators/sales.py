@@ -62,9 +62,14 @@ def sale_lines(
     ticket_lines: DataFrame, tickets: DataFrame, store_items: DataFrame, merch_lines: DataFrame
 ) -> DataFrame:
     """Receipt lines with their header (day, time) and item attributes."""
-    items = bounded_broadcast(item_master(store_items, merch_lines))
+    return lines_with_items(ticket_lines, tickets, item_master(store_items, merch_lines))
+
+
+def lines_with_items(ticket_lines: DataFrame, tickets: DataFrame, items: DataFrame) -> DataFrame:
+    """Receipt lines joined to a prepared item table (bounded broadcast on
+    PLU) and to every header with their (register, number)."""
     return (
-        ticket_lines.join(items, "plu", "inner")
+        ticket_lines.join(bounded_broadcast(items), "plu", "inner")
         .join(tickets.select(*TICKET_KEY, "day", "time"), TICKET_KEY, "inner")
     )
 
@@ -170,13 +175,14 @@ def product_master(
 ) -> DataFrame:
     """Distinct (product, department, line) among sale lines. Computed from
     the sold PLUs, so the wide sale rows are never materialised."""
-    items = item_master(store_items, merch_lines)
-    sold = sold_plus(ticket_lines, tickets)
-    return (
-        items.join(bounded_broadcast(sold), "plu", "left_semi")
-        .select("product", "department", "line")
-        .distinct()
-    )
+    return sold_combinations(item_master(store_items, merch_lines), sold_plus(ticket_lines, tickets))
+
+
+def sold_combinations(items: DataFrame, sold: DataFrame) -> DataFrame:
+    """Distinct (product, department, line) of the items whose PLU was sold.
+    Both sides are small once ``sold`` is aggregated; adaptive execution
+    picks the join from their measured sizes."""
+    return items.join(sold, "plu", "left_semi").select("product", "department", "line").distinct()
 
 
 def _nulls_last_pair() -> Column:
@@ -209,6 +215,20 @@ def category_lookup(master: DataFrame, rules: list[Rule] | None = None) -> DataF
     )
 
 
+def categorized_items(items: DataFrame, sold: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
+    """The item master with each item's category: the lookup value of its
+    product name over the sold combinations, else its department.
+
+    A sale line's product name is its item's name, so attaching this table
+    by PLU gives every line the same category as a lookup by name, while the
+    only per-line join stays the item broadcast."""
+    lookup = category_lookup(sold_combinations(items, sold), rules).withColumnRenamed("category", "_cat")
+    # Both sides are dimension-sized; adaptive execution sizes the join.
+    return items.join(lookup, "product", "left").withColumn(
+        "category", F.coalesce("_cat", "department")
+    ).drop("_cat")
+
+
 def attach_category(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """Replace any category on the lines by the lookup on product name,
     falling back to the line's department. Never adds or drops lines."""
@@ -217,11 +237,13 @@ def attach_category(lines: DataFrame, lookup: DataFrame) -> DataFrame:
         .withColumn("category", F.coalesce("_cat", "department")).drop("_cat")
 
 
-def bi_export(lines: DataFrame, lookup: DataFrame) -> DataFrame:
-    """All sale lines enriched with venue, margin ratio, cost flag, category
-    and Spanish weekday."""
-    extract = extract_columns(lines)
-    enriched = attach_category(extract, lookup)
+def bi_export(lines: DataFrame) -> DataFrame:
+    """All sale lines (carrying their category) enriched with venue, margin
+    ratio, cost flag and Spanish weekday."""
+    enriched = with_amounts(lines).select(
+        "day", hour_of("time").alias("hour"), ticket_id().alias("ticket_id"), "product",
+        "department", "line", "units", "gross", "net", "unit_cost", "margin", "plu", "category",
+    )
     return enriched.select(
         "day",
         "hour",
@@ -244,15 +266,13 @@ def bi_export(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def top_categories(lines: DataFrame, lookup: DataFrame, n: int = 5) -> DataFrame:
+def top_categories(lines: DataFrame, n: int = 5) -> DataFrame:
     """The n categories with most sale lines (ties by name), ranked 1..n.
-    Lines are counted per (product, department) before the lookup."""
-    per_product = lines.groupBy("product", "department").agg(F.count(F.lit(1)).alias("rows"))
+    ``lines`` carry their category; counts pre-aggregate map-side."""
     counted = (
-        attach_category(per_product, lookup)
-        .where(F.col("category").isNotNull())
+        lines.where(F.col("category").isNotNull())
         .groupBy("category")
-        .agg(F.sum("rows").alias("rows"))
+        .agg(F.count(F.lit(1)).alias("rows"))
     )
     top = counted.orderBy(F.desc("rows"), F.asc("category")).limit(n)
     # At most n rows reach this window.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from comal.operators import sales as S
 from comal.operators.kitchen import parse_range
 from comal.operators.rules import Rule, categorize
+from comal.session import materialize
 from comal.sources import files
 from comal.sources.tables import Tables
 
@@ -17,6 +18,16 @@ def _lines(t: Tables) -> DataFrame:
     return S.sale_lines(t.ticket_lines, t.tickets, t.store_items, t.merch_lines)
 
 
+def _categorized_lines(t: Tables, rules: list[Rule] | None = None) -> DataFrame:
+    """Sale lines carrying their category. The per-item category table comes
+    from a keys-only pass (sold PLUs), is written once to the shared folder,
+    then broadcast into the single per-line join."""
+    items = S.item_master(t.store_items, t.merch_lines)
+    sold = S.sold_plus(t.ticket_lines, t.tickets)
+    categorized = materialize(S.categorized_items(items, sold, rules), "categorized-items")
+    return S.lines_with_items(t.ticket_lines, t.tickets, categorized)
+
+
 def sale_lines(spark: SparkSession, root: str) -> DataFrame:
     """All sale lines with header and item attributes."""
     return _lines(Tables(spark, root))
@@ -71,34 +82,24 @@ def category_master_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return S.master_conflicts(sales_product_master(spark, root))
 
 
-def _lookup(lines: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
-    """Category per product name from the sold (product, department, line)
-    combinations of ``lines``. Built on the same sale-lines plan as the
-    lines it will be attached to, so the header join's shuffle is reused."""
-    return S.category_lookup(lines.select("product", "department", "line").distinct(), rules)
-
-
 def sales_category_attach(spark: SparkSession, root: str) -> DataFrame:
     """Every sale line with a category by product name (department fallback)."""
-    sold = _lines(Tables(spark, root))
-    lines = sold.select(S.ticket_id().alias("ticket_id"), "plu", "product", "department", "gross")
-    return S.attach_category(lines, _lookup(sold)).select(
-        "ticket_id", "plu", "product", "department", "gross", "category"
+    lines = _categorized_lines(Tables(spark, root))
+    return lines.select(
+        S.ticket_id().alias("ticket_id"), "plu", "product", "department", "gross", "category"
     )
 
 
 def sales_bi_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Enriched sale lines; exported as BI-ready CSV to ``out`` when given."""
-    sold = _lines(Tables(spark, root))
-    export = S.bi_export(sold, _lookup(sold))
+    export = S.bi_export(_categorized_lines(Tables(spark, root)))
     if out is not None:
         files.write_bi_csv(export, out)
     return export
 
 
 def top_categories(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    sold = _lines(Tables(spark, root))
-    return S.top_categories(sold, _lookup(sold), n)
+    return S.top_categories(_categorized_lines(Tables(spark, root)), n)
 
 
 def own_production_units_by_room(spark: SparkSession, root: str) -> DataFrame:

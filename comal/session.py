@@ -65,6 +65,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return df
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write a small derived table once below the shared folder and read it
+    back, cutting its lineage: later size checks and broadcasts read the
+    written rows instead of recomputing the derivation."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """Collapse repeated keys to one deterministic row (the largest values).
 
