@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 
 from comal.operators import changes as C
 from comal.operators import quality as Q
+from comal.plans import changes as C_SQL
 from comal.schemas import TABLES
 from comal.sources.tables import Tables
 
@@ -109,3 +110,22 @@ UNION ALL SELECT 'production', 'duplicate key', (SELECT coalesce(sum(n - 1), 0)
 UNION ALL SELECT 'production', 'unknown product', (SELECT count(*) FROM production WHERE product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL))
 UNION ALL SELECT 'production', 'unknown cook', (SELECT count(*) FROM production WHERE cook_id IS NOT NULL AND cook_id NOT IN (SELECT cook_id FROM cooks WHERE cook_id IS NOT NULL))
 """
+
+PRODUCTION_EVENT_VALIDATION_SQL = f"""
+WITH {C_SQL.JUDGED_EVENTS_CTE}
+SELECT seq, kind, reason, reason IS NULL AS accepted FROM judged
+"""
+
+PLAN_ITEM_VALIDATION_SQL = f"""
+WITH {C_SQL.PLAN_ITEMS_CTE}
+SELECT seq, day, position, product_id, reason, saved FROM judged_items
+"""
+
+_LOCAL = "timezone('America/Santiago', ts)"
+EVENT_LOCAL_TIMES_SQL = f"""
+WITH ev AS (SELECT * FROM production_events QUALIFY row_number() OVER (PARTITION BY seq) = 1)
+SELECT seq, CAST({_LOCAL} AS DATE) AS local_day, strftime({_LOCAL}, '%H:%M:%S') AS local_time,
+       coalesce(day, CAST({_LOCAL} AS DATE)) AS business_day,
+       (CAST({_LOCAL} AS DATE) - coalesce(day, CAST({_LOCAL} AS DATE)))::INTEGER AS days_late
+FROM ev
+"""

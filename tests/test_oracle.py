@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from comal.plans import changes as PX
 from comal.plans import kitchen as PK
 from comal.plans import quality as PQ
 from comal.plans import sales as PS
@@ -26,6 +27,12 @@ CASES = [
     (PQ.latest_production_rows, PQ.LATEST_PRODUCTION_ROWS_SQL),
     (PQ.table_counts, PQ.TABLE_COUNTS_SQL),
     (PQ.key_violations, PQ.KEY_VIOLATIONS_SQL),
+    (PQ.production_event_validation, PQ.PRODUCTION_EVENT_VALIDATION_SQL),
+    (PQ.plan_item_validation, PQ.PLAN_ITEM_VALIDATION_SQL),
+    (PQ.event_local_times, PQ.EVENT_LOCAL_TIMES_SQL),
+    (PX.production_event_apply, PX.PRODUCTION_EVENT_APPLY_SQL),
+    (PX.production_line_event_apply, PX.PRODUCTION_LINE_EVENT_APPLY_SQL),
+    (PX.plan_batch_upsert, PX.PLAN_BATCH_UPSERT_SQL),
 ]
 
 
