@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from comal.operators import sales as S
 from comal.operators.kitchen import parse_range
-from comal.operators.rules import Rule, categorize
+from comal.operators.rules import Rule, categorize, category_sql
 from comal.session import materialize
 from comal.sources import files
 from comal.sources.tables import Tables
@@ -179,3 +179,119 @@ GROUP BY p.room
 APPROX_DAILY_TICKETS_SQL = """
 SELECT day, count(DISTINCT (register, number))::BIGINT AS tickets FROM tickets GROUP BY day
 """
+
+
+def _round_cents_sql(numerator: str, denominator: int) -> str:
+    """numerator / denominator rounded half away from zero, in integers."""
+    return (f"(sign({numerator}) * ((2 * abs({numerator}) + {denominator}) // (2 * {denominator})))")
+
+
+def _money_sql(cents: str) -> str:
+    return f"CAST(CAST({cents} AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2))"
+
+
+# Exact net amounts with 19% tax: x / 1.19 = x * 100 / 119.
+_NET_SQL = _money_sql(_round_cents_sql("CAST(gross * 100 AS HUGEINT) * 100", 119))
+_COST_SQL = _money_sql(_round_cents_sql("CAST(coalesce(gross_cost, 0) * 100 AS HUGEINT) * 100", 119))
+_MARGIN_SQL = _money_sql(
+    _round_cents_sql("CAST((gross - coalesce(gross_cost, 0) * units) * 100000 AS HUGEINT)", 1190)
+)
+
+SALES_EXTRACT_SQL = f"""
+SELECT day, TRY_CAST(split_part(time, ':', 1) AS INTEGER) AS hour, dayname(day) AS weekday,
+       register::VARCHAR || '-' || number::VARCHAR AS ticket_id, product, department, line,
+       units, gross, {_NET_SQL} AS net, {_COST_SQL} AS unit_cost, {_MARGIN_SQL} AS margin, plu,
+       register, number, time
+FROM ({SALE_LINES_SQL})
+"""
+
+POS_SALES_EXTRACT_SQL = f"""
+SELECT day, hour, weekday, ticket_id, product, department, line, units, gross, net, unit_cost,
+       margin, plu
+FROM ({SALES_EXTRACT_SQL})
+WHERE register NOT IN (10, 21) AND department = 'COCINA CENTRAL'
+  AND day BETWEEN (SELECT min(day) FROM tickets) AND (SELECT max(day) FROM tickets)
+"""
+
+SALES_KPIS_SQL = f"""
+WITH t AS (SELECT register, number, sum(net) AS net, sum(gross) AS gross, sum(margin) AS margin
+           FROM ({SALES_EXTRACT_SQL}) GROUP BY register, number)
+SELECT sum(net)::DECIMAL(28,2) AS total_net, sum(gross)::DECIMAL(28,2) AS total_gross,
+       sum(margin)::DECIMAL(28,2) AS total_margin, count(*)::BIGINT AS tickets,
+       avg(net::DOUBLE) AS mean_ticket_net
+FROM t
+"""
+
+FORMATTED_SALES_KPIS_SQL = f"""
+WITH k AS ({SALES_KPIS_SQL})
+SELECT 'total_net' AS metric, '$' || format('{{:,}}', round_even(total_net, 0)::HUGEINT) AS text FROM k
+UNION ALL SELECT 'total_gross', '$' || format('{{:,}}', round_even(total_gross, 0)::HUGEINT) FROM k
+UNION ALL SELECT 'total_margin', '$' || format('{{:,}}', round_even(total_margin, 0)::HUGEINT) FROM k
+UNION ALL SELECT 'mean_ticket_net', '$' || format('{{:,}}', round_even(mean_ticket_net, 0)::HUGEINT) FROM k
+UNION ALL SELECT 'tickets', format('{{:,}}', tickets) FROM k
+"""
+
+_CATEGORY_SQL = f"""
+WITH m AS ({SALES_PRODUCT_MASTER_SQL}),
+c AS (SELECT product, department, line, {category_sql()} AS category FROM m)
+SELECT product, arg_min(category, (department IS NULL, department, line IS NULL, line)) AS category
+FROM c WHERE product IS NOT NULL GROUP BY product
+"""
+
+PRODUCT_CATEGORIES_SQL = f"""
+SELECT product, department, line, {category_sql()} AS category FROM ({SALES_PRODUCT_MASTER_SQL})
+"""
+
+SALES_CATEGORY_ATTACH_SQL = f"""
+SELECT register::VARCHAR || '-' || number::VARCHAR AS ticket_id, s.plu, s.product, s.department,
+       s.gross, coalesce(c.category, s.department) AS category
+FROM ({SALE_LINES_SQL}) s LEFT JOIN ({_CATEGORY_SQL}) c USING (product)
+"""
+
+SALES_BI_EXPORT_SQL = f"""
+SELECT e.day, e.hour,
+       ['Lunes', 'Martes', 'Miércoles', 'Jueves', 'Viernes', 'Sábado', 'Domingo'][isodow(e.day)] AS weekday,
+       e.ticket_id, e.product, e.department, e.line, e.units, e.gross, e.net, e.unit_cost, e.margin,
+       e.plu,
+       CASE WHEN split_part(e.ticket_id, '-', 1) IN ('10', '21') THEN 'own shop' ELSE 'supermarket' END AS venue,
+       CASE WHEN e.net = 0 THEN 0.0 ELSE e.margin::DOUBLE / e.net::DOUBLE END AS margin_pct,
+       e.unit_cost > 0 AS cost_loaded,
+       coalesce(c.category, e.department) AS category,
+       isodow(e.day)::INTEGER AS weekday_num
+FROM ({SALES_EXTRACT_SQL}) e LEFT JOIN ({_CATEGORY_SQL}) c USING (product)
+"""
+
+TOP_CATEGORIES_SQL = f"""
+WITH n AS (SELECT category, count(*) AS rows FROM ({SALES_CATEGORY_ATTACH_SQL})
+           WHERE category IS NOT NULL GROUP BY category)
+SELECT row_number() OVER (ORDER BY rows DESC, category)::INTEGER AS rank, category, rows::BIGINT AS rows
+FROM n ORDER BY rows DESC, category LIMIT 5
+"""
+
+CATEGORY_MASTER_CONFLICTS_SQL = f"""
+WITH m AS (SELECT DISTINCT product, department, line FROM ({SALES_PRODUCT_MASTER_SQL})
+           WHERE product IS NOT NULL)
+SELECT product, count(*)::BIGINT AS pairs,
+       arg_min(department, (department IS NULL, department, line IS NULL, line)) AS department,
+       arg_min(line, (department IS NULL, department, line IS NULL, line)) AS line
+FROM m GROUP BY product HAVING count(*) > 1
+"""
+
+OWN_PRODUCTION_UNITS_BY_DISH_SQL = f"""
+WITH d AS (SELECT p.room, p.name, sum(s.units)::DECIMAL(28,3) AS units
+           FROM ({SALE_LINES_SQL}) s JOIN products p ON p.plu = s.plu GROUP BY p.room, p.name)
+SELECT room, name, units, row_number() OVER (ORDER BY room, units DESC, name)::INTEGER AS rank FROM d
+"""
+
+PRODUCED_VS_SOLD_SQL = f"""
+WITH sold AS (SELECT s.day, p.product_id, sum(s.units) AS sold
+              FROM ({SALE_LINES_SQL}) s JOIN products p ON p.plu = s.plu GROUP BY s.day, p.product_id),
+made AS (SELECT day, product_id, max(actual) AS produced FROM production GROUP BY day, product_id),
+k AS (SELECT coalesce(made.day, sold.day) AS day, coalesce(made.product_id, sold.product_id) AS product_id,
+             made.produced, sold.sold
+      FROM made FULL OUTER JOIN sold ON made.day = sold.day AND made.product_id = sold.product_id)
+SELECT k.day, k.product_id, p.plu, coalesce(produced, 0)::BIGINT AS produced,
+       coalesce(sold, 0)::DECIMAL(28,3) AS sold,
+       (coalesce(produced, 0) - coalesce(sold, 0))::DECIMAL(30,3) AS gap
+FROM k LEFT JOIN products p USING (product_id)
+"""

@@ -11,6 +11,11 @@ from comal.plans import quality as PQ
 from comal.plans import sales as PS
 from tests.oracle import assert_same
 
+def _extract_all_days(spark, root):
+    start, end = PS.sale_day_range(spark, root)
+    return PS.pos_sales_extract(spark, root, start, end)
+
+
 CASES = [
     (PK.daily_plan_vs_actual, PK.DAILY_PLAN_VS_ACTUAL_SQL),
     (PK.destination_plan_vs_actual, PK.DESTINATION_PLAN_VS_ACTUAL_SQL),
@@ -19,6 +24,16 @@ CASES = [
     (PK.destination_pivot, PK.DESTINATION_PIVOT_SQL),
     (PK.production_completion, PK.PRODUCTION_COMPLETION_SQL),
     (PS.venue_counts, PS.VENUE_COUNTS_SQL),
+    (PS.sales_kpis, PS.SALES_KPIS_SQL),
+    (PS.formatted_sales_kpis, PS.FORMATTED_SALES_KPIS_SQL),
+    (PS.product_categories, PS.PRODUCT_CATEGORIES_SQL),
+    (PS.sales_category_attach, PS.SALES_CATEGORY_ATTACH_SQL),
+    (PS.sales_bi_export, PS.SALES_BI_EXPORT_SQL),
+    (PS.top_categories, PS.TOP_CATEGORIES_SQL),
+    (PS.category_master_conflicts, PS.CATEGORY_MASTER_CONFLICTS_SQL),
+    (PS.own_production_units_by_dish, PS.OWN_PRODUCTION_UNITS_BY_DISH_SQL),
+    (PS.produced_vs_sold, PS.PRODUCED_VS_SOLD_SQL),
+    (_extract_all_days, PS.POS_SALES_EXTRACT_SQL),
     (PS.sales_product_master, PS.SALES_PRODUCT_MASTER_SQL),
     (PS.reused_ticket_numbers, PS.REUSED_TICKET_NUMBERS_SQL),
     (PS.own_production_units_by_room, PS.OWN_PRODUCTION_UNITS_BY_ROOM_SQL),
