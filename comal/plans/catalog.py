@@ -64,3 +64,28 @@ def product_delete_cascade(
         for name, df in nxt.items():
             df.drop("_changed").write.mode("overwrite").parquet(f"{out}/{name}")
     return Q.cascade_summary(nxt)
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+
+_NAME_ORDER_SQL = "lower(strip_accents(rtrim(name)))"
+
+CATALOG_BY_ROOM_SQL = f"""
+SELECT product_id, plu, name, room, package,
+       row_number() OVER (ORDER BY CASE room WHEN 'Frío' THEN 1 WHEN 'Caliente' THEN 2 ELSE 3 END,
+                          {_NAME_ORDER_SQL}, product_id)::INTEGER AS position
+FROM products
+"""
+
+COOK_ROSTER_SQL = f"""
+SELECT cook_id, name, row_number() OVER (ORDER BY {_NAME_ORDER_SQL}, cook_id)::INTEGER AS position
+FROM cooks
+"""
+
+ACTIVE_DESTINATION_LIST_SQL = "SELECT destination_id, name FROM destinations WHERE active"
+
+CATALOG_TEXT_CLEANUP_SQL = r"""
+SELECT product_id, plu, upper(regexp_replace(name, '^\s+|\s+$', '', 'g')) AS name, room,
+       nullif(regexp_replace(package, '^\s+|\s+$', '', 'g'), '') AS package
+FROM products
+"""

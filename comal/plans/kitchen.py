@@ -228,3 +228,95 @@ SELECT a.day, a.product_id, a.actual::BIGINT AS actual, coalesce(p.planned, 0)::
        a.actual > coalesce(p.planned, 0) AS over_plan
 FROM a LEFT JOIN p USING (day, product_id) LEFT JOIN production pr USING (day, product_id)
 """
+
+_BOARD_LINES_SQL = """
+SELECT pl.day, pl.product_id, sum(pl.quantity) AS planned,
+       coalesce(list({'destination': d.name, 'quantity': pl.quantity} ORDER BY pl.destination_id)
+                FILTER (WHERE pl.quantity > 0), []) AS lines
+FROM plan_lines pl LEFT JOIN destinations d USING (destination_id)
+GROUP BY pl.day, pl.product_id HAVING sum(pl.quantity) > 0
+"""
+
+BOARD_LABELS_SQL = f"""
+SELECT h.day, h.product_id,
+       CASE WHEN len(h.lines) = 0 THEN '—'
+            ELSE array_to_string(list_transform(h.lines, lambda e: e.destination || ': ' || e.quantity::VARCHAR), ' | ')
+       END AS lines_label,
+       coalesce(pr.actual, 0)::VARCHAR || ' / ' || h.planned::VARCHAR AS progress,
+       CASE WHEN p.package IS NULL OR p.package = '' THEN 'Sin envase' ELSE p.package END AS package_label
+FROM ({_BOARD_LINES_SQL}) h LEFT JOIN production pr USING (day, product_id)
+LEFT JOIN products p USING (product_id)
+"""
+
+DAILY_SUMMARY_TOTALS_SQL = f"""
+WITH s AS ({DAILY_PLAN_VS_ACTUAL_SQL}),
+e AS (SELECT day, unnest(destinations) AS d FROM s)
+SELECT day, product_id, NULL::BIGINT AS destination_id, planned, actual, not_produced FROM s
+UNION ALL
+SELECT day, NULL, d.destination_id, sum(d.planned)::BIGINT, sum(d.actual)::BIGINT, NULL FROM e
+GROUP BY day, d.destination_id
+UNION ALL
+SELECT day, NULL, NULL, sum(planned)::BIGINT, sum(actual)::BIGINT, sum(not_produced)::BIGINT FROM s
+GROUP BY day
+"""
+
+_ACTIVE_SQL = "SELECT destination_id FROM destinations WHERE active"
+
+PLAN_GRID_TOTALS_SQL = f"""
+WITH a AS (SELECT * FROM plan_lines WHERE destination_id IN ({_ACTIVE_SQL})),
+days AS (SELECT DISTINCT day FROM a),
+cells AS (SELECT days.day, d.destination_id FROM days, ({_ACTIVE_SQL}) d),
+per_product AS (SELECT day, product_id, sum(quantity) AS total FROM a GROUP BY day, product_id)
+SELECT c.day, c.destination_id,
+       coalesce((SELECT sum(quantity) FROM a WHERE a.day = c.day AND a.destination_id = c.destination_id), 0)::BIGINT
+         AS quantity,
+       NULL::BIGINT AS products_planned
+FROM cells c
+UNION ALL
+SELECT day, NULL, sum(total)::BIGINT, count(*) FILTER (WHERE total > 0)::BIGINT FROM per_product GROUP BY day
+"""
+
+_NAME_ORDER_SQL = "lower(strip_accents(rtrim(name)))"
+
+PLAN_GRID_SQL = f"""
+WITH d AS (SELECT max(day) AS day FROM plan_lines),
+ranked AS (SELECT product_id, row_number() OVER (
+             ORDER BY CASE room WHEN 'Caliente' THEN 1 WHEN 'Frío' THEN 2 ELSE 3 END,
+                      {_NAME_ORDER_SQL}, product_id)::INTEGER AS position FROM products),
+q AS (SELECT product_id, destination_id, sum(quantity) AS quantity FROM plan_lines
+      WHERE day = (SELECT day FROM d) AND destination_id IN ({_ACTIVE_SQL}) GROUP BY ALL),
+cells AS (SELECT r.product_id, a.destination_id, r.position FROM ranked r, ({_ACTIVE_SQL}) a)
+SELECT (SELECT day FROM d) AS day, c.product_id, c.destination_id, coalesce(q.quantity, 0)::BIGINT AS quantity,
+       (SELECT coalesce(sum(quantity), 0) FROM q q2 WHERE q2.product_id = c.product_id)::BIGINT AS product_total,
+       c.position
+FROM cells c LEFT JOIN q USING (product_id, destination_id)
+"""
+
+PLAN_LINES_IN_RANGE_SQL = """
+SELECT day, product_id, destination_id, quantity FROM plan_lines
+WHERE day BETWEEN (SELECT min(day) FROM plan_lines) AND (SELECT max(day) FROM plan_lines)
+"""
+
+
+def _stamp_sql(column: str) -> str:
+    ts = f"try_strptime(strftime(pr.day, '%Y-%m-%d') || ' ' || pr.{column}, '%Y-%m-%d %H:%M:%S')"
+    return f"coalesce(strftime({ts}, '%d/%m/%Y, %-I:%M:%S %p'), '')"
+
+
+PRODUCTION_RANGE_REPORT_SQL = f"""
+WITH a AS (SELECT day, product_id, destination_id, sum(quantity) AS q FROM production_lines GROUP BY ALL),
+p AS (SELECT day, product_id, destination_id, sum(quantity) AS q FROM plan_lines GROUP BY ALL),
+pv AS (SELECT pr.day, pr.product_id,
+         {", ".join(f"coalesce((SELECT q FROM p WHERE p.day = pr.day AND p.product_id = pr.product_id AND p.destination_id = {d}), 0)::BIGINT AS plan_{d}" for d in (1, 2, 3, 4, 6))},
+         {", ".join(f"coalesce((SELECT q FROM a WHERE a.day = pr.day AND a.product_id = pr.product_id AND a.destination_id = {d}), 0)::BIGINT AS real_{d}" for d in (1, 2, 3, 4, 6))},
+         coalesce((SELECT sum(q) FROM p WHERE p.day = pr.day AND p.product_id = pr.product_id), 0)::BIGINT AS planned
+       FROM production pr)
+SELECT pr.day, x.plu, x.name, x.room, coalesce(x.package, '') AS package,
+       {", ".join(f"pv.plan_{d}" for d in (1, 2, 3, 4, 6))},
+       {", ".join(f"pv.real_{d}" for d in (1, 2, 3, 4, 6))},
+       pv.planned, (pr.actual + pr.not_produced)::BIGINT AS accounted, pr.actual, pr.not_produced,
+       {_stamp_sql('start_time')} AS start_time, {_stamp_sql('end_time')} AS end_time,
+       coalesce(c.name, '') AS cook, pr.comment
+FROM production pr JOIN pv USING (day, product_id)
+LEFT JOIN products x USING (product_id) LEFT JOIN cooks c ON c.cook_id = pr.cook_id
+"""

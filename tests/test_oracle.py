@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from comal.plans import catalog as PC
 from comal.plans import changes as PX
 from comal.plans import kitchen as PK
 from comal.plans import quality as PQ
@@ -16,6 +17,18 @@ def _extract_all_days(spark, root):
     return PS.pos_sales_extract(spark, root, start, end)
 
 
+def _grid_latest_day(spark, root):
+    return PK.plan_grid(spark, root, PK.latest_plan_day(spark, root))
+
+
+def _plan_lines_all_days(spark, root):
+    return PK.plan_lines_in_range(spark, root, *PK.full_day_range(spark, root, "plan_lines"))
+
+
+def _range_report_all_days(spark, root):
+    return PK.production_range_report(spark, root, *PK.full_day_range(spark, root, "production"))
+
+
 CASES = [
     (PK.daily_plan_vs_actual, PK.DAILY_PLAN_VS_ACTUAL_SQL),
     (PK.destination_plan_vs_actual, PK.DESTINATION_PLAN_VS_ACTUAL_SQL),
@@ -23,6 +36,16 @@ CASES = [
     (PK.board_progress, PK.BOARD_PROGRESS_SQL),
     (PK.destination_pivot, PK.DESTINATION_PIVOT_SQL),
     (PK.production_completion, PK.PRODUCTION_COMPLETION_SQL),
+    (PK.board_labels, PK.BOARD_LABELS_SQL),
+    (PK.daily_summary_totals, PK.DAILY_SUMMARY_TOTALS_SQL),
+    (PK.plan_grid_totals, PK.PLAN_GRID_TOTALS_SQL),
+    (_grid_latest_day, PK.PLAN_GRID_SQL),
+    (_plan_lines_all_days, PK.PLAN_LINES_IN_RANGE_SQL),
+    (_range_report_all_days, PK.PRODUCTION_RANGE_REPORT_SQL),
+    (PC.catalog_by_room, PC.CATALOG_BY_ROOM_SQL),
+    (PC.cook_roster, PC.COOK_ROSTER_SQL),
+    (PC.active_destination_list, PC.ACTIVE_DESTINATION_LIST_SQL),
+    (PC.catalog_text_cleanup, PC.CATALOG_TEXT_CLEANUP_SQL),
     (PS.venue_counts, PS.VENUE_COUNTS_SQL),
     (PS.sales_kpis, PS.SALES_KPIS_SQL),
     (PS.formatted_sales_kpis, PS.FORMATTED_SALES_KPIS_SQL),
