@@ -83,7 +83,7 @@ def plan_batch_stream(
         if days:
             current = S.read_days(spark, state_path, days)
             merged = C.merge_plan_lines(current, changes)
-            S.replace_days(spark, merged, state_path, f"{out}/_stage/plan/{batch_id}")
+            S.replace_days(spark, merged, state_path)
         for df in (changes, items, batch):
             df.unpersist()
 
@@ -134,10 +134,10 @@ def _event_merge(spark: SparkSession, tables: KitchenTables, out: str):
         days = S.touched_days(changes)
         if days:
             merged = C.merge_production(S.read_days(spark, prod_path, days), changes)
-            S.replace_days(spark, merged, prod_path, f"{out}/_stage/production/{batch_id}")
+            S.replace_days(spark, merged, prod_path)
             line_changes = C.line_event_changes(accepted)
             merged_lines = C.merge_plan_lines(S.read_days(spark, lines_path, days), line_changes)
-            S.replace_days(spark, merged_lines, lines_path, f"{out}/_stage/lines/{batch_id}")
+            S.replace_days(spark, merged_lines, lines_path)
         changes.unpersist()
         judged.unpersist()
         return days
@@ -233,7 +233,7 @@ def status_stream(
                 rows_all = kept.unionByName(rows)
             else:
                 rows_all = rows
-            S.replace_days(spark, rows_all, path, f"{out}/_stage/status/{batch_id}")
+            S.replace_days(spark, rows_all, path)
         rows.unpersist()
 
     writer = (
@@ -293,7 +293,7 @@ def live_board_stream(
         if days:
             prod = current_production(spark, out).where(F.col("day").isin(days))
             rows = _board(tables, prod, days, room)
-            S.replace_days(spark, rows, board_path, f"{out}/_stage/board/{batch_id}")
+            S.replace_days(spark, rows, board_path)
 
     stream = _source(spark, source, PRODUCTION_EVENTS, files_per_batch)
     return _start(stream, apply, checkpoint, trigger, "live_board")

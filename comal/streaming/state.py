@@ -27,7 +27,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 def seed(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Write the initial state once; a restart finds it and keeps it."""
     if not exists(spark, path):
-        df.write.mode("overwrite").partitionBy("day").parquet(path)
+        df.repartition("day").write.mode("overwrite").partitionBy("day").parquet(path)
 
 
 def touched_days(changes: DataFrame) -> list[dt.date]:
@@ -40,12 +40,19 @@ def read_days(spark: SparkSession, path: str, days: list[dt.date]) -> DataFrame:
     return spark.read.parquet(path).where(F.col("day").isin(days))
 
 
-def replace_days(spark: SparkSession, rows: DataFrame, path: str, stage: str) -> None:
-    """Replace the day partitions present in ``rows`` with ``rows``."""
-    rows.write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
+def replace_days(spark: SparkSession, rows: DataFrame, path: str, stage: str | None = None) -> None:
+    """Replace the day partitions present in ``rows`` with ``rows``. Each
+    day is written by one task, so a partition holds one file per batch.
+
+    Dynamic partition overwrite writes every file to a job staging folder
+    and swaps the touched partitions in at commit, after all reads of the
+    old rows are done; ``stage`` (optional) first materialises ``rows``."""
+    if stage is not None:
+        rows.write.mode("overwrite").parquet(stage)
+        rows = spark.read.parquet(stage)
     (
-        staged.write.mode("overwrite")
+        rows.repartition("day")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(path)
