@@ -205,7 +205,7 @@ def event_changes(accepted: DataFrame, zone: str = KITCHEN_ZONE) -> DataFrame:
 
 PRODUCTION_STATE = [
     "day", "product_id", "actual", "not_produced", "comment", "cook_id",
-    "start_time", "end_time", "updated_at", "_start_seq", "_finish_seq",
+    "start_time", "end_time", "updated_at", "_start_seq", "_finish_seq", "_start_at", "_finish_at",
 ]
 
 
@@ -215,7 +215,10 @@ def as_production_state(production: DataFrame) -> DataFrame:
         return production.select(*PRODUCTION_STATE)
     base = one_per_key(production.select(*PRODUCTION_STATE[:9]), KEY2)
     nul = F.lit(None).cast("bigint")
-    return base.select("*", nul.alias("_start_seq"), nul.alias("_finish_seq"))
+    at = F.lit(None).cast("timestamp_ntz")
+    return base.select(
+        "*", nul.alias("_start_seq"), nul.alias("_finish_seq"), at.alias("_start_at"), at.alias("_finish_at")
+    )
 
 
 def merge_production(state: DataFrame, changes: DataFrame) -> DataFrame:
@@ -226,7 +229,8 @@ def merge_production(state: DataFrame, changes: DataFrame) -> DataFrame:
     kept). Finish: the highest seq sets actual, not_produced, cook_id,
     comment and end_time, never start_time. A row created by events starts
     with actual 0, not_produced 0. updated_at is the (UTC wall) time of the
-    newest applied event."""
+    applied event with the highest seq (the retained start or finish), so it
+    does not depend on arrival order; rows without events keep theirs."""
     s = state.withColumn("_row", F.lit(True))
     m = s.join(changes, KEY2, "full")
     original_start = F.col("start_time").isNotNull() & F.col("_start_seq").isNull()
@@ -244,8 +248,19 @@ def merge_production(state: DataFrame, changes: DataFrame) -> DataFrame:
     def pick(from_finish: Column, old: Column, fresh: Column) -> Column:
         return F.when(use_finish, from_finish).when(new_row, fresh).otherwise(old)
 
-    applied_ts = F.greatest(
-        F.when(use_start, F.col("_s.ts")), F.when(use_finish, F.col("_f.ts"))
+    def utc(ts: Column) -> Column:
+        return F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz"))
+
+    start_seq = F.when(use_start, F.col("_s.seq")).otherwise(F.col("_start_seq"))
+    finish_seq = F.when(use_finish, F.col("_f.seq")).otherwise(F.col("_finish_seq"))
+    start_at = F.when(use_start, utc(F.col("_s.ts"))).otherwise(F.col("_start_at"))
+    finish_at = F.when(use_finish, utc(F.col("_f.ts"))).otherwise(F.col("_finish_at"))
+    newest = (
+        F.when(start_seq.isNull() & finish_seq.isNull(), F.col("updated_at"))
+        .when(finish_seq.isNull(), start_at)
+        .when(start_seq.isNull(), finish_at)
+        .when(finish_seq > start_seq, finish_at)
+        .otherwise(start_at)
     )
     return m.select(
         *KEY2,
@@ -255,12 +270,11 @@ def merge_production(state: DataFrame, changes: DataFrame) -> DataFrame:
         pick(F.col("_f.cook_id"), F.col("cook_id"), F.lit(None).cast("bigint")).alias("cook_id"),
         F.when(use_start, F.col("_s.time")).otherwise(F.col("start_time")).alias("start_time"),
         pick(F.col("_f.time"), F.col("end_time"), F.lit(None).cast("string")).alias("end_time"),
-        F.coalesce(
-            F.convert_timezone(None, F.lit("UTC"), applied_ts.cast("timestamp_ntz")),
-            F.col("updated_at"),
-        ).alias("updated_at"),
-        F.when(use_start, F.col("_s.seq")).otherwise(F.col("_start_seq")).alias("_start_seq"),
-        F.when(use_finish, F.col("_f.seq")).otherwise(F.col("_finish_seq")).alias("_finish_seq"),
+        newest.alias("updated_at"),
+        start_seq.alias("_start_seq"),
+        finish_seq.alias("_finish_seq"),
+        start_at.alias("_start_at"),
+        finish_at.alias("_finish_at"),
     )
 
 

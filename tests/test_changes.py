@@ -72,7 +72,7 @@ def test_fold_is_order_independent_and_idempotent(spark):
     late, _ = _apply(spark, events.where(F.col("seq") >= 3))
     both, _ = _apply(spark, events.where(F.col("seq") < 3), late)
     again, _ = _apply(spark, events, whole)
-    key = lambda df: sorted(tuple(r) for r in C.final_production(df).drop("updated_at").collect())
+    key = lambda df: sorted(tuple(r) for r in C.final_production(df).collect())
     assert key(whole) == key(both) == key(again)
 
 
