@@ -92,13 +92,18 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "position") -> D
 
     Rows are range-partitioned and sorted within partitions; each row's
     position is its index in its partition plus the sizes of the partitions
-    before it. Only one count per partition reaches a (tiny) window."""
+    before it. Only one count per partition reaches a (tiny) window.
+
+    The tagged rows are written once to the shared folder before counting:
+    range bounds come from a sample, so a recomputed shuffle could place
+    rows differently; reading both the counts and the rows from one written
+    copy keeps them consistent even when executors are lost."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    tagged = ranged.select(
-        "*",
-        F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_mid"),
+    local_index = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    tagged = materialize(
+        ranged.select("*", F.spark_partition_id().alias("_pid"), local_index.alias("_idx")),
+        "ranked",
     )
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -106,9 +111,8 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "position") -> D
         .agg(F.count(F.lit(1)).alias("_n"))
         .select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     )
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return (
         tagged.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.col("_off") + local + 1).cast("int"))
-        .drop("_pid", "_mid", "_off")
+        .withColumn(name, (F.col("_off") + F.col("_idx") + 1).cast("int"))
+        .drop("_pid", "_idx", "_off")
     )
