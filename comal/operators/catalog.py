@@ -72,46 +72,92 @@ def resolve_cook(names: DataFrame, cooks: DataFrame, collated: bool) -> DataFram
     )
 
 
-def insert_destinations(current: DataFrame, names: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Insert new destinations named in ``names`` (position, name).
-
-    Names are trimmed. A name conflicts when empty, or equal (ignoring case,
-    accents and trailing blanks) to an existing name or to an earlier name of
-    the list. Accepted names get ids after the current maximum, in list
-    order. Returns (next destinations with an ``inserted`` flag, conflicts
-    with a reason)."""
-    cand = names.select(
-        F.col("position").cast("int").alias("position"), trim_ws("name").alias("name")
-    )
-    existing = current.select(name_key("name").alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    keyed = cand.withColumn("_k", name_key("name"))
+def insert_new(
+    current: DataFrame,
+    rows: DataFrame,
+    key: str,
+    id_column: str,
+    collated: bool = True,
+    defaults: dict | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Insert the rows of ``rows`` (a ``position`` column gives list order)
+    whose ``key`` is new; existing rows always win.
+
+    Keys are trimmed. A row conflicts when its key is empty, equals an
+    existing key or an earlier row's key (ignoring case, accents and
+    trailing blanks when ``collated``, exactly otherwise). Accepted rows get
+    ids after the current maximum, in list order, and the ``defaults``
+    columns. Returns (next table with an ``inserted`` flag, conflicts with a
+    reason). Applying the same rows again inserts nothing."""
+    match = name_key if collated else (lambda c: F.col(c) if isinstance(c, str) else c)
+    cand = rows.withColumn("position", F.col("position").cast("int")).withColumn(key, trim_ws(key))
+    existing = current.select(match(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    keyed = cand.withColumn("_k", match(key))
     first = keyed.groupBy("_k").agg(F.min("position").alias("_first"))
     judged = (
         keyed.join(first, "_k", "left")
         .join(existing.withColumn("_exists", F.lit(True)), "_k", "left")
         .withColumn(
             "reason",
-            F.when(F.col("name").isNull() | (F.col("name") == ""), F.lit("empty name"))
-            .when(F.col("_exists"), F.lit("name exists"))
+            F.when(F.col(key).isNull() | (F.col(key) == ""), F.lit("empty key"))
+            .when(F.col("_exists"), F.lit("exists"))
             .when(F.col("position") != F.col("_first"), F.lit("repeated in list")),
         )
     )
-    top = current.agg(F.coalesce(F.max("destination_id"), F.lit(0))).collect()[0][0]
-    accepted = global_rank(judged.where(F.col("reason").isNull()).select("position", "name"),
-                           [F.col("position")], "_rank")
+    top = current.agg(F.coalesce(F.max(id_column), F.lit(0))).collect()[0][0]
+    accepted = global_rank(
+        judged.where(F.col("reason").isNull()).drop("_k", "_first", "_exists", "reason"),
+        [F.col("position")],
+        "_rank",
+    )
+    extra = {c: F.lit(v) for c, v in (defaults or {}).items()}
     new_rows = accepted.select(
-        (F.lit(top) + F.col("_rank")).cast("bigint").alias("destination_id"),
-        "name",
-        F.lit(True).alias("active"),
+        *[
+            (F.lit(top) + F.col("_rank")).cast("bigint").alias(c) if c == id_column
+            else extra.get(c, F.col(c) if c in accepted.columns else F.lit(None)).cast(t).alias(c)
+            for c, t in ((f.name, f.dataType) for f in current.schema.fields)
+        ],
         F.lit(True).alias("inserted"),
     )
-    nxt = current.select("destination_id", "name", "active", F.lit(False).alias("inserted")).unionByName(
-        new_rows
-    )
-    conflicts = judged.where(F.col("reason").isNotNull()).select("position", "name", "reason")
+    nxt = current.withColumn("inserted", F.lit(False)).unionByName(new_rows)
+    conflicts = judged.where(F.col("reason").isNotNull()).select("position", key, "reason")
     return nxt, conflicts
 
 
+def insert_destinations(current: DataFrame, names: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Insert destinations by name (position, name): collated name clashes
+    are conflicts; new ones are active."""
+    return insert_new(
+        current.select("destination_id", "name", "active"), names.select("position", "name"),
+        "name", "destination_id", collated=True, defaults={"active": True},
+    )
+
+
+def insert_cooks(current: DataFrame, names: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Insert cooks by name (position, name), ignoring case, accents and
+    trailing blanks for clashes."""
+    return insert_new(current.select("cook_id", "name"), names.select("position", "name"),
+                      "name", "cook_id", collated=True)
+
+
+def insert_products(current: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Insert products (position, plu, name, room, package) by exact PLU.
+    Names are trimmed and upper-cased, blank packages become null; rows with
+    an empty name or an unknown room are conflicts too."""
+    bad = F.when(F.coalesce(trim_ws("name"), F.lit("")) == "", F.lit("empty name")).when(
+        ~F.coalesce(F.col("room").isin(list(ROOMS)), F.lit(False)), F.lit("invalid room")
+    )
+    checked = rows.withColumn("_bad", bad)
+    ok = checked.where(F.col("_bad").isNull()).select(
+        "position", "plu", clean_name("name").alias("name"), "room", blank_to_null("package").alias("package")
+    )
+    nxt, conflicts = insert_new(current.select(*PRODUCT_COLUMNS), ok, "plu", "product_id", collated=False)
+    rejected = checked.where(F.col("_bad").isNotNull()).select(
+        F.col("position").cast("int").alias("position"), "plu", F.col("_bad").alias("reason")
+    )
+    return nxt, conflicts.unionByName(rejected)
+
+
 def update_products(current: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply edits (position, product_id, name, room, package) by id.
 

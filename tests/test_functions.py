@@ -111,3 +111,47 @@ def test_global_rank_matches_a_single_sort(spark):
     expected = sorted((r.k, r.id) for r in df.collect())
     assert [(r.k, r.id) for r in ranked] == expected
     assert [r.pos for r in ranked] == list(range(1, 5001))
+
+
+def test_insert_new_products_and_cooks(spark):
+    from comal.operators import catalog
+    from comal.schemas import COOKS, PRODUCTS
+
+    products = spark.createDataFrame([(1, "001", "SOPA", "Caliente", None)], PRODUCTS)
+    rows = spark.createDataFrame(
+        [(0, "002", " flan ", "Frío", " "), (1, "001", "OTRA", "Frío", None), (2, "003", "", "Frío", None),
+         (3, "002", "REPETIDO", "Frío", None), (4, "004", "PIE", "Tibio", None)],
+        "position int, plu string, name string, room string, package string",
+    )
+    nxt, conflicts = catalog.insert_products(products, rows)
+    assert sorted(tuple(r) for r in nxt.collect()) == [
+        (1, "001", "SOPA", "Caliente", None, False), (2, "002", "FLAN", "Frío", None, True)]
+    assert sorted((r.position, r.reason) for r in conflicts.collect()) == [
+        (1, "exists"), (2, "empty name"), (3, "repeated in list"), (4, "invalid room")]
+    cooks = spark.createDataFrame([(5, "Ñusta Ríos ")], COOKS)
+    names = spark.createDataFrame([(0, "ÑUSTA RIOS"), (1, "Pedro")], "position int, name string")
+    nxt, conflicts = catalog.insert_cooks(cooks, names)
+    assert sorted(tuple(r) for r in nxt.collect()) == [(5, "Ñusta Ríos ", False), (6, "Pedro", True)]
+    again, _ = catalog.insert_cooks(nxt.drop("inserted"), names)
+    assert again.where("inserted").count() == 0
+
+
+def test_change_feed_from_json(spark, workdir):
+    import json
+
+    from comal.sources.changes import read_change_feed
+
+    # Made-up plan submission payloads, one JSON object per line.
+    lines = [
+        {"seq": 1, "submitted_at": "2026-04-08T10:00:00Z", "day": "2026-04-08",
+         "items": [{"product_id": 1, "destinations": [{"destination_id": 1, "quantity": " 4 "}]}]},
+        {"seq": 2, "submitted_at": "2026-04-08T10:05:00Z", "day": None, "items": []},
+    ]
+    path = f"{workdir}/batches.json"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("\n".join(json.dumps(x) for x in lines) + "\n{not json\n")
+    df = read_change_feed(spark, path, "plan_batches", fmt="json")
+    rows = df.where("seq IS NOT NULL").orderBy("seq").collect()
+    assert rows[0].items[0].destinations[0].quantity == " 4 " and rows[0].day == dt.date(2026, 4, 8)
+    assert rows[1].items == [] and rows[1].day is None
+    assert df.count() == 3
