@@ -342,3 +342,9 @@ def production_completion(facts: DataFrame, production: DataFrame) -> DataFrame:
         .alias("not_produced"),
         (F.col("actual") > F.col("planned")).alias("over_plan"),
     )
+
+
+def restrict_to_keys(details: DataFrame, headers: DataFrame, keys: list[str]) -> DataFrame:
+    """Detail rows whose header key is among ``headers`` (a semi join: the
+    selected keys never travel to the driver as an IN list)."""
+    return details.join(headers.select(*keys).distinct(), keys, "left_semi")

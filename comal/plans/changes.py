@@ -27,7 +27,7 @@ def plan_batch_upsert(spark: SparkSession, root: str, out: str | None = None) ->
     nxt, outcome = plan_batch_outcome(spark, root)
     plan = nxt.select(*C.KEY3, "quantity")
     if out is not None:
-        plan.write.mode("overwrite").partitionBy("day").parquet(f"{out}/plan_lines")
+        plan.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/plan_lines")
         outcome.write.mode("overwrite").parquet(f"{out}/batch_outcomes")
         outcome.where(F.col("rejected_reason").isNotNull()).write.mode("overwrite").parquet(
             f"{out}/quarantine"
@@ -52,7 +52,7 @@ def production_event_apply(spark: SparkSession, root: str, out: str | None = Non
     state = C.merge_production(C.as_production_state(t.production), C.event_changes(accepted))
     nxt = C.final_production(state)
     if out is not None:
-        nxt.write.mode("overwrite").partitionBy("day").parquet(f"{out}/production")
+        nxt.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/production")
         judged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
     return nxt.drop("updated_at")
 
@@ -65,7 +65,7 @@ def production_line_event_apply(spark: SparkSession, root: str, out: str | None
         *C.KEY3, "quantity"
     )
     if out is not None:
-        nxt.write.mode("overwrite").partitionBy("day").parquet(f"{out}/production_lines")
+        nxt.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/production_lines")
     return nxt
 
 

@@ -63,3 +63,11 @@ def test_plan_grid_totals_match_brute_force(spark, plan):
         planned = sum(1 for (dd, _), q in per_product.items() if dd == d and q > 0)
         expected.append((d, None, total, planned))
     assert [tuple(r) for r in got] == expected
+
+
+def test_restrict_to_keys_keeps_only_selected_headers(spark):
+    details = spark.createDataFrame(
+        [(DAYS[0], 1, 1, 5), (DAYS[0], 1, 2, 0), (DAYS[0], 2, 1, 3), (DAYS[1], 1, 1, 4)], PLAN_LINES)
+    headers = spark.createDataFrame([(DAYS[0], 1), (DAYS[0], 1), (DAYS[1], 9)], "day date, product_id long")
+    got = sorted(tuple(r) for r in K.restrict_to_keys(details, headers, ["day", "product_id"]).collect())
+    assert got == [(DAYS[0], 1, 1, 5), (DAYS[0], 1, 2, 0)]
