@@ -366,3 +366,34 @@ def formatted_kpis(kpis: DataFrame) -> DataFrame:
     ]
     rows.append(F.struct(F.lit("tickets").alias("metric"), group_thousands("tickets").alias("text")))
     return kpis.select(F.explode(F.array(*rows)).alias("r")).select("r.metric", "r.text")
+
+
+def category_sales_summary(lines: DataFrame) -> DataFrame:
+    """Per venue and category (lines carrying their category): sale lines,
+    units, net, margin and margin over net (0 when net is 0). Sums are
+    pre-aggregated map-side, so a hot product never reaches one task whole."""
+    per = with_amounts(lines).groupBy(venue().alias("venue"), "category").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("units").cast("decimal(28,3)").alias("units"),
+        F.sum("net").cast("decimal(28,2)").alias("net"),
+        F.sum("margin").cast("decimal(28,2)").alias("margin"),
+    )
+    return per.withColumn("margin_pct", margin_ratio("margin", "net"))
+
+
+def weekday_sales_profile(lines: DataFrame) -> DataFrame:
+    """Per venue and weekday (Monday = 1, Spanish name): distinct receipts,
+    net sales and mean net per receipt. Receipts are summed per
+    (register, number) within the weekday first."""
+    per_ticket = with_amounts(lines).groupBy(
+        venue().alias("venue"), weekday_number("day").alias("weekday_num"), *TICKET_KEY
+    ).agg(F.sum("net").alias("net"))
+    names = F.element_at(
+        F.array(*[F.lit(n) for n in ("Lunes", "Martes", "Miércoles", "Jueves", "Viernes", "Sábado", "Domingo")]),
+        F.col("weekday_num"),
+    )
+    return per_ticket.groupBy("venue", "weekday_num").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.sum("net").cast("decimal(28,2)").alias("net"),
+        F.avg(F.col("net").cast("double")).alias("mean_ticket_net"),
+    ).select("venue", "weekday_num", names.alias("weekday"), "tickets", "net", "mean_ticket_net")

@@ -295,3 +295,34 @@ SELECT k.day, k.product_id, p.plu, coalesce(produced, 0)::BIGINT AS produced,
        (coalesce(produced, 0) - coalesce(sold, 0))::DECIMAL(30,3) AS gap
 FROM k LEFT JOIN products p USING (product_id)
 """
+
+
+def category_sales_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Sale lines, units, net and margin per venue and category."""
+    return S.category_sales_summary(_categorized_lines(Tables(spark, root)))
+
+
+def weekday_sales_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Receipts, net and mean receipt per venue and weekday."""
+    return S.weekday_sales_profile(_lines(Tables(spark, root)))
+
+
+CATEGORY_SALES_SUMMARY_SQL = f"""
+WITH x AS (SELECT CASE WHEN e.register IN (10, 21) THEN 'own shop' ELSE 'supermarket' END AS venue,
+                  coalesce(c.category, e.department) AS category, e.units, e.net, e.margin
+           FROM ({SALES_EXTRACT_SQL}) e LEFT JOIN ({_CATEGORY_SQL}) c USING (product))
+SELECT venue, category, count(*)::BIGINT AS lines, sum(units)::DECIMAL(28,3) AS units,
+       sum(net)::DECIMAL(28,2) AS net, sum(margin)::DECIMAL(28,2) AS margin,
+       CASE WHEN sum(net) = 0 THEN 0.0 ELSE sum(margin)::DOUBLE / sum(net)::DOUBLE END AS margin_pct
+FROM x GROUP BY venue, category
+"""
+
+WEEKDAY_SALES_PROFILE_SQL = f"""
+WITH t AS (SELECT CASE WHEN register IN (10, 21) THEN 'own shop' ELSE 'supermarket' END AS venue,
+                  isodow(day) AS weekday_num, register, number, sum(net) AS net
+           FROM ({SALES_EXTRACT_SQL}) GROUP BY ALL)
+SELECT venue, weekday_num::INTEGER AS weekday_num,
+       ['Lunes', 'Martes', 'Miércoles', 'Jueves', 'Viernes', 'Sábado', 'Domingo'][weekday_num] AS weekday,
+       count(*)::BIGINT AS tickets, sum(net)::DECIMAL(28,2) AS net, avg(net::DOUBLE) AS mean_ticket_net
+FROM t GROUP BY venue, weekday_num
+"""

@@ -56,6 +56,8 @@ CASES = [
     (PS.category_master_conflicts, PS.CATEGORY_MASTER_CONFLICTS_SQL),
     (PS.own_production_units_by_dish, PS.OWN_PRODUCTION_UNITS_BY_DISH_SQL),
     (PS.produced_vs_sold, PS.PRODUCED_VS_SOLD_SQL),
+    (PS.category_sales_summary, PS.CATEGORY_SALES_SUMMARY_SQL),
+    (PS.weekday_sales_profile, PS.WEEKDAY_SALES_PROFILE_SQL),
     (_extract_all_days, PS.POS_SALES_EXTRACT_SQL),
     (PS.sales_product_master, PS.SALES_PRODUCT_MASTER_SQL),
     (PS.reused_ticket_numbers, PS.REUSED_TICKET_NUMBERS_SQL),
