@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from comal.functions.text import parse_quantity, trim_ws
 from comal.functions.timefmt import KITCHEN_ZONE, local_time, local_wall_clock
@@ -85,11 +84,17 @@ def plan_items(
         .when(_bad_entry(F.col("destinations"), dest_ids), F.lit(UNKNOWN_DESTINATION))
     )
     judged = items.withColumn("reason", reason)
-    batch_bad = F.max(
-        F.col("reason").isin(UNKNOWN_PRODUCT, UNKNOWN_DESTINATION).cast("int")
-    ).over(Window.partitionBy("seq"))
-    return judged.withColumn(
-        "saved", F.col("reason").isNull() & (F.coalesce(batch_bad, F.lit(0)) == 0)
+    # Batches with an item naming an unknown product or destination: one row
+    # per such batch, joined back by seq (a shuffle join that adaptive
+    # execution can split when one submission holds most items).
+    rejected = (
+        judged.where(F.col("reason").isin(UNKNOWN_PRODUCT, UNKNOWN_DESTINATION))
+        .select("seq")
+        .distinct()
+        .withColumn("_rejected", F.lit(True))
+    )
+    return judged.join(rejected, "seq", "left").withColumn(
+        "saved", F.col("reason").isNull() & F.col("_rejected").isNull()
     ).select("seq", "day", "position", "product_id", "destinations", "reason", "saved")
 
 

@@ -175,10 +175,10 @@ def current_production_lines(spark: SparkSession, out: str) -> DataFrame:
 
 
 def status_fold(judged: DataFrame) -> DataFrame:
-    """Per (day, product) with accepted events: first start and last finish
-    local times, the last finish's actual, distinct finishes and status.
-    Built from min/max by seq and a set of seqs, so repeated events and any
-    arrival order give the same row."""
+    """Per (day, product) with accepted events (one row per seq): first
+    start and last finish local times, the last finish's actual, finishes
+    and status. Built from min/max by seq and a count, so any arrival order
+    gives the same row and each key keeps constant-size state."""
     acc = judged.where(F.col("reason").isNull())
     t = local_time("ts")
     start = F.when(F.col("kind") == "start", F.struct("seq", t.alias("time")))
@@ -189,7 +189,7 @@ def status_fold(judged: DataFrame) -> DataFrame:
     return acc.groupBy(*C.KEY2).agg(
         F.min(start).alias("_s"),
         F.max(finish).alias("_f"),
-        F.collect_set(F.when(F.col("kind") == "finish", F.col("seq"))).alias("_fs"),
+        F.count_if(F.col("kind") == "finish").alias("_finishes"),
     )
 
 
@@ -199,7 +199,7 @@ def status_rows(folded: DataFrame) -> DataFrame:
         F.col("_s.time").alias("first_start"),
         F.col("_f.time").alias("last_finish"),
         F.coalesce(F.col("_f.actual"), F.lit(0)).cast("bigint").alias("actual"),
-        F.size("_fs").cast("bigint").alias("finishes"),
+        F.col("_finishes").cast("bigint").alias("finishes"),
         F.when(F.col("_f").isNotNull(), F.lit("listo")).otherwise(F.lit("en-preparacion")).alias("status"),
     )
 
@@ -220,7 +220,10 @@ def status_stream(
     dest_ids = C.known_ids(tables.destinations, "destination_id")
     products = tables.products.select("product_id").distinct()
     events = _source(spark, source, PRODUCTION_EVENTS, files_per_batch)
-    folded = status_fold(C.judge_events_stream(events, products, cook_ids, dest_ids))
+    # Repeated seqs are dropped by a streaming de-duplication whose state is
+    # keyed (and spread) by seq; the fold then counts each finish once.
+    judged = C.judge_events_stream(events.dropDuplicates(["seq"]), products, cook_ids, dest_ids)
+    folded = status_fold(judged)
     path = f"{out}/status"
 
     def apply(updates: DataFrame, batch_id: int) -> None:
