@@ -64,7 +64,12 @@ def write_by_day(report: DataFrame, path: str, fmt: str = "parquet") -> None:
 
     CSV output carries a header with the labelled column names. An empty
     report still writes an (empty) dataset with its schema."""
-    writer = report.write.mode("overwrite").partitionBy("day")
+    # A partitioned write of no rows leaves no file to carry the schema; an
+    # empty report is written unpartitioned, as one empty file with columns.
+    if report.isEmpty():
+        writer = report.coalesce(1).write.mode("overwrite")
+    else:
+        writer = report.write.mode("overwrite").partitionBy("day")
     if fmt == "csv":
         writer.option("header", True).csv(path)
     else:
