@@ -48,3 +48,24 @@ def test_kpis_reconcile_with_lines(spark, sf01):
                        F.count_distinct(S.ticket_id())).collect()[0]
     assert (kpis.total_net, kpis.total_gross, kpis.total_margin, kpis.tickets) == tuple(totals)
     assert abs(kpis.mean_ticket_net - float(totals[0]) / totals[3]) < 1e-6
+
+
+def test_bi_export_file_format(spark, sf01, workdir):
+    import glob
+
+    out = f"{workdir}/bi"
+    export = PS.sales_bi_export(spark, sf01, out)
+    parts = sorted(glob.glob(f"{out}/part-*.csv"))
+    raw = open(parts[0], "rb").read()
+    assert raw.startswith("\ufeff".encode("utf-8"))
+    text = raw.decode("utf-8").lstrip("\ufeff")
+    header, first = text.splitlines()[0].split(";"), text.splitlines()[1].split(";")
+    assert header == export.columns
+    assert len(first) == len(header)
+    gross = first[header.index("gross")]
+    assert "," in gross and "." not in gross
+    from comal.sources.files import read_delimited
+
+    back = read_delimited(spark, parts, export.schema)
+    assert back.count() == export.count()
+    assert back.agg(F.sum("gross")).collect()[0][0] == export.agg(F.sum("gross")).collect()[0][0]
