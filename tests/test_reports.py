@@ -39,3 +39,13 @@ def test_empty_range_writes_an_empty_report(spark, sf01, workdir):
     report = PK.production_range_report(spark, sf01, "2031-01-01", "2031-01-02", out)
     back = spark.read.parquet(out)
     assert back.count() == 0 and back.columns == report.columns
+
+
+def test_command_line_writes_a_job(spark, sf01, workdir):
+    from comal.__main__ import jobs, main
+
+    assert "kitchen_board" in jobs() and "cook_name_lookup" not in jobs()
+    out = f"{workdir}/cli"
+    assert main(["kitchen_board", sf01, "--day", "2025-09-03", "--room", "Frío", "--out", out]) == 0
+    back = spark.read.parquet(out)
+    assert back.count() > 0 and {r.room for r in back.select("room").collect()} == {"Frío"}
