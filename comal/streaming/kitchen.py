@@ -68,7 +68,9 @@ def plan_batch_stream(
     ``out/plan_lines`` (day-partitioned, rewritten for touched days after each
     micro-batch); rejected batches go to ``out/quarantine``."""
     state_path = f"{out}/plan_lines"
-    S.seed(spark, C.merge_plan_lines(tables.plan_lines, _empty_plan_changes(spark)), state_path)
+    initial = C.merge_plan_lines(tables.plan_lines, _empty_plan_changes(spark))
+    S.seed(spark, initial, state_path)
+    state_schema = initial.schema
     dest_ids = C.known_ids(tables.destinations, "destination_id")
     products = tables.products.select("product_id").distinct()
 
@@ -82,7 +84,7 @@ def plan_batch_stream(
         changes = C.plan_changes(items).persist()
         days = S.touched_days(changes)
         if days:
-            current = S.read_days(spark, state_path, days)
+            current = S.read_days(spark, state_path, days, state_schema)
             merged = C.merge_plan_lines(current, changes)
             S.replace_days(spark, merged, state_path)
         for df in (changes, items, batch):
@@ -119,8 +121,11 @@ def _event_merge(spark: SparkSession, tables: KitchenTables, out: str):
     """Micro-batch function applying events to production and its lines;
     returns the touched days."""
     prod_path, lines_path = f"{out}/production", f"{out}/production_lines"
-    S.seed(spark, C.as_production_state(tables.production), prod_path)
-    S.seed(spark, C.merge_plan_lines(tables.production_lines, _empty_line_changes(spark)), lines_path)
+    prod_initial = C.as_production_state(tables.production)
+    lines_initial = C.merge_plan_lines(tables.production_lines, _empty_line_changes(spark))
+    S.seed(spark, prod_initial, prod_path)
+    S.seed(spark, lines_initial, lines_path)
+    prod_schema, lines_schema = prod_initial.schema, lines_initial.schema
     cook_ids = C.known_ids(tables.cooks, "cook_id")
     dest_ids = C.known_ids(tables.destinations, "destination_id")
     products = tables.products.select("product_id").distinct()
@@ -134,10 +139,12 @@ def _event_merge(spark: SparkSession, tables: KitchenTables, out: str):
         changes = C.event_changes(accepted).persist()
         days = S.touched_days(changes)
         if days:
-            merged = C.merge_production(S.read_days(spark, prod_path, days), changes)
+            merged = C.merge_production(S.read_days(spark, prod_path, days, prod_schema), changes)
             S.replace_days(spark, merged, prod_path)
             line_changes = C.line_event_changes(accepted)
-            merged_lines = C.merge_plan_lines(S.read_days(spark, lines_path, days), line_changes)
+            merged_lines = C.merge_plan_lines(
+                S.read_days(spark, lines_path, days, lines_schema), line_changes
+            )
             S.replace_days(spark, merged_lines, lines_path)
         changes.unpersist()
         judged.unpersist()
@@ -230,12 +237,11 @@ def status_stream(
         rows = status_rows(updates).persist()
         days = S.touched_days(rows)
         if days:
-            if S.exists(spark, path):
-                kept = S.read_days(spark, path, days).join(rows.select(*C.KEY2), C.KEY2, "left_anti")
-                rows_all = kept.unionByName(rows)
-            else:
-                rows_all = rows
-            S.replace_days(spark, rows_all, path)
+            # Rows of the touched days that this batch did not change stay.
+            kept = S.read_days(spark, path, days, rows.schema).join(
+                rows.select(*C.KEY2), C.KEY2, "left_anti"
+            )
+            S.replace_days(spark, kept.unionByName(rows), path)
         rows.unpersist()
 
     writer = (
@@ -288,12 +294,13 @@ def live_board_stream(
     into the production state and rewrites only the days they touch."""
     board_path = f"{out}/board"
     apply_events = _event_merge(spark, tables, out)
-    S.seed(spark, _board(tables, current_production(spark, out), None, room), board_path)
+    S.seed(spark, lambda: _board(tables, current_production(spark, out), None, room), board_path)
+    prod_schema = C.as_production_state(tables.production).schema
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         days = apply_events(batch, batch_id)
         if days:
-            prod = current_production(spark, out).where(F.col("day").isin(days))
+            prod = C.final_production(S.read_days(spark, f"{out}/production", days, prod_schema))
             rows = _board(tables, prod, days, room)
             S.replace_days(spark, rows, board_path)
 

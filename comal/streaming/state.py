@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -24,10 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def seed(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Write the initial state once; a restart finds it and keeps it."""
+def seed(spark: SparkSession, df, path: str) -> None:
+    """Write the initial state once; a restart finds it and keeps it.
+    ``df`` may be a DataFrame or a function building one only when needed."""
     if not exists(spark, path):
-        df.repartition("day").write.mode("overwrite").partitionBy("day").parquet(path)
+        initial = df() if callable(df) else df
+        initial.repartition("day").write.mode("overwrite").partitionBy("day").parquet(path)
 
 
 def touched_days(changes: DataFrame) -> list[dt.date]:
@@ -35,9 +38,42 @@ def touched_days(changes: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in changes.select("day").distinct().collect() if r[0] is not None)
 
 
-def read_days(spark: SparkSession, path: str, days: list[dt.date]) -> DataFrame:
-    """State rows of the given days only (partition pruning)."""
-    return spark.read.parquet(path).where(F.col("day").isin(days))
+# Batches touching more days than this read the table once with partition
+# pruning instead of one folder per day.
+FOLDER_READ_LIMIT = 64
+
+
+def read_days(
+    spark: SparkSession, path: str, days: list[dt.date], schema: T.StructType | None = None
+) -> DataFrame:
+    """State rows of the given days only.
+
+    With the state ``schema`` and a modest number of days, one read over
+    just those day folders is planned (declared schema, no listing of the
+    whole table, so the cost does not grow with history); folders that do
+    not exist yet are days without rows. Otherwise the table is read once
+    with partition pruning."""
+    if schema is None or len(days) > FOLDER_READ_LIMIT:
+        return spark.read.parquet(path).where(F.col("day").isin(days))
+    folders = [f"{path}/day={day.isoformat()}" for day in days]
+    reader = spark.read.schema(schema).option("basePath", path)
+    try:
+        out = reader.parquet(*folders)
+    except AnalysisException:
+        present = [f for f in folders if _folder_exists(spark, f, schema)]
+        if not present:
+            return spark.createDataFrame([], schema)
+        out = reader.parquet(*present)
+    return out.select(*schema.fieldNames())
+
+
+def _folder_exists(spark: SparkSession, folder: str, schema: T.StructType) -> bool:
+    body = T.StructType([f for f in schema.fields if f.name != "day"])
+    try:
+        spark.read.schema(body).parquet(folder)
+        return True
+    except AnalysisException:
+        return False
 
 
 def replace_days(spark: SparkSession, rows: DataFrame, path: str, stage: str | None = None) -> None:
