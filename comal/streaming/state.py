@@ -53,8 +53,14 @@ def read_days(
     whole table, so the cost does not grow with history); folders that do
     not exist yet are days without rows. Otherwise the table is read once
     with partition pruning."""
-    if schema is None or len(days) > FOLDER_READ_LIMIT:
+    if schema is None:
         return spark.read.parquet(path).where(F.col("day").isin(days))
+    if len(days) > FOLDER_READ_LIMIT:
+        try:
+            whole = spark.read.schema(schema).parquet(path)
+        except AnalysisException:
+            return spark.createDataFrame([], schema)
+        return whole.where(F.col("day").isin(days)).select(*schema.fieldNames())
     folders = [f"{path}/day={day.isoformat()}" for day in days]
     reader = spark.read.schema(schema).option("basePath", path)
     try:

@@ -135,3 +135,16 @@ def test_plan_stream_highest_seq_wins_in_any_order(spark, workdir):
     SK.plan_batch_stream(spark, source, t, out, ckpt, files_per_batch=1).awaitTermination()
     plan = {(r.day, r.product_id, r.destination_id): r.quantity for r in SK.current_plan(spark, out).collect()}
     assert plan[(D1, 1, 1)] == 11 and plan[(D1, 1, 2)] == 3 and plan[(D1, 2, 1)] == 4
+
+
+def test_state_reads_handle_new_days_and_wide_batches(spark, workdir):
+    from comal.streaming import state as S
+
+    path = f"{workdir}/state"
+    rows = spark.createDataFrame([(D1, 1, 1, 5)], PLAN_LINES)
+    many = [D1 + dt.timedelta(days=k) for k in range(S.FOLDER_READ_LIMIT + 5)]
+    assert S.read_days(spark, path, [D1, D2], rows.schema).count() == 0
+    assert S.read_days(spark, path, many, rows.schema).count() == 0
+    S.replace_days(spark, rows, path)
+    assert S.read_days(spark, path, [D1, D2], rows.schema).collect() == rows.collect()
+    assert S.read_days(spark, path, many, rows.schema).collect() == rows.collect()
