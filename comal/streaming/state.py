@@ -38,48 +38,20 @@ def touched_days(changes: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in changes.select("day").distinct().collect() if r[0] is not None)
 
 
-# Batches touching more days than this read the table once with partition
-# pruning instead of one folder per day.
-FOLDER_READ_LIMIT = 64
-
-
 def read_days(
     spark: SparkSession, path: str, days: list[dt.date], schema: T.StructType | None = None
 ) -> DataFrame:
-    """State rows of the given days only.
+    """State rows of the given days only (partition pruning on ``day``).
 
-    With the state ``schema`` and a modest number of days, one read over
-    just those day folders is planned (declared schema, no listing of the
-    whole table, so the cost does not grow with history); folders that do
-    not exist yet are days without rows. Otherwise the table is read once
-    with partition pruning."""
+    With the state ``schema`` the table is read with it (no schema
+    inference) and a table not written yet reads as empty."""
     if schema is None:
         return spark.read.parquet(path).where(F.col("day").isin(days))
-    if len(days) > FOLDER_READ_LIMIT:
-        try:
-            whole = spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return spark.createDataFrame([], schema)
-        return whole.where(F.col("day").isin(days)).select(*schema.fieldNames())
-    folders = [f"{path}/day={day.isoformat()}" for day in days]
-    reader = spark.read.schema(schema).option("basePath", path)
-    try:
-        out = reader.parquet(*folders)
-    except AnalysisException:
-        present = [f for f in folders if _folder_exists(spark, f, schema)]
-        if not present:
-            return spark.createDataFrame([], schema)
-        out = reader.parquet(*present)
-    return out.select(*schema.fieldNames())
-
-
-def _folder_exists(spark: SparkSession, folder: str, schema: T.StructType) -> bool:
-    body = T.StructType([f for f in schema.fields if f.name != "day"])
     try:
-        spark.read.schema(body).parquet(folder)
-        return True
+        whole = spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return False
+        return spark.createDataFrame([], schema)
+    return whole.where(F.col("day").isin(days)).select(*schema.fieldNames())
 
 
 def replace_days(spark: SparkSession, rows: DataFrame, path: str, stage: str | None = None) -> None:

@@ -142,7 +142,7 @@ def test_state_reads_handle_new_days_and_wide_batches(spark, workdir):
 
     path = f"{workdir}/state"
     rows = spark.createDataFrame([(D1, 1, 1, 5)], PLAN_LINES)
-    many = [D1 + dt.timedelta(days=k) for k in range(S.FOLDER_READ_LIMIT + 5)]
+    many = [D1 + dt.timedelta(days=k) for k in range(70)]
     assert S.read_days(spark, path, [D1, D2], rows.schema).count() == 0
     assert S.read_days(spark, path, many, rows.schema).count() == 0
     S.replace_days(spark, rows, path)
