@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comal.llm import packing, pieces
+from comal.llm import lines, packing, pieces, quality, toxicity
 from comal.sources.tables import table_path
 
 
@@ -31,3 +31,26 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's place in training sequences of 1,024 tokens."""
     return packing.pack_documents(table(spark, root, "documents"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document: ``doc_id, held_out, score, predicted``.
+
+    A third of the documents, chosen by a checksum of their ids, is held out
+    of training so that accuracy can be measured on it."""
+    docs, labels = table(spark, root, "documents"), table(spark, root, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = toxicity.train_toxicity(docs, labels.where(~held_out))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that recur across its source:
+    ``doc_id, n_lines, n_dropped, text``."""
+    return lines.drop_site_boilerplate(table(spark, root, "documents")).select(
+        "doc_id", F.col("_lines").alias("n_lines"), F.col("_dropped").alias("n_dropped"), "text")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Importance weight of every document and whether it is kept."""
+    return quality.resample(table(spark, root, "documents"), table(spark, root, "labels"))
