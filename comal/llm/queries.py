@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comal.llm import lines, packing, pieces, quality, toxicity
+from comal.llm import lines, packing, pieces, quality, toxicity, vectors
 from comal.sources.tables import table_path
 
 
@@ -54,3 +54,13 @@ def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Importance weight of every document and whether it is kept."""
     return quality.resample(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest rows of every twentieth embedding, by inner product."""
+    return vectors.nearest(table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def highest_products(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 highest whole-number products of every fiftieth embedding."""
+    return vectors.exact_top_k(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
