@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comal.llm import lines, packing, pieces, quality, toxicity, vectors
+from comal.llm import lines, packing, personal, pieces, quality, secrets, spans, toxicity, vectors
 from comal.sources.tables import table_path
 
 
@@ -64,3 +64,23 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def highest_products(spark: SparkSession, root: str) -> DataFrame:
     """The 5 highest whole-number products of every fiftieth embedding."""
     return vectors.exact_top_k(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document: how many of each known form, a digest of
+    their places, and the places of all, random tokens included."""
+    found = secrets.find_secrets(table(spark, root, "documents"))
+    return found.select(
+        "doc_id", *[spans.count(F.col("known"), kind).alias(f"n_{kind}") for kind in secrets.KINDS[:3]],
+        F.sha2(spans.listed(F.col("known"), by_kind=False), 256).alias("base_sha256"),
+        spans.listed(F.concat("known", "random"), by_kind=False).alias("spans"))
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: how many of each known form, a digest
+    of their places, and the places of all, discovered identifiers included."""
+    found = personal.find_personal_data(table(spark, root, "documents"))
+    return found.select(
+        "doc_id", *[spans.count(F.col("known"), kind).alias(f"n_{kind}") for kind in personal.KINDS[:4]],
+        F.sha2(spans.listed(F.col("known"), by_kind=True), 256).alias("base_sha256"),
+        spans.listed(F.concat("known", "discovered"), by_kind=True).alias("spans"))
