@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comal.llm import spans as S
-from comal.session import materialize
+from comal.session import bounded_broadcast, materialize
 
 # A match may only start where a run of its characters starts or the last
 # match ended; the places between fail alike, and trying them takes quadratic
@@ -105,3 +105,17 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return found.join(marked, "row", "left").select(
         "doc_id", *[F.col(f"kept_{c}").alias(c) for c in keep], "known",
         F.coalesce("discovered", S.NO_SPANS).alias("discovered"))
+
+
+def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with personal data in ``text_col`` replaced by its kind in
+    angle brackets. All rows and columns stay; null stays null."""
+    keyed = docs.withColumn("_text_key", F.xxhash64(text_col))
+    found = find_personal_data(keyed, id_col, text_col, keep=("_text_key",)).where(F.size("discovered") > 0)
+    # Known entities are found again in place; only discovered ones are joined.
+    found = materialize(found.select(F.col("doc_id").alias("_id"), F.col("_text_key").alias("_key"), F.col(
+        "discovered").alias("_discovered")).dropDuplicates(["_id", "_key"]), "discovered")
+    joined = keyed.join(bounded_broadcast(found), (F.col("_id") == keyed[id_col]) & (
+        F.col("_key") == F.col("_text_key")), "left")
+    joined = joined.withColumn("_spans", F.concat(known_entities(F.col(text_col)), F.coalesce("_discovered", S.NO_SPANS)))
+    return joined.withColumn(text_col, S.mask(F.col(text_col), F.coalesce("_spans", S.NO_SPANS))).select(*docs.columns)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comal.llm import lines, packing, personal, pieces, quality, secrets, spans, toxicity, vectors
+from comal.llm import copies, lines, packing, personal, pieces, quality, secrets, spans, toxicity, vectors
 from comal.sources.tables import table_path
 
 
@@ -84,3 +84,8 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", *[spans.count(F.col("known"), kind).alias(f"n_{kind}") for kind in personal.KINDS[:4]],
         F.sha2(spans.listed(F.col("known"), by_kind=True), 256).alias("base_sha256"),
         spans.listed(F.concat("known", "discovered"), by_kind=True).alias("spans"))
+
+
+def document_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Group of near copies that every document belongs to."""
+    return copies.near_copies(table(spark, root, "documents"))
