@@ -7,6 +7,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from comal.session import scratch_path
 
 # Text handled at a time inside a task; one longer document is a slice alone.
 SLICE_BYTES = 8 << 20
@@ -53,3 +56,20 @@ def list_array(values: np.ndarray, lengths: np.ndarray, kind: pa.DataType) -> pa
     offsets = np.zeros(len(lengths) + 1, np.int32)
     np.cumsum(lengths, out=offsets[1:])
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
+
+
+class Written:
+    """A large table written below the shared folder, for as long as it is
+    needed: ``rows`` reads it, ``remove`` deletes it. Nothing that is still to
+    be computed may depend on it by then."""
+
+    def __init__(self, rows: DataFrame, label: str):
+        self.spark = rows.sparkSession
+        self.path = scratch_path(self.spark, label)
+        rows.write.parquet(self.path)
+        self.rows = self.spark.read.parquet(self.path)
+
+    def remove(self) -> None:
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(self.path)
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

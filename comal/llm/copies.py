@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comal.llm.batches import list_array, text_slices, texts
+from comal.llm.batches import Written, list_array, text_slices, texts
 from comal.session import bounded_broadcast, materialize
 
 WORDS = 5
@@ -98,6 +98,7 @@ def full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar enough."""
     left, right = (sets.select(F.col("id").alias(c), F.col("tokens").alias(f"set_{c}")) for c in "ab")
+    right = right.join(bounded_broadcast(pairs.select("b").distinct()), "b", "left_semi")
     both = bounded_broadcast(pairs).join(left, "a").join(right, "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return both.where(7 * shared >= 3 * (F.size("set_a") + F.size("set_b"))).select("a", "b")
@@ -135,20 +136,23 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     with nothing. Repeated rows are returned each; rows with the same id count
     as one document. No rows give no rows."""
     docs = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
-    rows = materialize(shingle_sets(docs), "shingles")
+    shingled = Written(shingle_sets(docs), "shingles")
+    rows = materialize(shingled.rows.select("doc_id", "n", "key"), "keys")
     # Step 1. A node is the smallest id of equal sets.
-    filled = rows.where("n > 0 and doc_id is not null")
+    filled = shingled.rows.where("n > 0 and doc_id is not null")
     nodes = materialize(filled.groupBy("n", "key").agg(F.min("doc_id").alias("id"), F.first("firsts").alias("firsts")), "nodes")
     # Step 2. Each token's smallest node is what its other nodes compare with.
     firsts = nodes.select("id", F.explode(F.array_distinct("firsts")).alias("token"))
     centres = firsts.groupBy("token").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b != last")
     near = materialize(firsts.join(centres, "token").where("id != b").select(F.col("id").alias("a"), "b").distinct(), "near")
     ids = near.select(F.col("a").alias("id")).unionAll(near.select(F.col("b").alias("id"))).distinct()
-    found = materialize(linked(near, materialize(full_sets(docs, ids), "sets")), "found")
+    sets = Written(full_sets(docs, ids), "sets")
+    found = materialize(linked(near, sets.rows), "found")
+    sets.remove()
     roots = materialize(components(found), "roots")
     # Step 3. Tokens that reach over groups, and nodes that hold enough of them.
     grouped = nodes.select("id", "n").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    prefixes = rows.select("doc_id", "prefix", "n").join(
+    prefixes = shingled.rows.select("doc_id", "prefix", "n").join(
         bounded_broadcast(grouped.select(F.col("id").alias("doc_id"), "root")), "doc_id")
     tokens = prefixes.select("doc_id", "n", "root", F.explode("prefix").alias("token"))
     across = materialize(tokens.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"))
@@ -156,12 +160,13 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     left = tokens.join(bounded_broadcast(across), "token").groupBy("doc_id", "n", "root").count().where(
         F.col("count") >= least_shared(overlap(F.col("n"))))
     left = materialize(left.select(F.col("doc_id").alias("id"), "root"), "left")
+    shingled.remove()
     # Step 4. Prefixes by rarity, under two orders.
-    sets = materialize(full_sets(docs, left.select("id")), "sets")
-    held = sets.join(left, "id").select("id", "root", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
+    sets = Written(full_sets(docs, left.select("id")), "sets")
+    held = sets.rows.join(bounded_broadcast(left), "id").select("id", "root", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
     common = held.groupBy("token").agg(F.count(F.lit(1)).alias("df"), F.min("root").alias("low"), F.max("root").alias("high"))
-    common = common.where("low != high").select("token", "df")
-    ordered = held.join(common, "token").groupBy("id", "root", "n").agg(F.collect_list(F.struct("df", "token")).alias("t"))
+    common = materialize(common.where("low != high").select("token", "df"), "common")
+    ordered = held.join(bounded_broadcast(common), "token").groupBy("id", "root", "n").agg(F.collect_list(F.struct("df", "token")).alias("t"))
     # Tokens of one group alone are rarest and come first; they link nothing.
     size = F.col("n") - overlap(F.col("n")) + 1 - (F.col("n") - F.size("t"))
     second = F.array_sort(F.transform("t", lambda t: F.struct(t["df"], F.xxhash64(t["token"]).alias("h"), t["token"])))
@@ -174,7 +179,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                    & (F.col("a.root") != F.col("b.root")) & (4 * F.col("a.n") >= 3 * F.col("b.n"))
                    & (4 * F.col("b.n") >= 3 * F.col("a.n")) & F.arrays_overlap("a.two", "b.two"))
     pairs = materialize(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(), "pairs")
-    more = materialize(linked(pairs, sets), "more")
+    more = materialize(linked(pairs, sets.rows), "more")
+    sets.remove()
     if not more.isEmpty():
         roots = components(more.unionAll(roots.select(F.col("id").alias("a"), F.col("root").alias("b"))))
     classes = nodes.join(roots, "id", "left").select("n", "key", F.coalesce("root", "id").alias("component_id"))
