@@ -104,7 +104,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         trusted_patterns(links), "pattern", "left_semi").groupBy("row").agg(F.collect_list("span").alias("discovered"))
     return found.join(marked, "row", "left").select(
         "doc_id", *[F.col(f"kept_{c}").alias(c) for c in keep], "known",
-        F.coalesce("discovered", S.NO_SPANS).alias("discovered"))
+        F.coalesce("discovered", S.no_spans()).alias("discovered"))
 
 
 def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -117,5 +117,5 @@ def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         "discovered").alias("_discovered")).dropDuplicates(["_id", "_key"]), "discovered")
     joined = keyed.join(bounded_broadcast(found), (F.col("_id") == keyed[id_col]) & (
         F.col("_key") == F.col("_text_key")), "left")
-    joined = joined.withColumn("_spans", F.concat(known_entities(F.col(text_col)), F.coalesce("_discovered", S.NO_SPANS)))
-    return joined.withColumn(text_col, S.mask(F.col(text_col), F.coalesce("_spans", S.NO_SPANS))).select(*docs.columns)
+    joined = joined.withColumn("_spans", F.concat(known_entities(F.col(text_col)), F.coalesce("_discovered", S.no_spans())))
+    return joined.withColumn(text_col, S.mask(F.col(text_col), F.coalesce("_spans", S.no_spans()))).select(*docs.columns)

@@ -28,7 +28,7 @@ ALPHABETS = (("hex", "^(?:[0-9a-f]+|[0-9A-F]+)$", 16), ("base32", "^[A-Z2-7]+=*$
 # random tokens (chi-squared, three degrees of freedom).
 PASSES_BELOW = 11.34
 # Largest expected share of ordinary words among the tokens of a length.
-FALSE_DISCOVERIES = 0.01
+FALSE_DISCOVERIES = 0.05
 LENGTH_STEP = 4
 
 
@@ -47,24 +47,38 @@ def alphabet_size(token: Column) -> Column:
     return out
 
 
-def battery(token: Column) -> Column:
-    """Sum of the squared statistics of the three tests."""
-    n = F.length(token).cast("double")
-    size = alphabet_size(token).cast("double")
-    codes = F.transform(F.sequence(F.lit(1), F.length(token)), lambda i: F.ascii(F.substring(token, i, 1)).cast("double"))
-    squares = F.aggregate(F.array_distinct(codes), F.lit(0.0), lambda s, c: s + F.pow(
-        F.size(F.filter(codes, lambda x: x == c)).cast("double"), F.lit(2.0)))
-    uniform = (size / n * squares - n - (size - 1)) / F.sqrt(2 * (size - 1) * (n - 1) / n)
-    mean = F.aggregate(codes, F.lit(0.0), lambda s, c: s + c) / n
-    pairs = F.arrays_zip(F.slice(codes, 1, F.length(token) - 1).alias("a"), F.slice(codes, 2, F.length(token) - 1).alias("b"))
-    above = F.size(F.filter(codes, lambda c: c > mean)).cast("double")
-    changes = F.size(F.filter(pairs, lambda p: (p["a"] > mean) != (p["b"] > mean))).cast("double")
-    mid = 2 * above * (n - above) / n
-    runs = (changes - mid) / F.sqrt(F.greatest(mid * (mid - 1) / (n - 1), F.lit(0.25)))
-    spread = F.aggregate(codes, F.lit(0.0), lambda s, c: s + (c - mean) * (c - mean))
-    serial = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + (p["a"] - mean) * (p["b"] - mean))
-    serial = serial / F.greatest(spread, F.lit(1e-9)) * F.sqrt(n)
-    return uniform * uniform + runs * runs + serial * serial
+def battery(tokens: Column) -> Column:
+    """For each span of ``tokens``, the sum of the squared statistics of the
+    three tests: ``span, statistic``. Each step binds what the next one uses
+    more than once, which keeps the cost linear in a token's length."""
+    letters = lambda s: F.filter(F.split(s["value"], ""), lambda c: c != "")
+    coded = F.transform(tokens, lambda s: F.struct(
+        s.alias("span"), alphabet_size(s["value"]).cast("double").alias("size"),
+        F.transform(letters(s), lambda c: F.ascii(c).cast("double")).alias("codes")))
+    centred = F.transform(coded, lambda t: F.struct(
+        t["span"].alias("span"), t["size"].alias("size"), t["codes"].alias("codes"),
+        F.size(t["codes"]).cast("double").alias("n"),
+        (F.aggregate(t["codes"], F.lit(0.0), lambda s, c: s + c) / F.size(t["codes"])).alias("mean")))
+    counted = F.transform(centred, lambda t: F.struct(
+        t["span"].alias("span"), t["size"].alias("size"), t["n"].alias("n"),
+        F.aggregate(F.array_distinct(t["codes"]), F.lit(0.0), lambda s, c: s + F.pow(
+            F.size(F.filter(t["codes"], lambda x: x == c)).cast("double"), F.lit(2.0))).alias("squares"),
+        F.size(F.filter(t["codes"], lambda c: c > t["mean"])).cast("double").alias("above"),
+        F.aggregate(t["codes"], F.lit(0.0), lambda s, c: s + (c - t["mean"]) * (c - t["mean"])).alias("spread"),
+        F.zip_with(F.slice(t["codes"], F.lit(1), F.size(t["codes"]) - 1), F.slice(t["codes"], F.lit(2), F.size(t["codes"]) - 1),
+                   lambda x, y: (x - t["mean"]) * (y - t["mean"])).alias("products")))
+
+    def statistic(t: Column) -> Column:
+        n, size = t["n"], t["size"]
+        uniform = (size / n * t["squares"] - n - (size - 1)) / F.sqrt(2 * (size - 1) * (n - 1) / n)
+        # Neighbours on different sides of the mean have a negative product.
+        changes = F.size(F.filter(t["products"], lambda p: p < 0)).cast("double")
+        mid = 2 * t["above"] * (n - t["above"]) / n
+        runs = (changes - mid) / F.sqrt(F.greatest(mid * (mid - 1) / (n - 1), F.lit(0.25)))
+        serial = F.aggregate(t["products"], F.lit(0.0), lambda s, p: s + p) / F.greatest(t["spread"], F.lit(1e-9)) * F.sqrt(n)
+        return uniform * uniform + runs * runs + serial * serial
+
+    return F.transform(counted, lambda t: F.struct(t["span"].alias("span"), statistic(t).alias("statistic")))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -77,9 +91,10 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     text = F.coalesce(docs[text_col], F.lit(""))
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), known_secrets(text).alias("known"),
                        S.find(text, TOKEN, "random", 3).alias("tokens"))
-    tested = F.transform("tokens", lambda s: F.struct(
-        s.alias("span"), (battery(s["value"]) < PASSES_BELOW).alias("passes"),
-        s["value"].rlike("[0-9]").alias("mixed"), (F.length(s["value"]) / LENGTH_STEP).cast("int").alias("length")))
+    tested = F.transform(battery(F.col("tokens")), lambda t: F.struct(
+        t["span"].alias("span"), (t["statistic"] < PASSES_BELOW).alias("passes"),
+        t["span"]["value"].rlike("[0-9]").alias("mixed"),
+        (F.length(t["span"]["value"]) / LENGTH_STEP).cast("int").alias("length")))
     found = materialize(rows.select("doc_id", "known", tested.alias("tested")), "secrets")
     # One row per length class: a small table however many texts there are.
     one = F.explode("tested").alias("t")

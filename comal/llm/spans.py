@@ -9,14 +9,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPANS = "array<struct<start int, end int, kind string, rank int, value string>>"
-NO_SPANS = F.array().cast(SPANS)
+
+
+def no_spans() -> Column:
+    return F.array().cast(SPANS)
 
 
 def find(text: Column, pattern: str, kind: str, rank: int) -> Column:
     """Leftmost matches that do not overlap. Splitting at the matches gives
     the text between them, and with it each match's place."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), NO_SPANS.alias("out"))
+    start = F.struct(F.lit(0).alias("at"), no_spans().alias("out"))
 
     def step(acc: Column, pair: Column) -> Column:
         begin = acc["at"] + F.length(pair["gap"])
@@ -27,7 +30,7 @@ def find(text: Column, pattern: str, kind: str, rank: int) -> Column:
 
     gaps = F.slice(F.split(text, pattern, -1), 1, F.size(found))
     pairs = F.arrays_zip(gaps.alias("gap"), found.alias("value"))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, start, step, lambda acc: acc["out"])).otherwise(NO_SPANS)
+    return F.when(F.size(found) > 0, F.aggregate(pairs, start, step, lambda acc: acc["out"])).otherwise(no_spans())
 
 
 def listed(spans: Column, by_kind: bool) -> Column:
