@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comal.functions.text import parse_quantity, trim_ws
-from comal.functions.timefmt import KITCHEN_ZONE, local_time, local_wall_clock
+from comal.functions.timefmt import KITCHEN_ZONE, local_time, local_wall_clock, utc_wall_clock
 from comal.session import bounded_broadcast, one_per_key
 
 KEY2 = ["day", "product_id"]
@@ -253,13 +253,10 @@ def merge_production(state: DataFrame, changes: DataFrame) -> DataFrame:
     def pick(from_finish: Column, old: Column, fresh: Column) -> Column:
         return F.when(use_finish, from_finish).when(new_row, fresh).otherwise(old)
 
-    def utc(ts: Column) -> Column:
-        return F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz"))
-
     start_seq = F.when(use_start, F.col("_s.seq")).otherwise(F.col("_start_seq"))
     finish_seq = F.when(use_finish, F.col("_f.seq")).otherwise(F.col("_finish_seq"))
-    start_at = F.when(use_start, utc(F.col("_s.ts"))).otherwise(F.col("_start_at"))
-    finish_at = F.when(use_finish, utc(F.col("_f.ts"))).otherwise(F.col("_finish_at"))
+    start_at = F.when(use_start, utc_wall_clock(F.col("_s.ts"))).otherwise(F.col("_start_at"))
+    finish_at = F.when(use_finish, utc_wall_clock(F.col("_f.ts"))).otherwise(F.col("_finish_at"))
     newest = (
         F.when(start_seq.isNull() & finish_seq.isNull(), F.col("updated_at"))
         .when(finish_seq.isNull(), start_at)

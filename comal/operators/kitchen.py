@@ -9,6 +9,7 @@ computed from that one partitioning, so joins with the production headers on
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from comal.session import bounded_broadcast, global_rank, one_per_key
 KEY2 = ["day", "product_id"]
 KEY3 = ["day", "product_id", "destination_id"]
 ROOMS = ("Frío", "Caliente")
+ISO_DAY = re.compile("[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
 
 class RangeError(ValueError):
@@ -32,7 +34,7 @@ def parse_range(start: str, end: str | None = None) -> tuple[dt.date, dt.date]:
     try:
         if not (isinstance(start, str) and isinstance(end, str)):
             raise ValueError
-        if len(start) != 10 or len(end) != 10:
+        if not (ISO_DAY.fullmatch(start) and ISO_DAY.fullmatch(end)):
             raise ValueError
         lo, hi = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
     except ValueError as exc:

@@ -34,11 +34,11 @@ def _attrs(products: DataFrame) -> DataFrame:
 
 def plan_for_day(plans_wide: DataFrame, products: DataFrame, day: dt.date) -> DataFrame:
     """Plan rows of one day with product attributes (zero totals kept),
-    positioned by room descending, then name."""
+    positioned by room (Caliente first), then name."""
     rows = plans_wide.where(F.col("day") == F.lit(day)).join(_attrs(products), "plu", "inner")
     return global_rank(
         rows.select("day", "plu", "name", "room", "package", *CHANNELS, "planned"),
-        [F.desc("room"), name_key("name"), F.col("plu")],
+        [room_rank("room").desc(), name_key("name"), F.col("plu")],
     )
 
 
@@ -105,7 +105,7 @@ def production_report_wide(
 ) -> DataFrame:
     """Production-driven legacy report over [start, end]: unplanned output
     appears with plan 0, unstarted plans do not. Fourteen labelled columns,
-    sorted by day, room (cold first) and name."""
+    sorted by day, room (Caliente first) and name."""
     prod = production_day(production_wide).where(F.col("day").between(F.lit(start), F.lit(end)))
     plans = plans_wide.where(F.col("day").between(F.lit(start), F.lit(end)))
     cook = bounded_broadcast(cooks.select("cook_id", F.col("name").alias("cook")))
@@ -124,7 +124,7 @@ def production_report_wide(
             F.coalesce("cook", F.lit("")).alias("cook"),
             F.coalesce("comment", F.lit("")).alias("comment"),
         )
-        .orderBy("day", room_rank("room"), name_key("name"), "plu")
+        .orderBy("day", room_rank("room").desc(), name_key("name"), "plu")
     )
     return rows.select(*[F.col(c).alias(label) for c, label in REPORT_LABELS])
 
