@@ -10,8 +10,13 @@ Candidates come from prefix filters under several global token orders:
    cost, also within large groups.
 3. Under a fifth order, linked nodes of different groups must share many
    tokens in the first three eighths of both sets. Few nodes pass.
-4. Those are ordered by rarity, under two more orders; pairs must share a
-   prefix token under both before their sets are compared.
+4. Those are ordered by rarity. Nodes that share a prefix token are compared
+   with the one whose tokens are the most frequent: among many edited copies
+   of a text that is the text itself, which all of them resemble more than
+   they do each other.
+5. What is still in different groups must share a prefix token under two
+   orders by rarity, and have bitmaps that differ little enough, before the
+   sets are compared.
 
 No step drops a possible link: each filter follows from the similarity."""
 
@@ -32,6 +37,17 @@ WORDS = 5
 ORDERS = (1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
 
+# 64-bit words in the bitmap of a set.
+BITMAP_WORDS = 16
+
+
+def bitmap(tokens: np.ndarray) -> np.ndarray:
+    """Each token flips one bit, so two sets differ in at least as many tokens
+    as their bitmaps differ in bits."""
+    flips = np.bincount(tokens & (64 * BITMAP_WORDS - 1), minlength=64 * BITMAP_WORDS)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
+
 def shingles(text: str) -> np.ndarray:
     """Distinct 64-bit hashes of all runs of five words, sorted. ASCII letters
     are lower-cased and words end at ASCII white space; fewer than five words
@@ -81,7 +97,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Whole sets of the documents in ``ids`` (id): ``id, tokens``. Only they
+    """Whole sets of the documents in ``ids`` (id): ``id, tokens, bits``. Only they
     are read on; up to two million ids are sent to the texts, not the texts
     to them."""
 
@@ -89,10 +105,11 @@ def full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
         for part in text_slices(batches):
             sets = [shingles(t) for t in texts(part.column(1))]
             tokens = list_array(np.concatenate(sets), np.array([len(s) for s in sets]), pa.int64())
-            yield pa.record_batch([part.column(0), tokens], ["id", "tokens"])
+            bits = list_array(np.concatenate([bitmap(s) for s in sets]), np.full(len(sets), BITMAP_WORDS), pa.int64())
+            yield pa.record_batch([part.column(0), tokens, bits], ["id", "tokens", "bits"])
 
     wanted = docs.join(bounded_broadcast(ids.select(F.col("id").alias("doc_id"))), "doc_id", "left_semi")
-    return wanted.select("doc_id", "text").mapInArrow(run, "id long, tokens array<long>")
+    return wanted.select("doc_id", "text").mapInArrow(run, "id long, tokens array<long>, bits array<long>")
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -128,6 +145,49 @@ def components(edges: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("id"), F.col("b").alias("root")).distinct())
 
 
+def regrouped(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` (id, root) after joining the groups that ``links`` (a, b) connect."""
+    if links.isEmpty():
+        return roots
+    held = roots.select(F.col("id").alias("a"), F.col("root").alias("b"))
+    return materialize(components(links.unionAll(held)), "roots")
+
+
+def rare_prefixes(sets: DataFrame) -> DataFrame:
+    """Prefixes of ``sets`` (id, root, tokens) under two orders by rarity, as
+    ``one`` and ``two``, and how frequent a set's tokens are on average, as
+    ``typical``. Tokens of one group alone come first and are left out, as
+    they link nothing; sets with no others in their prefix are left out too."""
+    held = sets.select("id", "root", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
+    common = held.groupBy("token").agg(F.count(F.lit(1)).alias("df"), F.min("root").alias("low"), F.max("root").alias("high"))
+    common = materialize(common.where("low != high").select("token", "df"), "common")
+    lists = held.join(bounded_broadcast(common), "token").groupBy("id", "root", "n").agg(
+        F.collect_list(F.struct("df", "token")).alias("t"), (F.sum("df") / F.col("n")).alias("typical"))
+    size = F.col("n") - overlap(F.col("n")) + 1 - (F.col("n") - F.size("t"))
+    second = F.array_sort(F.transform("t", lambda t: F.struct(t["df"], F.xxhash64(t["token"]).alias("h"), t["token"])))
+    cut = lambda a: F.transform(F.slice(a, 1, size.cast("int")), lambda t: t["token"])
+    return lists.where(size > 0).select("id", "root", "n", "typical", cut(F.array_sort("t")).alias("one"), cut(second).alias("two"))
+
+
+def pairs_apart(prefixes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different groups that share a prefix token under both
+    orders and whose sizes and bitmaps allow a link. For each token, only nodes outside
+    its largest group look for partners, so that a large group is not compared
+    with itself."""
+    held = prefixes.select("id", "root", "n", "two", "bits", F.explode("one").alias("token"))
+    groups = held.groupBy("token", "root").count().groupBy("token").agg(
+        F.max(F.struct("count", "root")).alias("most"), F.count(F.lit(1)).alias("groups"))
+    groups = groups.where("groups > 1").select("token", F.col("most.root").alias("main"))
+    a, b = held.alias("a"), held.join(groups, "token").where("root != main").alias("b")
+    differing = sum(F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(BITMAP_WORDS))
+    pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.root") != F.col("b.root"))
+                   & ((F.col("a.root") == F.col("b.main")) | (F.col("a.id") < F.col("b.id")))
+                   & (4 * F.col("a.n") >= 3 * F.col("b.n")) & (4 * F.col("b.n") >= 3 * F.col("a.n"))
+                   # Linked sets share 3/7 of their sizes' sum, so at most 1/7 of it differs.
+                   & (7 * differing <= F.col("a.n") + F.col("b.n")) & F.arrays_overlap("a.two", "b.two"))
+    return pairs.select(F.greatest("a.id", "b.id").alias("a"), F.least("a.id", "b.id").alias("b")).distinct()
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group of every document: ``doc_id``, ``n_shingles`` and
     ``component_id``, the smallest id reachable by links, itself included.
@@ -161,28 +221,20 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         F.col("count") >= least_shared(overlap(F.col("n"))))
     left = materialize(left.select(F.col("doc_id").alias("id"), "root"), "left")
     shingled.remove()
-    # Step 4. Prefixes by rarity, under two orders.
+    # Step 4. Prefixes by rarity, and each token's most typical node.
     sets = Written(full_sets(docs, left.select("id")), "sets")
-    held = sets.rows.join(bounded_broadcast(left), "id").select("id", "root", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
-    common = held.groupBy("token").agg(F.count(F.lit(1)).alias("df"), F.min("root").alias("low"), F.max("root").alias("high"))
-    common = materialize(common.where("low != high").select("token", "df"), "common")
-    ordered = held.join(bounded_broadcast(common), "token").groupBy("id", "root", "n").agg(F.collect_list(F.struct("df", "token")).alias("t"))
-    # Tokens of one group alone are rarest and come first; they link nothing.
-    size = F.col("n") - overlap(F.col("n")) + 1 - (F.col("n") - F.size("t"))
-    second = F.array_sort(F.transform("t", lambda t: F.struct(t["df"], F.xxhash64(t["token"]).alias("h"), t["token"])))
-    cut = lambda a: F.transform(F.slice(a, 1, size.cast("int")), lambda t: t["token"])
-    ordered = materialize(ordered.where(size > 0).select(
-        "id", "root", "n", cut(F.array_sort("t")).alias("one"), cut(second).alias("two")), "prefixes")
-    one = ordered.select("id", "root", "n", "two", F.explode("one").alias("token"))
-    a, b = one.alias("a"), one.alias("b")
-    pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.id") < F.col("b.id"))
-                   & (F.col("a.root") != F.col("b.root")) & (4 * F.col("a.n") >= 3 * F.col("b.n"))
-                   & (4 * F.col("b.n") >= 3 * F.col("a.n")) & F.arrays_overlap("a.two", "b.two"))
-    pairs = materialize(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(), "pairs")
-    more = materialize(linked(pairs, sets.rows), "more")
+    prefixes = materialize(rare_prefixes(sets.rows.join(bounded_broadcast(left), "id")), "prefixes")
+    held = prefixes.select("id", "root", "typical", F.explode("one").alias("token"))
+    centres = held.groupBy("token").agg(F.max(F.struct("typical", "id", "root")).alias("c"))
+    near = held.join(centres, "token").where("root != c.root").select(F.col("id").alias("a"), F.col("c.id").alias("b"))
+    roots = regrouped(roots, materialize(linked(materialize(near.distinct(), "near"), sets.rows), "found"))
+    # Step 5. Pairs that are still apart.
+    now = roots.select("id", F.col("root").alias("now"))
+    prefixes = prefixes.join(now, "id", "left").withColumn("root", F.coalesce("now", "id")).drop("now")
+    prefixes = prefixes.join(sets.rows.select("id", "bits"), "id")
+    pairs = materialize(pairs_apart(materialize(prefixes, "prefixes")), "pairs")
+    roots = regrouped(roots, materialize(linked(pairs, sets.rows), "found"))
     sets.remove()
-    if not more.isEmpty():
-        roots = components(more.unionAll(roots.select(F.col("id").alias("a"), F.col("root").alias("b"))))
     classes = nodes.join(roots, "id", "left").select("n", "key", F.coalesce("root", "id").alias("component_id"))
     return rows.join(classes, ["n", "key"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
