@@ -21,7 +21,9 @@ from comal.operators import kitchen as K
 from comal.schemas import PLAN_BATCHES, PRODUCTION_EVENTS
 from comal.streaming import state as S
 
-LIVE_TRIGGER = "30 seconds"
+# An event has to show on the board within 30 seconds: the wait for the next
+# micro-batch and the refresh itself.
+LIVE_TRIGGER = "10 seconds"
 
 
 @dataclass
@@ -67,10 +69,9 @@ def plan_batch_stream(
     """Apply plan submissions as they arrive. The plan is kept below
     ``out/plan_lines`` (day-partitioned, rewritten for touched days after each
     micro-batch); rejected batches go to ``out/quarantine``."""
-    state_path = f"{out}/plan_lines"
-    initial = C.merge_plan_lines(tables.plan_lines, _empty_plan_changes(spark))
-    S.seed(spark, initial, state_path)
-    state_schema = initial.schema
+    store = S.DayStore(spark, out)
+    store.seed("plan_lines", C.merge_plan_lines(tables.plan_lines, _empty_plan_changes(spark)))
+    store.publish()
     dest_ids = C.known_ids(tables.destinations, "destination_id")
     products = tables.products.select("product_id").distinct()
 
@@ -84,9 +85,8 @@ def plan_batch_stream(
         changes = C.plan_changes(items).persist()
         days = S.touched_days(changes)
         if days:
-            current = S.read_days(spark, state_path, days, state_schema)
-            merged = C.merge_plan_lines(current, changes)
-            S.replace_days(spark, merged, state_path)
+            store.write("plan_lines", C.merge_plan_lines(store.read("plan_lines", days), changes))
+            store.publish()
         for df in (changes, items, batch):
             df.unpersist()
 
@@ -103,7 +103,7 @@ def _empty_plan_changes(spark: SparkSession) -> DataFrame:
 
 
 def current_plan(spark: SparkSession, out: str) -> DataFrame:
-    return S.read_state(spark, f"{out}/plan_lines").select(*C.KEY3, "quantity")
+    return S.DayStore(spark, out).read("plan_lines").select(*C.KEY3, "quantity")
 
 
 # ------------------------------------------------------------ production events
@@ -117,15 +117,11 @@ def _empty_line_changes(spark: SparkSession) -> DataFrame:
     )
 
 
-def _event_merge(spark: SparkSession, tables: KitchenTables, out: str):
-    """Micro-batch function applying events to production and its lines;
-    returns the touched days."""
-    prod_path, lines_path = f"{out}/production", f"{out}/production_lines"
-    prod_initial = C.as_production_state(tables.production)
-    lines_initial = C.merge_plan_lines(tables.production_lines, _empty_line_changes(spark))
-    S.seed(spark, prod_initial, prod_path)
-    S.seed(spark, lines_initial, lines_path)
-    prod_schema, lines_schema = prod_initial.schema, lines_initial.schema
+def _event_merge(spark: SparkSession, tables: KitchenTables, out: str, store: S.DayStore):
+    """Micro-batch function applying events to production and its lines in
+    ``store``, which the caller publishes; returns the touched days."""
+    store.seed("production", C.as_production_state(tables.production))
+    store.seed("production_lines", C.merge_plan_lines(tables.production_lines, _empty_line_changes(spark)))
     cook_ids = C.known_ids(tables.cooks, "cook_id")
     dest_ids = C.known_ids(tables.destinations, "destination_id")
     products = tables.products.select("product_id").distinct()
@@ -139,13 +135,9 @@ def _event_merge(spark: SparkSession, tables: KitchenTables, out: str):
         changes = C.event_changes(accepted).persist()
         days = S.touched_days(changes)
         if days:
-            merged = C.merge_production(S.read_days(spark, prod_path, days, prod_schema), changes)
-            S.replace_days(spark, merged, prod_path)
-            line_changes = C.line_event_changes(accepted)
-            merged_lines = C.merge_plan_lines(
-                S.read_days(spark, lines_path, days, lines_schema), line_changes
-            )
-            S.replace_days(spark, merged_lines, lines_path)
+            store.write("production", C.merge_production(store.read("production", days), changes))
+            lines = C.merge_plan_lines(store.read("production_lines", days), C.line_event_changes(accepted))
+            store.write("production_lines", lines)
         changes.unpersist()
         judged.unpersist()
         return days
@@ -165,17 +157,24 @@ def production_stream(
     """Apply production events to ``out/production`` and
     ``out/production_lines`` after each micro-batch; rejected events go to
     ``out/quarantine``. Late finishes update their own (past) day."""
-    apply = _event_merge(spark, tables, out)
+    store = S.DayStore(spark, out)
+    apply_events = _event_merge(spark, tables, out, store)
+    store.publish()
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if apply_events(batch, batch_id):
+            store.publish()
+
     stream = _source(spark, source, PRODUCTION_EVENTS, files_per_batch)
-    return _start(stream, lambda b, i: apply(b, i), checkpoint, trigger, "production_stream")
+    return _start(stream, apply, checkpoint, trigger, "production_stream")
 
 
 def current_production(spark: SparkSession, out: str) -> DataFrame:
-    return C.final_production(S.read_state(spark, f"{out}/production"))
+    return C.final_production(S.DayStore(spark, out).read("production"))
 
 
 def current_production_lines(spark: SparkSession, out: str) -> DataFrame:
-    return S.read_state(spark, f"{out}/production_lines").select(*C.KEY3, "quantity")
+    return S.DayStore(spark, out).read("production_lines").select(*C.KEY3, "quantity")
 
 
 # --------------------------------------------------------------- live status
@@ -231,17 +230,18 @@ def status_stream(
     # keyed (and spread) by seq; the fold then counts each finish once.
     judged = C.judge_events_stream(events.dropDuplicates(["seq"]), products, cook_ids, dest_ids)
     folded = status_fold(judged)
-    path = f"{out}/status"
+    store = S.DayStore(spark, out)
+    store.seed("status", spark.createDataFrame([], status_rows(folded).schema))
+    store.publish()
 
     def apply(updates: DataFrame, batch_id: int) -> None:
         rows = status_rows(updates).persist()
         days = S.touched_days(rows)
         if days:
             # Rows of the touched days that this batch did not change stay.
-            kept = S.read_days(spark, path, days, rows.schema).join(
-                rows.select(*C.KEY2), C.KEY2, "left_anti"
-            )
-            S.replace_days(spark, kept.unionByName(rows), path)
+            kept = store.read("status", days).join(rows.select(*C.KEY2), C.KEY2, "left_anti")
+            store.write("status", kept.unionByName(rows))
+            store.publish()
         rows.unpersist()
 
     writer = (
@@ -255,7 +255,7 @@ def status_stream(
 
 
 def current_status(spark: SparkSession, out: str) -> DataFrame:
-    return S.read_state(spark, f"{out}/status").select(
+    return S.DayStore(spark, out).read("status").select(
         *C.KEY2, "first_start", "last_finish", "actual", "finishes", "status"
     )
 
@@ -271,11 +271,10 @@ LIVE_BOARD_COLUMNS = [
 
 def _board(tables: KitchenTables, production: DataFrame, days: list | None, room: str | None) -> DataFrame:
     plan = tables.plan_lines
-    real = tables.production_lines
     if days is not None:
         plan = plan.where(F.col("day").isin(days))
-        real = real.where(F.col("day").isin(days))
-    headers = K.plan_headers(K.line_facts(plan, real), tables.destinations)
+    # The board shows planned lines only.
+    headers = K.plan_headers(K.line_facts(plan, tables.production_lines.where(F.lit(False))), tables.destinations)
     return K.kitchen_board(headers, production, tables.products, room).select(*LIVE_BOARD_COLUMNS)
 
 
@@ -292,21 +291,21 @@ def live_board_stream(
     """Keep ``out/board`` current: the board of every planned day is written
     once (unstarted plans show as pending); each micro-batch folds its events
     into the production state and rewrites only the days they touch."""
-    board_path = f"{out}/board"
-    apply_events = _event_merge(spark, tables, out)
-    S.seed(spark, lambda: _board(tables, current_production(spark, out), None, room), board_path)
-    prod_schema = C.as_production_state(tables.production).schema
+    store = S.DayStore(spark, out)
+    apply_events = _event_merge(spark, tables, out, store)
+    if "board" not in store.tables:
+        store.write("board", _board(tables, C.final_production(store.read("production")), None, room))
+    store.publish()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         days = apply_events(batch, batch_id)
         if days:
-            prod = C.final_production(S.read_days(spark, f"{out}/production", days, prod_schema))
-            rows = _board(tables, prod, days, room)
-            S.replace_days(spark, rows, board_path)
+            store.write("board", _board(tables, C.final_production(store.read("production", days)), days, room))
+            store.publish()
 
     stream = _source(spark, source, PRODUCTION_EVENTS, files_per_batch)
     return _start(stream, apply, checkpoint, trigger, "live_board")
 
 
 def current_board(spark: SparkSession, out: str) -> DataFrame:
-    return S.read_state(spark, f"{out}/board").select(*LIVE_BOARD_COLUMNS)
+    return S.DayStore(spark, out).read("board").select(*LIVE_BOARD_COLUMNS)

@@ -13,6 +13,7 @@ from comal.schemas import (
     COOKS, DESTINATIONS, PLAN_BATCHES, PLAN_LINES, PRODUCTION, PRODUCTION_EVENTS, PRODUCTS,
 )
 from comal.streaming import kitchen as SK
+from comal.streaming.state import DayStore
 
 D1, D2 = dt.date(2026, 4, 8), dt.date(2026, 4, 9)
 
@@ -137,14 +138,36 @@ def test_plan_stream_highest_seq_wins_in_any_order(spark, workdir):
     assert plan[(D1, 1, 1)] == 11 and plan[(D1, 1, 2)] == 3 and plan[(D1, 2, 1)] == 4
 
 
-def test_state_reads_handle_new_days_and_wide_batches(spark, workdir):
-    from comal.streaming import state as S
-
-    path = f"{workdir}/state"
-    rows = spark.createDataFrame([(D1, 1, 1, 5)], PLAN_LINES)
-    many = [D1 + dt.timedelta(days=k) for k in range(70)]
-    assert S.read_days(spark, path, [D1, D2], rows.schema).count() == 0
-    assert S.read_days(spark, path, many, rows.schema).count() == 0
-    S.replace_days(spark, rows, path)
-    assert S.read_days(spark, path, [D1, D2], rows.schema).collect() == rows.collect()
-    assert S.read_days(spark, path, many, rows.schema).collect() == rows.collect()
+def test_unpublished_writes_are_as_if_never_made(spark, workdir):
+    """A stop during the first write, and one during a batch, lose nothing."""
+    t = _tables(spark)
+    paths = _write_files(spark, EVENTS, PRODUCTION_EVENTS, workdir, [{1, 2, 3}, {4, 5, 7, 8}])
+    source, out, ckpt = f"{workdir}/source", f"{workdir}/out", f"{workdir}/ckpt"
+    run = lambda: SK.live_board_stream(spark, source, t, out, ckpt, trigger=None).awaitTermination()
+    part = C.as_production_state(t.production.where("false"))
+    DayStore(spark, out).write("production", part)
+    _deliver(spark, paths[:1], source)
+    run()
+    stopped = DayStore(spark, out)
+    stopped.write("production", stopped.read("production", [D1]).where("product_id = 1"))
+    stopped.write("board", stopped.read("board", [D1]).where("product_id = 1"))
+    _deliver(spark, paths[1:], source)
+    run()
+    acc = C.judge_events(spark.createDataFrame([e for e in EVENTS if e[0] in {1, 2, 3, 4, 5, 7, 8}], PRODUCTION_EVENTS),
+                         t.products, [3, 4], [1, 2, 3]).where("reason is null")
+    batch = C.final_production(C.merge_production(C.as_production_state(t.production), C.event_changes(acc)))
+    assert _sorted(SK.current_production(spark, out)) == _sorted(batch)
+    assert {(r.day, r.product_id) for r in SK.current_board(spark, out).collect()} == {(D1, 1), (D1, 2), (D2, 3)}
+
+
+def test_store_replaces_only_the_days_written(spark, workdir):
+    store = DayStore(spark, f"{workdir}/state")
+    store.seed("plan", spark.createDataFrame([(D1, 1, 1, 5), (D2, 1, 1, 6)], PLAN_LINES))
+    store.publish()
+    store.write("plan", spark.createDataFrame([(D2, 2, 1, 7)], PLAN_LINES))
+    assert _sorted(DayStore(spark, f"{workdir}/state").read("plan")) == [(D1, 1, 1, 5), (D2, 1, 1, 6)]
+    store.publish()
+    after = DayStore(spark, f"{workdir}/state")
+    assert _sorted(after.read("plan")) == [(D1, 1, 1, 5), (D2, 2, 1, 7)]
+    assert _sorted(after.read("plan", [D2])) == [(D2, 2, 1, 7)]
+    assert after.read("plan", [D2 + dt.timedelta(days=9)]).count() == 0
