@@ -1,10 +1,19 @@
-"""Removal of boilerplate lines by their frequency within a site."""
+"""Removal of boilerplate lines by their frequency within a site.
+
+Near-equal pages of a site count as one page. Otherwise the edited copies of a
+text would make its own lines boilerplate, and none would stay whole."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from comal.llm.batches import list_array, text_slices, texts
+from comal.llm.copies import components, shingles
 from comal.session import bounded_broadcast, materialize
 
 # A line on at least this share of a site's pages is boilerplate, provided
@@ -13,6 +22,12 @@ MAX_RATIO = 0.01
 MIN_PAGES = 5
 # Sites with boilerplate that are looked up by broadcast; more are joined.
 BROADCAST_SITES = 20_000
+# A page's sketch is its least word shingle under each of SKETCH orders. Pages
+# are compared where one of BANDS runs of BAND of them is equal, and are near
+# equal from this share of equal ones on; at a similarity of 0.75 nearly all are.
+SKETCH, BANDS, BAND = 128, 16, 4
+NEAR_EQUAL = 0.65
+MULTIPLIERS = np.random.default_rng(1).integers(1 << 32, size=SKETCH, dtype=np.uint32) | np.uint32(1)
 
 
 def line_keys(text: Column) -> Column:
@@ -20,22 +35,74 @@ def line_keys(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
 
 
+def least_shingles(text: str) -> np.ndarray:
+    """The least shingle of a text under each order; none for a blank text."""
+    tokens = (shingles(text).view(np.uint64) >> np.uint64(32)).astype(np.uint32)
+    parts = [(tokens[i:i + 4096, None] * MULTIPLIERS).min(axis=0) for i in range(0, len(tokens), 4096)]
+    return np.min(parts, axis=0) if parts else np.zeros(0, np.uint32)
+
+
+def sketched(pages: DataFrame) -> DataFrame:
+    """``page, text`` as ``page``, its ``sketch`` (a byte per order) and the
+    ``bands`` it is found by."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            least = [least_shingles(t) for t in texts(part.column(1))]
+            sizes = np.array([len(m) for m in least])
+            flat = np.concatenate(least)
+            runs = flat.reshape(-1, SKETCH)[:, :BANDS * BAND].reshape(-1, BANDS, BAND).astype(np.uint64)
+            bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), runs.shape[:2])
+            for i in range(BAND):
+                bands = (bands ^ runs[:, :, i]) * np.uint64(0x9FB21C651E98DF25)
+                bands = bands ^ (bands >> np.uint64(29))
+            sketches = list_array(flat.astype(np.uint8).view(np.int8), sizes, pa.int8())
+            found_by = list_array(bands.reshape(-1).view(np.int64), sizes // SKETCH * BANDS, pa.int64())
+            yield pa.record_batch([part.column(0), sketches, found_by], ["page", "sketch", "bands"])
+
+    return pages.mapInArrow(run, "page long, sketch array<tinyint>, bands array<long>")
+
+
+def near_equal_pages(pages: DataFrame) -> DataFrame:
+    """Groups of near-equal pages within a site: ``page`` and ``root``, for
+    pages in a group of two or more. ``pages`` has ``page, site_key, sketch,
+    bands``. Each page is compared with one page per band, so a large group
+    takes no more comparisons per page than a small one."""
+    held = pages.select("page", F.explode("bands").alias("band"), "site_key").select(
+        "page", F.xxhash64("site_key", "band").alias("band"))
+    first = held.groupBy("band").agg(F.min("page").alias("b"), F.max("page").alias("last")).where("b != last")
+    first = materialize(first.select("band", "b"), "page-bands")
+    pairs = held.join(bounded_broadcast(first), "band").where("page != b").select(F.col("page").alias("a"), "b").distinct()
+    pairs = materialize(pairs, "page-pairs")
+    left, right = (pages.select(F.col("page").alias(c), F.col("sketch").alias(f"sketch_{c}")) for c in "ab")
+    equal = F.size(F.filter(F.zip_with("sketch_a", "sketch_b", lambda x, y: x == y), lambda e: e))
+    links = pairs.join(right, "b").join(left, "a").where(equal >= NEAR_EQUAL * SKETCH).select("a", "b")
+    return components(links).select(F.col("id").alias("page"), "root")
+
+
 def site_boilerplate(docs: DataFrame, site_col: str, text_col: str = "text", max_ratio: float = MAX_RATIO,
                      min_pages: int = MIN_PAGES) -> DataFrame:
     """Boilerplate of each site: ``site`` and the hashes of its ``lines``.
 
-    Pages of a site with the same text count as one. At most (mean lines per
-    page) / max_ratio lines of a site can be boilerplate, so the lists are
-    bounded. A null site is a site like others."""
-    pages = (
-        docs.where(F.col(text_col).isNotNull())
-        .groupBy(F.col(site_col).alias("site"), F.xxhash64(text_col).alias("page"), F.length(text_col).alias("size"))
-        .agg(F.first(F.array_distinct(F.array_compact(line_keys(F.col(text_col))))).alias("lines"))
-    )
-    pages = materialize(pages.select("site", "lines"), "site-pages")
-    totals = pages.groupBy("site").agg(F.count(F.lit(1)).alias("total"))
-    counts = pages.select("site", F.explode("lines").alias("line")).groupBy("site", "line").agg(
-        F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages)
+    Equal and near-equal pages of a site count as one, which has the lines of
+    all of them. At most (mean lines per page) / max_ratio lines of a site can
+    be boilerplate, so the lists are bounded. A null site is a site like
+    others."""
+    filled = docs.where(F.col(text_col).isNotNull()).select(
+        F.col(site_col).alias("site"), F.xxhash64(F.col(site_col).isNull(), site_col, text_col, F.length(text_col)).alias("page"),
+        F.col(text_col).alias("text"))
+    pages = filled.groupBy("site", "page").agg(F.first(F.array_distinct(F.array_compact(line_keys(F.col("text"))))).alias("lines"))
+    pages = materialize(pages, "site-pages")
+    sketches = materialize(sketched(filled.select("page", "text")).dropDuplicates(["page"]), "page-sketches")
+    keys = pages.select("page", F.xxhash64(F.col("site").isNull(), "site").alias("site_key"))
+    roots = materialize(near_equal_pages(sketches.join(keys, "page")), "page-groups")
+    grouped = pages.join(bounded_broadcast(roots), "page", "left")
+    alone, alike = grouped.where("root is null"), grouped.where("root is not null")
+    totals = alone.select("site").unionAll(alike.select("site", "root").distinct().select("site")).groupBy("site").agg(
+        F.count(F.lit(1)).alias("total"))
+    counted = alone.select("site", F.explode("lines").alias("line")).unionAll(
+        alike.select("site", "root", F.explode("lines").alias("line")).distinct().select("site", "line"))
+    counts = counted.groupBy("site", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages)
     return (
         counts.alias("c").join(totals.alias("t"), F.col("c.site").eqNullSafe(F.col("t.site")))
         .where(F.col("n") >= max_ratio * F.col("total"))

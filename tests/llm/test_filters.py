@@ -67,6 +67,19 @@ def test_boilerplate_is_judged_by_site(spark):
     assert out[45].text == "copied page"
 
 
+def test_edited_copies_keep_their_lines(spark):
+    """Copies with one word in a hundred replaced are made up for the test."""
+    rng = random.Random(9)
+    page = lambda: [prose(rng, 40) for _ in range(10)]
+    text = lambda lines: "\n".join(["home about contact", *(" ".join(words) for words in lines)])
+    original = page()
+    edited = lambda: [[w if rng.random() > 0.01 else f"edit{rng.random()}" for w in words] for words in original]
+    texts = [text(original)] + [text(edited()) for _ in range(60)] + [text(page()) for _ in range(140)]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    out = {r.doc_id: r.text for r in drop_site_boilerplate(docs).collect()}
+    assert all(out[i] == t.removeprefix("home about contact\n") for i, t in enumerate(texts))
+
+
 def test_pipeline_hands_documents_on(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{root}/documents.parquet")
