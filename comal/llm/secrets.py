@@ -3,8 +3,9 @@
 Built-in functions only. A token of one alphabet is put through a battery of
 randomness tests: chi-squared uniformity over the alphabet, runs above and
 below its middle, and serial correlation. How often ordinary words of the same
-length pass the battery is counted over all texts, and tokens of a length are
-reported only where few of them can be such words."""
+length pass the battery is counted over all texts, without the random keys that
+happen to have no digit, and tokens of a length are reported only where few of
+them can be such words."""
 
 from __future__ import annotations
 
@@ -27,7 +28,7 @@ ALPHABETS = (("hex", "^(?:[0-9a-f]+|[0-9A-F]+)$", 16), ("base32", "^[A-Z2-7]+=*$
 # The sum of three squared test statistics stays below this for 99 of 100
 # random tokens (chi-squared, three degrees of freedom).
 PASSES_BELOW = 11.34
-# Largest expected share of ordinary words among the tokens of a length.
+# Largest expected share of ordinary words among the reported tokens of a length.
 FALSE_DISCOVERIES = 0.05
 LENGTH_STEP = 4
 
@@ -47,6 +48,26 @@ def alphabet_size(token: Column) -> Column:
     return out
 
 
+def digit_free(token: Column) -> Column:
+    """Random tokens without a digit to expect for each one with digits, of
+    the length and characters of ``token``."""
+    letters = (F.when(token.rlike("^[A-Z2-7]+=*$"), 26 / 32).when(token.rlike("^(?:[A-Z0-9]+|[a-z0-9]+)$"), 26 / 36)
+               .when(token.rlike("^[A-Za-z0-9]+$"), 52 / 62).otherwise(54 / 64))
+    share = F.pow(letters, F.length(token))
+    return share / (1 - share)
+
+
+def mostly_random(words: int, passing_words: int, mixed: int, hits: int, keys: float) -> bool:
+    """Whether few of the ``hits``, the tokens with digits that pass, can be
+    ordinary. ``keys`` of the words are expected to be random.
+
+    For each ordinary token that fails, as many pass as among the words. Only
+    rates count, so larger tables of the same kind give the same answer."""
+    passing = max(passing_words - keys, 0.0)
+    failing = max(words - passing_words, 1)
+    return passing / failing * (mixed - hits) <= FALSE_DISCOVERIES * hits
+
+
 def battery(tokens: Column) -> Column:
     """For each span of ``tokens``, the sum of the squared statistics of the
     three tests: ``span, statistic``. Each step binds what the next one uses
@@ -93,17 +114,17 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                        S.find(text, TOKEN, "random", 3).alias("tokens"))
     tested = F.transform(battery(F.col("tokens")), lambda t: F.struct(
         t["span"].alias("span"), (t["statistic"] < PASSES_BELOW).alias("passes"),
-        t["span"]["value"].rlike("[0-9]").alias("mixed"),
+        t["span"]["value"].rlike("[0-9]").alias("mixed"), digit_free(t["span"]["value"]).alias("digit_free"),
         (F.length(t["span"]["value"]) / LENGTH_STEP).cast("int").alias("length")))
     found = materialize(rows.select("doc_id", "known", tested.alias("tested")), "secrets")
     # One row per length class: a small table however many texts there are.
     one = F.explode("tested").alias("t")
     classes = found.select(one).groupBy(F.least(F.col("t.length"), F.lit(64)).alias("length")).agg(
-        F.count_if(~F.col("t.mixed")).alias("words"), F.count_if(~F.col("t.mixed") & F.col("t.passes")).alias("false"),
-        F.count_if(F.col("t.mixed")).alias("mixed"), F.count_if(F.col("t.mixed") & F.col("t.passes")).alias("hits"))
-    chance = (F.col("false") + 1) / (F.col("words") + 100)
-    trusted = classes.where(chance * F.col("mixed") <= FALSE_DISCOVERIES * F.greatest(F.col("hits"), F.lit(100)))
-    lengths = F.array(*[F.lit(r.length) for r in trusted.collect()]).cast("array<int>")
+        F.count_if(~F.col("t.mixed")).alias("words"), F.count_if(~F.col("t.mixed") & F.col("t.passes")).alias("passing_words"),
+        F.count_if(F.col("t.mixed")).alias("mixed"), F.count_if(F.col("t.mixed") & F.col("t.passes")).alias("hits"),
+        F.coalesce(F.sum(F.when(F.col("t.mixed") & F.col("t.passes"), F.col("t.digit_free"))), F.lit(0.0)).alias("keys"))
+    trusted = [r.length for r in classes.collect() if mostly_random(r.words, r.passing_words, r.mixed, r.hits, r.keys)]
+    lengths = F.array(*[F.lit(n) for n in trusted]).cast("array<int>")
     extra = F.filter("tested", lambda t: t["mixed"] & t["passes"] & F.array_contains(
         lengths, F.least(t["length"], F.lit(64))) & ~F.exists(
         F.col("known"), lambda k: (k["start"] < t["span"]["end"]) & (t["span"]["start"] < k["end"])))

@@ -7,7 +7,7 @@ import random
 import re
 
 from comal.llm.personal import find_personal_data, mask_personal_data
-from comal.llm.secrets import find_secrets
+from comal.llm.secrets import find_secrets, mostly_random
 
 PARTS = ["password=", 'token: "', "API_KEY = ", "secret", " ", "\n", "AKIA", "ABCDEFGH12345678", "deadbeef01234567", "abc",
          "é", "😀", "@", ".", "mail.example", "a-b", "10.0.0.1", "999.1.2.3", "4111 1111 1111 1111", "4111-1111", "+1 (555) 010",
@@ -80,6 +80,23 @@ def test_random_tokens_are_told_from_words(documents):
     assert not rows[150].random and not rows[151].random
 
 
+def test_keys_without_digits_do_not_hide_the_others(documents):
+    rng = random.Random(3)
+    alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(rng.choice(alphabet) for _ in range(20)) for _ in range(3000)]
+    words = ["internationalizations", "counterrevolutionary", "electroencephalogram"] * 100
+    rows = {r.doc_id: r for r in find_secrets(documents([f"see {k} now" for k in keys + words])).collect()}
+    mixed = [i for i, k in enumerate(keys) if re.search("[0-9]", k)]
+    assert sum(len(rows[i].random) for i in mixed) >= 0.9 * len(mixed)
+    assert not any(rows[i].random for i in range(len(keys), len(keys + words)))
+
+
+def test_random_tokens_are_judged_by_rates():
+    for size in (1, 10, 1000):
+        assert mostly_random(34 * size, 2 * size, 100 * size, 99 * size, 0.0)
+        assert not mostly_random(100 * size, 20 * size, 100 * size, 20 * size, 0.0)
+
+
 def test_context_discovers_identifiers_and_masking_hides_all(documents):
     seeds = [f"Please contact member id 10.0.0.{i} today" for i in range(12)]
     docs = documents(seeds + ["Please contact member id QX-998877-66 today", "a part QX-998877-66 of", None, ""])
