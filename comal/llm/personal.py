@@ -1,9 +1,10 @@
 """Personal data in texts: known forms, and identifiers found by context.
 
 Built-in functions only. Known entities are seeds. The two words before an
-entity are its pattern; patterns and the values they introduce form a graph on which
-confidence spreads both ways for a few rounds. Patterns that mostly introduce
-personal data then mark the identifiers behind them that have no known form."""
+entity are its pattern. A pattern that introduces several seeds is trusted
+unless its other values also stand where no personal data does. Trusted patterns
+mark the identifiers behind them that have no known form, and these are seeds
+for further patterns."""
 
 from __future__ import annotations
 
@@ -63,20 +64,38 @@ def with_pattern(text: Column, spans: Column) -> Column:
 
 
 def trusted_patterns(links: DataFrame) -> DataFrame:
-    """Patterns that mostly introduce personal data.
+    """Patterns that introduce personal data.
 
     ``links`` holds each different (pattern, value) once, with whether the
-    value is a seed. A pattern is worth the mean of its values, a value the
-    mean of its patterns; seeds stay at 1."""
-    links = materialize(links, "pattern-links")
-    values = links.select("pattern", "value", "seed", F.col("seed").cast("double").alias("worth"))
+    value is a seed. Seeds speak for a pattern. Against it speak other values
+    that also stand behind a doubtful pattern: one with several values that is
+    not trusted. So do, next to card numbers, numbers with a wrong check digit.
+    Other values seen nowhere else say nothing, however many they are.
+    At first all patterns with enough seeds are trusted. After each round,
+    values that stand behind trusted patterns at least as often as behind
+    others become seeds."""
+    number = F.col("value").rlike("^[0-9 -]+$") & F.length(digits(F.col("value"))).between(13, 19)
+    links = materialize(links.select("pattern", "value", "seed", (number & F.col("seed")).alias("card"), (
+        number & ~F.col("seed")).alias("no_card")), "pattern-links")
+    patterns = links.groupBy("pattern").agg(F.count(F.lit(1)).alias("values"), F.count_if("seed").alias("seeds"))
+    patterns = materialize(patterns.select("pattern", (F.col("seeds") >= LEAST_SEEDS).alias("trusted"), (
+        F.col("values") >= LEAST_SEEDS).alias("several")), "patterns")
     for _ in range(ROUNDS):
-        patterns = values.groupBy("pattern").agg(F.avg("worth").alias("confidence"), F.count_if("seed").alias("seeds"))
-        patterns = materialize(patterns, "patterns")
-        spread = links.join(patterns, "pattern").groupBy("value").agg(F.avg("confidence").alias("worth"))
-        values = materialize(links.join(spread, "value").select(
-            "pattern", "value", "seed", F.when(F.col("seed"), 1.0).otherwise(F.col("worth")).alias("worth")), "values")
-    return patterns.where((F.col("confidence") >= CONFIDENCE) & (F.col("seeds") >= LEAST_SEEDS)).select("pattern")
+        held = links.join(patterns, "pattern").withColumn("doubtful", F.col("several") & ~F.col("trusted"))
+        doubts = held.groupBy("value").agg(F.count_if("doubtful").alias("doubts")).where("doubts > 0")
+        against = ~F.col("seed") & (F.coalesce("doubts", F.lit(0)) > F.col("doubtful").cast("int"))
+        # Where card numbers stand, numbers with a wrong check digit are none.
+        wrong = F.when(F.count_if("card") > 0, F.count_if(F.col("no_card") & ~F.col("seed") & ~against)).otherwise(0)
+        judged = held.join(doubts, "value", "left").groupBy("pattern").agg(
+            F.first("several").alias("several"), F.count_if("seed").alias("seeds"), (F.count_if(against) + wrong).alias("against"))
+        patterns = materialize(judged.select("pattern", "several", (
+            (F.col("seeds") >= LEAST_SEEDS) & (F.col("seeds") >= CONFIDENCE * (F.col("seeds") + F.col("against")))
+        ).alias("trusted")), "patterns")
+        sure = links.join(patterns, "pattern").groupBy("value").agg(
+            F.count_if("trusted").alias("yes"), F.count_if(~F.col("trusted")).alias("no")).where("yes > 0 and yes >= no")
+        links = materialize(links.join(sure.select("value", F.lit(True).alias("sure")), "value", "left").select(
+            "pattern", "value", (F.col("seed") | F.coalesce("sure", F.lit(False))).alias("seed"), "card", "no_card"), "pattern-links")
+    return patterns.where("trusted").select("pattern")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

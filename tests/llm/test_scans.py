@@ -97,6 +97,19 @@ def test_random_tokens_are_judged_by_rates():
         assert not mostly_random(100 * size, 20 * size, 100 * size, 20 * size, 0.0)
 
 
+def test_unseen_identifiers_do_not_hide_each_other(documents):
+    """A second context shares some identifiers with the first; order numbers
+    also stand where no personal data does."""
+    known = [f"Please contact member id 10.0.0.{i} today" for i in range(100)]
+    unseen = [f"Please contact member id QX-{i}-66 today" for i in range(10000, 10300)]
+    second = [f"The badge of holder QX-{i}-66 expired" for i in range(10290, 10320)]
+    orders = [f"We shipped with order {i} {where}" for i in range(50000, 50040) for where in ("today", f"and paid bill {i}")]
+    orders += [f"We shipped with order 10.0.1.{i}" for i in range(6)]
+    texts = known + unseen + second + orders
+    rows = {r.doc_id: r for r in find_personal_data(documents(texts)).collect()}
+    assert all(len(rows[i].discovered) == (100 <= i < 430) for i in range(len(texts)))
+
+
 def test_context_discovers_identifiers_and_masking_hides_all(documents):
     seeds = [f"Please contact member id 10.0.0.{i} today" for i in range(12)]
     docs = documents(seeds + ["Please contact member id QX-998877-66 today", "a part QX-998877-66 of", None, ""])
