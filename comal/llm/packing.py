@@ -3,8 +3,9 @@
 Each task tokenises its documents, places the pieces by best fit, and then
 improves the result by local search: pieces are moved or exchanged between
 underfull sequences, always raising the sum of squared fills, until sequences
-run empty and no exchange helps. No rows are shuffled; a task leaves at most
-a few sequences underfull."""
+run empty and no exchange helps. Sequences that stay underfull, as where a task
+has documents of one length only, are spread over other tasks and packed again.
+Only numbers are shuffled for that, never texts."""
 
 from __future__ import annotations
 
@@ -20,10 +21,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from comal.llm.batches import text_slices, texts, tokenizer_file
+from comal.session import materialize
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CAPACITY = 1024
 END_ID = 2
+# Underfull sequences that a task packs again.
+AGAIN = 10_000
 # Distinct words a task keeps encoded before it starts afresh.
 CACHED_WORDS = 500_000
 # A blank before another white-space character: words can't be cut at blanks.
@@ -191,7 +195,33 @@ def exchange(bins: Bins, lengths: list[int], source: int, others: list[int]) ->
     return True
 
 
+def record(columns: list, schema: str) -> pa.RecordBatch:
+    kinds = {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_()}
+    names, types = zip(*(field.split() for field in schema.split(", ")))
+    return pa.record_batch([pa.array(c, kinds[t]) for c, t in zip(columns, types)], list(names))
+
+
+def pack_again(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+    """Pack the pieces of underfull sequences anew, if that takes fewer."""
+    rows = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))]
+    if not rows:
+        return
+    rows.sort(key=lambda r: r[5:7])
+    sequence, offset = [r[5] for r in rows], [r[6] for r in rows]
+    groups = pack([r[3] for r in rows], capacity)
+    if len(groups) < len(set(sequence)):
+        # The first packing numbers its sequences without this bit.
+        base = TaskContext.get().partitionId() << 33 | 1 << 32
+        for s, items in enumerate(groups):
+            at = 0
+            for i in items:
+                sequence[i], offset[i] = base + s, at
+                at += rows[i][3]
+    yield record([*list(zip(*rows))[:5], sequence, offset], PACKED)
+
+
 PACKED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+FLAGGED = PACKED + ", underfull boolean"
 
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY,
@@ -220,17 +250,21 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     start, to, piece = to, to + capacity, piece + 1
         if not rows:
             return
-        sequence, offset = [0] * len(rows), [0] * len(rows)
+        sequence, offset, underfull = [0] * len(rows), [0] * len(rows), [False] * len(rows)
         base = TaskContext.get().partitionId() << 33
         for s, items in enumerate(pack([r[3] for r in rows], capacity)):
             at = 0
             for i in items:
                 sequence[i], offset[i] = base + s, at
                 at += rows[i][3]
-        kinds = [pa.int64(), pa.int32()] + [pa.int64()] * 5
-        columns = [*zip(*rows), sequence, offset]
-        names = [field.split()[0] for field in PACKED.split(", ")]
-        yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+            for i in items:
+                underfull[i] = at < capacity
+        yield record([*zip(*rows), sequence, offset, underfull], FLAGGED)
 
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
-    return rows.mapInArrow(run, PACKED)
+    packed = materialize(rows.mapInArrow(run, FLAGGED), "packed")
+    full, rest = (packed.where(c).drop("underfull") for c in ("not underfull", "underfull"))
+    tasks = -(-rest.select("sequence_id").distinct().count() // AGAIN)
+    if not tasks:
+        return full
+    return full.unionAll(rest.repartition(tasks, "sequence_id").mapInArrow(lambda b: pack_again(b, capacity), PACKED))

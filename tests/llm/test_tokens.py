@@ -68,6 +68,17 @@ def test_packed_pieces_cover_each_document_without_gaps(documents):
     assert len(sequences) <= 1.02 * total / CAPACITY + 1
 
 
+def test_tasks_with_one_length_each_share_sequences(documents):
+    long, short = (documents([" ".join(["the"] * (n - 1))] * 40).coalesce(1) for n in (600, 400))
+    rows = pack_documents(long.unionAll(short)).collect()
+    assert sorted(r.length for r in rows) == [400] * 40 + [600] * 40
+    filled = defaultdict(list)
+    for r in rows:
+        filled[r.sequence_id].append((r.offset, r.length))
+    assert len(filled) == 40
+    assert all(sorted(parts) in ([(0, 600), (600, 400)], [(0, 400), (400, 600)]) for parts in filled.values())
+
+
 def test_local_search_empties_sequences_that_best_fit_leaves():
     # Best fit, longest first, needs three: 6+4, 5+3, 2; two hold all.
     assert len(pack([6, 4, 5, 3, 2], 10)) == 2
