@@ -20,6 +20,9 @@ from comal.session import bounded_broadcast, materialize
 # that it stands on at least MIN_PAGES of them.
 MAX_RATIO = 0.01
 MIN_PAGES = 5
+# On small sites, fewer pages suffice if they are this share of the site.
+HIGH_RATIO = 0.5
+LEAST_PAGES = 2
 # Sites with boilerplate that are looked up by broadcast; more are joined.
 BROADCAST_SITES = 20_000
 # A page's sketch is its least word shingle under each of SKETCH orders. Pages
@@ -102,10 +105,12 @@ def site_boilerplate(docs: DataFrame, site_col: str, text_col: str = "text", max
         F.count(F.lit(1)).alias("total"))
     counted = alone.select("site", F.explode("lines").alias("line")).unionAll(
         alike.select("site", "root", F.explode("lines").alias("line")).distinct().select("site", "line"))
-    counts = counted.groupBy("site", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages)
+    counts = counted.groupBy("site", "line").agg(F.count(F.lit(1)).alias("n")).where(
+        F.col("n") >= min(min_pages, LEAST_PAGES))
     return (
         counts.alias("c").join(totals.alias("t"), F.col("c.site").eqNullSafe(F.col("t.site")))
-        .where(F.col("n") >= max_ratio * F.col("total"))
+        .where(((F.col("n") >= min_pages) & (F.col("n") >= max_ratio * F.col("total"))) | (
+            F.col("n") >= F.greatest(F.lit(LEAST_PAGES), HIGH_RATIO * F.col("total"))))
         .groupBy(F.col("c.site").alias("site")).agg(F.collect_list("line").alias("lines"))
     )
 

@@ -80,6 +80,15 @@ def test_edited_copies_keep_their_lines(spark):
     assert all(out[i] == t.removeprefix("home about contact\n") for i, t in enumerate(texts))
 
 
+def test_small_sites_lose_their_footers(spark):
+    rng = random.Random(10)
+    stories = [" ".join(prose(rng, 60)) for _ in range(12)]
+    docs = spark.createDataFrame([(i, f"{t}\nall rights reserved" + "\nseen twice" * (i in (0, 1, 4, 5)), "four" if i < 4 else "eight")
+                                  for i, t in enumerate(stories)], "doc_id long, text string, source string")
+    out = {r.doc_id: r.text for r in drop_site_boilerplate(docs).collect()}
+    assert all(out[i] == t + "\nseen twice" * (i in (4, 5)) for i, t in enumerate(stories))
+
+
 def test_pipeline_hands_documents_on(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{root}/documents.parquet")
