@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comal.llm import copies, lines, packing, personal, pieces, quality, secrets, spans, toxicity, vectors
+from comal.llm import copies, lines, packing, personal, pieces, quality, recipes, secrets, spans, toxicity, vectors
 from comal.sources.tables import table_path
 
 
@@ -89,3 +89,8 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
 def document_copies(spark: SparkSession, root: str) -> DataFrame:
     """Group of near copies that every document belongs to."""
     return copies.near_copies(table(spark, root, "documents"))
+
+
+def document_exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Group of equal texts that every document belongs to, and the one kept."""
+    return recipes.exact_copies(table(spark, root, "documents"))
