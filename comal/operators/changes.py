@@ -64,9 +64,10 @@ def plan_items(
     product or destination (such a batch is rejected whole)."""
     one = batches.dropDuplicates(["seq"])
     items = one.select(
-        "seq", "day", F.posexplode_outer("items").alias("position", "item")
+        "seq", "submitted_at", "day", F.posexplode_outer("items").alias("position", "item")
     ).select(
         "seq",
+        "submitted_at",
         "day",
         F.col("position").cast("int").alias("position"),
         F.col("item.product_id").alias("product_id"),
@@ -95,7 +96,7 @@ def plan_items(
     )
     return judged.join(rejected, "seq", "left").withColumn(
         "saved", F.col("reason").isNull() & F.col("_rejected").isNull()
-    ).select("seq", "day", "position", "product_id", "destinations", "reason", "saved")
+    ).select("seq", "submitted_at", "day", "position", "product_id", "destinations", "reason", "saved")
 
 
 def batch_outcomes(items: DataFrame) -> DataFrame:
@@ -111,22 +112,34 @@ def batch_outcomes(items: DataFrame) -> DataFrame:
     )
 
 
-def plan_changes(items: DataFrame) -> DataFrame:
-    """Line changes of the saved items, each with its ordering key
-    (seq, item position, entry position): later entries, items and batches
-    win."""
+def rejected_batches(batches: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The rejected batches as submitted, items included, each with its reason,
+    so that they can be corrected and sent again."""
+    reasons = outcomes.where(F.col("rejected_reason").isNotNull()).select("seq", "rejected_reason")
+    return batches.dropDuplicates(["seq"]).join(reasons, "seq")
+
+
+def plan_entries(items: DataFrame) -> DataFrame:
+    """Destination entries of the saved items, each with its ordering key
+    (seq, item position, entry position)."""
     saved = items.where(F.col("saved"))
     entries = saved.select(
-        "seq", "day", "product_id", "position", F.posexplode("destinations").alias("entry", "e")
+        "seq", "submitted_at", "day", "product_id", "position", F.posexplode("destinations").alias("entry", "e")
     )
-    changes = entries.select(
+    return entries.select(
+        "seq",
+        "submitted_at",
         "day",
         "product_id",
         F.col("e.destination_id").alias("destination_id"),
         parse_quantity("e.quantity").alias("quantity"),
         F.struct("seq", F.col("position").cast("long").alias("item"), F.col("entry").cast("long").alias("entry")).alias("_order"),
     )
-    return changes.groupBy(*KEY3).agg(F.max_by("quantity", "_order").alias("quantity"), F.max("_order").alias("_order"))
+
+
+def plan_changes(items: DataFrame) -> DataFrame:
+    """Line changes of the saved items: later entries, items and batches win."""
+    return plan_entries(items).groupBy(*KEY3).agg(F.max_by("quantity", "_order").alias("quantity"), F.max("_order").alias("_order"))
 
 
 def merge_plan_lines(current: DataFrame, changes: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@ kitchen-product sales.
 
 Sale lines are ticket lines joined to every header with the same
 (register, number) and to the item with their PLU; lines lacking either drop
-and repeated rows stay. The item master (with its line names) is a bounded
-dimension and is broadcast, so the one PLU that holds a tenth of all lines
-never concentrates in one shuffle partition; only the header join shuffles,
-on the well-spread (register, number) key. Aggregates pre-aggregate map-side
-before any shuffle.
+and repeated rows stay. Only the header join shuffles, on the well-spread
+(register, number) key, and it moves the narrow lines as stored. The item master
+(with its names) is a bounded dimension and is broadcast to them afterwards, so
+the one PLU that holds a tenth of all lines never concentrates in one shuffle
+partition. Aggregates pre-aggregate map-side before any shuffle.
 """
 
 from __future__ import annotations
@@ -62,16 +62,24 @@ def sale_lines(
     ticket_lines: DataFrame, tickets: DataFrame, store_items: DataFrame, merch_lines: DataFrame
 ) -> DataFrame:
     """Receipt lines with their header (day, time) and item attributes."""
-    return lines_with_items(ticket_lines, tickets, item_master(store_items, merch_lines))
+    return with_items(with_headers(ticket_lines, tickets), item_master(store_items, merch_lines))
 
 
-def lines_with_items(ticket_lines: DataFrame, tickets: DataFrame, items: DataFrame) -> DataFrame:
-    """Receipt lines joined to a prepared item table (bounded broadcast on
-    PLU) and to every header with their (register, number)."""
-    return (
-        ticket_lines.join(bounded_broadcast(items), "plu", "inner")
-        .join(tickets.select(*TICKET_KEY, "day", "time"), TICKET_KEY, "inner")
-    )
+def with_headers(ticket_lines: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Receipt lines with the day and time of every header that has their
+    (register, number)."""
+    return ticket_lines.join(tickets.select(*TICKET_KEY, "day", "time"), TICKET_KEY, "inner")
+
+
+def with_items(lines: DataFrame, items: DataFrame) -> DataFrame:
+    """Lines with the attributes of their item (bounded broadcast on PLU)."""
+    return lines.join(bounded_broadcast(items), "plu", "inner")
+
+
+def of_department(ticket_lines: DataFrame, store_items: DataFrame, department: str) -> DataFrame:
+    """Receipt lines of one department's items."""
+    plus = store_items.where(F.col("department_name") == F.lit(department)).select("plu")
+    return ticket_lines.join(bounded_broadcast(plus), "plu", "left_semi")
 
 
 def ticket_id(register: Column | str = "register", number: Column | str = "number") -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comal.operators import changes as C
+from comal.operators import planning as P
 from comal.sources.tables import Tables
 
 
@@ -35,6 +36,14 @@ def plan_batch_upsert(spark: SparkSession, root: str, out: str | None = None) ->
     return plan
 
 
+def plan_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """How each plan line was revised across submissions, and how often on the
+    day itself or later."""
+    t = Tables(spark, root)
+    items = C.plan_items(t.plan_batches, t.products, C.known_ids(t.destinations, "destination_id"))
+    return P.plan_revisions(C.plan_entries(items))
+
+
 def _judged(t: Tables) -> DataFrame:
     return C.judge_events(
         t.production_events,
@@ -183,3 +192,20 @@ WHERE NOT EXISTS (SELECT 1 FROM chg c WHERE c.day = p.day AND c.product_id = p.p
                   AND c.destination_id = p.destination_id)
 UNION ALL SELECT day, product_id, destination_id, quantity FROM chg
 """
+
+PLAN_REVISIONS_SQL = f"""
+WITH {PLAN_ITEMS_CTE},
+ent AS (SELECT seq, day, product_id, position, generate_subscripts(d, 1) AS epos, unnest(d) AS e
+        FROM judged_items WHERE saved),
+one AS (SELECT seq, day, product_id, e.destination_id AS destination_id,
+               arg_max({_quantity_sql('e.quantity')}, position * 10000 + epos) AS quantity
+        FROM ent GROUP BY seq, day, product_id, e.destination_id),
+cmp AS (SELECT one.*, lag(quantity) OVER (PARTITION BY one.day, product_id, destination_id ORDER BY seq) AS before,
+               CAST(timezone('America/Santiago', submitted_at) AS DATE) >= one.day AS late
+        FROM one JOIN b USING (seq))
+SELECT day, product_id, destination_id, count(*)::BIGINT AS submissions,
+       arg_min(quantity, seq) AS first_quantity, arg_max(quantity, seq) AS last_quantity,
+       count(*) FILTER (before <> quantity)::BIGINT AS changes,
+       count(*) FILTER (before <> quantity AND late)::BIGINT AS late_changes
+FROM cmp GROUP BY day, product_id, destination_id
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from comal.functions.labels import lines_label, package_label, progress_label
 from comal.operators import kitchen as K
+from comal.operators import planning as P
 from comal.operators import reports as R
 from comal.sources.tables import Tables
 
@@ -124,6 +125,13 @@ def production_range_report(
     return report
 
 
+def kitchen_peak_load(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and room: how many products were in preparation at once at the
+    busiest moment, and from when."""
+    t = Tables(spark, root)
+    return P.kitchen_peak_load(t.production, t.products)
+
+
 def board_labels(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """Display labels of each board row: destination split, progress and
     package."""
@@ -319,3 +327,16 @@ SELECT pr.day, x.plu, x.name, x.room, coalesce(x.package, '') AS package,
 FROM production pr JOIN pv USING (day, product_id)
 LEFT JOIN products x USING (product_id) LEFT JOIN cooks c ON c.cook_id = pr.cook_id
 """
+
+KITCHEN_PEAK_LOAD_SQL = """
+WITH r AS (SELECT p.day, q.room, p.start_time AS s, p.end_time AS e
+           FROM production p JOIN products q USING (product_id)
+           WHERE regexp_full_match(start_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+             AND regexp_full_match(end_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') AND end_time > start_time),
+load AS (SELECT a.day, a.room, a.s, count(*) AS load
+         FROM (SELECT DISTINCT day, room, s FROM r) a
+         JOIN r b ON a.day = b.day AND a.room = b.room AND b.s <= a.s AND a.s < b.e GROUP BY ALL)
+SELECT day, room, (SELECT count(*) FROM r WHERE r.day = load.day AND r.room = load.room)::BIGINT AS preparations,
+       max(load)::BIGINT AS peak, arg_min(s, (-load, s)) AS peak_start
+FROM load GROUP BY day, room
+"""

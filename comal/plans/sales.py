@@ -3,13 +3,17 @@ merchandise lines."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comal.operators import planning as P
+from comal.operators import receipts as RC
 from comal.operators import sales as S
 from comal.operators.kitchen import parse_range
 from comal.operators.rules import Rule, categorize, category_sql
-from comal.session import materialize
+from comal.session import bounded_broadcast, materialize
 from comal.sources import files
 from comal.sources.tables import Tables
 
@@ -19,13 +23,13 @@ def _lines(t: Tables) -> DataFrame:
 
 
 def _categorized_lines(t: Tables, rules: list[Rule] | None = None) -> DataFrame:
-    """Sale lines carrying their category. The per-item category table comes
-    from a keys-only pass (sold PLUs), is written once to the shared folder,
-    then broadcast into the single per-line join."""
+    """Sale lines carrying their category. Lines meet their headers once and
+    are written as they are, without names; the sold PLUs that decide the
+    categories are then one column of that table."""
+    lines = materialize(S.with_headers(t.ticket_lines, t.tickets), "headed-lines")
     items = S.item_master(t.store_items, t.merch_lines)
-    sold = S.sold_plus(t.ticket_lines, t.tickets)
-    categorized = materialize(S.categorized_items(items, sold, rules), "categorized-items")
-    return S.lines_with_items(t.ticket_lines, t.tickets, categorized)
+    categorized = S.categorized_items(items, lines.select("plu").distinct(), rules)
+    return S.with_items(lines, materialize(categorized, "categorized-items"))
 
 
 def sale_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -50,7 +54,14 @@ def pos_sales_extract(
     """Extract of one department over an inclusive date range; written as a
     ';'-separated file set to ``out`` when given."""
     lo, hi = parse_range(start, end)
-    extract = S.pos_sales_extract(_lines(Tables(spark, root)), lo, hi, department, excluded_registers)
+    t = Tables(spark, root)
+    kept = S.of_department(t.ticket_lines, t.store_items, department).where(~F.col("register").isin(list(excluded_registers)))
+    lines = S.with_headers(kept, t.tickets.where(F.col("day").between(F.lit(lo), F.lit(hi))))
+    if out is not None:
+        # Written and returned: the join is done once for both.
+        lines = materialize(lines, "extract-lines")
+    lines = S.with_items(lines, S.item_master(t.store_items, t.merch_lines))
+    extract = S.pos_sales_extract(lines, lo, hi, department, excluded_registers)
     if out is not None:
         files.write_delimited(extract, out)
     return extract
@@ -117,6 +128,33 @@ def produced_vs_sold(spark: SparkSession, root: str) -> DataFrame:
     return S.produced_vs_sold(_lines(t), t.production, t.products)
 
 
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Products found together on two receipts or more, with how much more
+    often than chance."""
+    return RC.bought_together(RC.baskets(Tables(spark, root).ticket_lines))
+
+
+def sales_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per register, why the sales extract's gross differs from the till's."""
+    t = Tables(spark, root)
+    return RC.sales_reconciliation(t.ticket_lines, t.tickets, t.store_items)
+
+
+def weekly_plan_suggestion(spark: SparkSession, root: str, weeks: int = 4) -> DataFrame:
+    """What to make of each product in the coming week, from its sales on the
+    same weekdays of the last ``weeks`` weeks. Without receipts there is no
+    coming week, and no rows."""
+    t = Tables(spark, root)
+    found = t.tickets.agg(F.max("day")).collect()[0][0]
+    last = found or dt.date(1970, 1, 1)
+    recent = t.tickets.where(F.col("day") > F.lit(last - dt.timedelta(days=7 * weeks)))
+    # Only lines of kitchen products are moved to their headers.
+    ours = t.ticket_lines.join(bounded_broadcast(t.products.select("plu").distinct()), "plu", "left_semi")
+    lines = S.with_items(S.with_headers(ours, recent), t.store_items.select("plu"))
+    sold = S.kitchen_sales(lines, t.products, ["day", "product_id"])
+    return P.weekly_plan_suggestion(sold, t.products, last, weeks).where(F.lit(found is not None))
+
+
 def reused_ticket_numbers(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return S.reused_ticket_numbers(t.tickets, t.ticket_lines)
@@ -326,3 +364,41 @@ SELECT venue, weekday_num::INTEGER AS weekday_num,
        count(*)::BIGINT AS tickets, sum(net)::DECIMAL(28,2) AS net, avg(net::DOUBLE) AS mean_ticket_net
 FROM t GROUP BY venue, weekday_num
 """
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT register, number, plu FROM ticket_lines WHERE units > 0),
+i AS (SELECT plu, count(*) AS n FROM b GROUP BY plu),
+p AS (SELECT x.plu AS plu_a, y.plu AS plu_b, count(*) AS receipts
+      FROM b x JOIN b y ON x.register = y.register AND x.number = y.number AND x.plu < y.plu
+      GROUP BY ALL HAVING count(*) >= 2)
+SELECT plu_a, plu_b, receipts::BIGINT AS receipts, ia.n::BIGINT AS receipts_a, ib.n::BIGINT AS receipts_b,
+       receipts::DOUBLE * (SELECT count(DISTINCT (register, number)) FROM b) / (ia.n::DOUBLE * ib.n) AS lift
+FROM p JOIN i ia ON ia.plu = plu_a JOIN i ib ON ib.plu = plu_b
+"""
+
+SALES_RECONCILIATION_SQL = """
+WITH h AS (SELECT register, number, count(*) AS headers FROM tickets GROUP BY ALL),
+l AS (SELECT tl.register, tl.gross, coalesce(headers, 0) AS headers,
+             tl.plu IN (SELECT plu FROM store_items WHERE plu IS NOT NULL) AS known
+      FROM ticket_lines tl LEFT JOIN h USING (register, number)),
+r AS (SELECT register, sum(gross) AS till_gross,
+             coalesce(sum(gross) FILTER (headers = 0), 0) AS no_header,
+             coalesce(sum(gross) FILTER (headers > 0 AND NOT known), 0) AS unknown_item,
+             coalesce(sum(gross * (headers - 1)) FILTER (headers > 0 AND known), 0) AS counted_again
+      FROM l GROUP BY register)
+SELECT register, till_gross::DECIMAL(28,2) AS till_gross, no_header::DECIMAL(28,2) AS no_header,
+       unknown_item::DECIMAL(28,2) AS unknown_item, counted_again::DECIMAL(28,2) AS counted_again,
+       (till_gross - no_header - unknown_item + counted_again)::DECIMAL(28,2) AS extract_gross
+FROM r
+"""
+
+WEEKLY_PLAN_SUGGESTION_SQL = f"""
+WITH l AS (SELECT max(day) AS last FROM tickets),
+s AS (SELECT p.product_id, isodow(s.day) AS weekday, sum(s.units) AS sold
+      FROM ({SALE_LINES_SQL}) s JOIN products p ON p.plu = s.plu, l
+      WHERE s.day > l.last - 28 GROUP BY ALL),
+d AS (SELECT (last + i::INTEGER)::DATE AS day FROM l, range(1, 8) r(i))
+SELECT d.day, p.product_id, coalesce(s.sold, 0)::DECIMAL(28,3) AS sold,
+       greatest(ceil(coalesce(s.sold, 0) / 4), 0)::BIGINT AS suggested
+FROM products p CROSS JOIN d LEFT JOIN s ON s.product_id = p.product_id AND s.weekday = isodow(d.day)
+"""

@@ -73,6 +73,11 @@ CASES = [
     (PX.production_event_apply, PX.PRODUCTION_EVENT_APPLY_SQL),
     (PX.production_line_event_apply, PX.PRODUCTION_LINE_EVENT_APPLY_SQL),
     (PX.plan_batch_upsert, PX.PLAN_BATCH_UPSERT_SQL),
+    (PX.plan_revisions, PX.PLAN_REVISIONS_SQL),
+    (PK.kitchen_peak_load, PK.KITCHEN_PEAK_LOAD_SQL),
+    (PS.bought_together, PS.BOUGHT_TOGETHER_SQL),
+    (PS.sales_reconciliation, PS.SALES_RECONCILIATION_SQL),
+    (PS.weekly_plan_suggestion, PS.WEEKLY_PLAN_SUGGESTION_SQL),
 ]
 
 
