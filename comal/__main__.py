@@ -56,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     if "n" in kwargs:
         kwargs["n"] = int(kwargs["n"])
     spark = build_session("comal-" + args.job)
-    fn(spark, args.root, **kwargs).write.mode("overwrite").parquet(args.out)
+    fn(spark, args.root, **kwargs).write.parquet(args.out)
     return 0
 
 

@@ -140,22 +140,25 @@ def insert_cooks(current: DataFrame, names: DataFrame) -> tuple[DataFrame, DataF
                       "name", "cook_id", collated=True)
 
 
-def insert_products(current: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Insert products (position, plu, name, room, package) by exact PLU.
-    Names are trimmed and upper-cased, blank packages become null; rows with
-    an empty name or an unknown room are conflicts too."""
-    bad = F.when(F.coalesce(trim_ws("name"), F.lit("")) == "", F.lit("empty name")).when(
+def insert_products(current: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Insert products (position, plu, name, room, package) by PLU, ignoring
+    case, accents and trailing blanks for clashes. Texts are trimmed, names
+    upper-cased, and blank packages become null. Returns (next products with an
+    ``inserted`` flag, conflicts, rejected rows), the last two with a reason: a
+    row without a PLU or name, or with an unknown room, is rejected."""
+    empty = lambda c: F.coalesce(trim_ws(c), F.lit("")) == ""
+    bad = F.when(empty("plu"), F.lit("empty plu")).when(empty("name"), F.lit("empty name")).when(
         ~F.coalesce(F.col("room").isin(list(ROOMS)), F.lit(False)), F.lit("invalid room")
     )
     checked = rows.withColumn("_bad", bad)
     ok = checked.where(F.col("_bad").isNull()).select(
         "position", "plu", clean_name("name").alias("name"), "room", blank_to_null("package").alias("package")
     )
-    nxt, conflicts = insert_new(current.select(*PRODUCT_COLUMNS), ok, "plu", "product_id", collated=False)
+    nxt, conflicts = insert_new(current.select(*PRODUCT_COLUMNS), ok, "plu", "product_id", collated=True)
     rejected = checked.where(F.col("_bad").isNotNull()).select(
         F.col("position").cast("int").alias("position"), "plu", F.col("_bad").alias("reason")
     )
-    return nxt, conflicts.unionByName(rejected)
+    return nxt, conflicts, rejected
 
 
 def update_products(current: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

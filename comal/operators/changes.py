@@ -24,8 +24,8 @@ UNKNOWN_DESTINATION = "unknown destination"
 
 
 def known_ids(df: DataFrame, column: str) -> list[int]:
-    """Ids of a small fixed dimension (destinations, cooks), for membership
-    tests inside array expressions."""
+    """Ids of a small fixed dimension (destinations), for membership tests
+    inside array expressions."""
     return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
 
 
@@ -166,15 +166,14 @@ def merge_plan_lines(current: DataFrame, changes: DataFrame) -> DataFrame:
 def judge_events(
     events: DataFrame,
     products: DataFrame,
-    cook_ids: list[int],
+    cooks: DataFrame,
     dest_ids: list[int],
-    dedupe: bool = True,
 ) -> DataFrame:
-    """Events (one per seq unless ``dedupe`` is off) with the first reason
-    for rejection, if any: missing day, missing product, unknown product,
+    """Events (one per seq) with the first reason for rejection, if any: missing day, missing product, unknown product,
     unknown kind, unknown cook, bad destination. Quantity text never causes
     rejection."""
-    one = events.dropDuplicates(["seq"]) if dedupe else events
+    one = events.dropDuplicates(["seq"])
+    hired = bounded_broadcast(cooks.select("cook_id").distinct().withColumn("_hired", F.lit(True)))
     known = bounded_broadcast(products.select("product_id").distinct().withColumn("_known", F.lit(True)))
     is_finish = F.col("kind") == "finish"
     reason = (
@@ -183,22 +182,13 @@ def judge_events(
         .when(F.col("_known").isNull(), F.lit(UNKNOWN_PRODUCT))
         .when(~F.coalesce(F.col("kind").isin("start", "finish"), F.lit(False)), F.lit("unknown kind"))
         .when(
-            is_finish
-            & F.col("cook_id").isNotNull()
-            & ~F.array_contains(_id_array(cook_ids), F.col("cook_id")),
+            is_finish & F.col("cook_id").isNotNull() & F.col("_hired").isNull(),
             F.lit("unknown cook"),
         )
         .when(is_finish & _bad_entry(F.coalesce("destinations", F.array()), dest_ids), F.lit("bad destination"))
     )
-    return one.join(known, "product_id", "left").withColumn("reason", reason).drop("_known")
-
-
-def judge_events_stream(
-    events: DataFrame, products: DataFrame, cook_ids: list[int], dest_ids: list[int]
-) -> DataFrame:
-    """Validation for an unbounded stream: no seq de-duplication state (the
-    folds downstream are idempotent per seq)."""
-    return judge_events(events, products, cook_ids, dest_ids, dedupe=False)
+    judged = one.join(known, "product_id", "left").join(hired, "cook_id", "left").withColumn("reason", reason)
+    return judged.select(*events.columns, "reason")
 
 
 def event_changes(accepted: DataFrame, zone: str = KITCHEN_ZONE) -> DataFrame:

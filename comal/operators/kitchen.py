@@ -60,16 +60,17 @@ def active_destination_ids(destinations: DataFrame) -> list[int]:
     return sorted(r[0] for r in rows if r[0] is not None)
 
 
-def line_facts(plan_lines: DataFrame, production_lines: DataFrame) -> DataFrame:
+def line_facts(plan_lines: DataFrame, production_lines: DataFrame | None = None) -> DataFrame:
     """One row per (day, product_id, destination_id) found in either table:
     planned = sum of its plan rows (null without any), actual = sum of its
-    production rows (null without any). Partitioned by (day, product_id)."""
+    production rows (null without any). Partitioned by (day, product_id).
+    Jobs that show plans only leave the production lines out."""
     nul = F.lit(None).cast("bigint")
-    plan = plan_lines.select(*KEY3, F.col("quantity").alias("_plan"), nul.alias("_real"))
-    real = production_lines.select(*KEY3, nul.alias("_plan"), F.col("quantity").alias("_real"))
+    lines = plan_lines.select(*KEY3, F.col("quantity").alias("_plan"), nul.alias("_real"))
+    if production_lines is not None:
+        lines = lines.unionByName(production_lines.select(*KEY3, nul.alias("_plan"), F.col("quantity").alias("_real")))
     return (
-        plan.unionByName(real)
-        .repartition(*KEY2)
+        lines.repartition(*KEY2)
         .groupBy(*KEY3)
         .agg(F.sum("_plan").alias("planned"), F.sum("_real").alias("actual"))
     )
@@ -209,38 +210,20 @@ def board_progress(board: DataFrame) -> DataFrame:
 
 def summary_with_totals(summary: DataFrame) -> DataFrame:
     """Daily summary rows, plus per-(day, destination) totals of the nested
-    entries and one grand total per day."""
-    products = summary.select(
-        *KEY2,
-        F.lit(None).cast("bigint").alias("destination_id"),
-        "planned",
-        "actual",
-        "not_produced",
-    )
-    per_destination = (
-        summary.select("day", F.explode("destinations").alias("d"))
-        .groupBy("day", F.col("d.destination_id").alias("destination_id"))
-        .agg(F.sum("d.planned").alias("planned"), F.sum("d.actual").alias("actual"))
-        .select(
-            "day",
-            F.lit(None).cast("bigint").alias("product_id"),
-            "destination_id",
-            "planned",
-            "actual",
-            F.lit(None).cast("bigint").alias("not_produced"),
-        )
-    )
-    per_day = summary.groupBy("day").agg(
-        F.lit(None).cast("bigint").alias("product_id"),
-        F.lit(None).cast("bigint").alias("destination_id"),
-        F.sum("planned").alias("planned"),
-        F.sum("actual").alias("actual"),
-        F.sum("not_produced").alias("not_produced"),
-    )
-    out = products.unionByName(per_destination).unionByName(per_day)
-    return out.select(
-        *KEY3, *[F.col(c).cast("bigint").alias(c) for c in ("planned", "actual", "not_produced")]
-    )
+    entries and one grand total per day. All come from one pass: each summary
+    row contributes its own row, its entries and its share of the total."""
+    nul = F.lit(None).cast("bigint")
+
+    def part(kind: int, product: Column, destination: Column, *amounts: Column) -> Column:
+        named = [a.cast("bigint").alias(c) for a, c in zip(amounts, ("planned", "actual", "not_produced"))]
+        return F.struct(F.lit(kind).alias("kind"), product.alias("product_id"), destination.alias("destination_id"), *named)
+
+    own = [F.col(c) for c in ("planned", "actual", "not_produced")]
+    entries = F.transform("destinations", lambda d: part(1, nul, d["destination_id"], d["planned"], d["actual"], nul))
+    parts = F.concat(F.array(part(0, F.col("product_id"), nul, *own), part(2, nul, nul, *own)), entries)
+    return summary.select("day", F.explode(parts).alias("p")).groupBy(
+        "day", "p.kind", "p.product_id", "p.destination_id"
+    ).agg(*[F.sum(f"p.{c}").alias(c) for c in ("planned", "actual", "not_produced")]).drop("kind")
 
 
 def _pivot_columns(ids: list[int], value: str, prefix: str) -> list[Column]:
@@ -252,11 +235,11 @@ def _pivot_columns(ids: list[int], value: str, prefix: str) -> list[Column]:
     ]
 
 
-def destination_pivot(facts: DataFrame, ids: list[int]) -> DataFrame:
+def destination_pivot(facts: DataFrame, ids: list[int], *totals: Column) -> DataFrame:
     """One row per (day, product_id) in either line table; plan_d and real_d
-    per active destination id d (0 when absent)."""
+    per active destination id d (0 when absent), and any ``totals``."""
     return facts.groupBy(*KEY2).agg(
-        *_pivot_columns(ids, "planned", "plan_"), *_pivot_columns(ids, "actual", "real_")
+        *_pivot_columns(ids, "planned", "plan_"), *_pivot_columns(ids, "actual", "real_"), *totals
     )
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comal.functions.text import name_key, room_rank
 from comal.functions.timefmt import report_stamp
 from comal.operators.kitchen import KEY2, destination_pivot, production_by_key
 from comal.session import bounded_broadcast
+from comal.sources.files import delimited_labels, read_text_columns, write_delimited
 
 
 def production_range_report(
@@ -23,8 +24,7 @@ def production_range_report(
     destinations, accounted (actual + not produced), report-formatted times,
     cook name and comment. Plans never started are absent; unplanned output
     shows plan 0. Rows sorted by day, room (cold first) and name."""
-    pivot = destination_pivot(facts, ids)
-    planned = facts.groupBy(*KEY2).agg(F.sum("planned").alias("planned"))
+    pivot = destination_pivot(facts, ids, F.sum("planned").alias("planned"))
     prod = production_by_key(
         production, "actual", "not_produced", "comment", "cook_id", "start_time", "end_time"
     )
@@ -36,7 +36,6 @@ def production_range_report(
     ]
     report = (
         prod.join(pivot, KEY2, "left")
-        .join(planned, KEY2, "left")
         .join(items, "product_id", "left")
         .join(cook_names, "cook_id", "left")
     )
@@ -55,22 +54,63 @@ def production_range_report(
         report_stamp("day", "end_time").alias("end_time"),
         F.coalesce("cook", F.lit("")).alias("cook"),
         F.col("comment"),
-    ).orderBy("day", room_rank("room"), name_key("name"), "plu")
-
-
-def write_by_day(report: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write a report as one folder per day. The report's own order leads
-    with day, so each day's files keep its row order.
-
-    CSV output carries a header with the labelled column names. An empty
-    report still writes an (empty) dataset with its schema."""
-    # A partitioned write of no rows leaves no file to carry the schema; an
-    # empty report is written unpartitioned, as one empty file with columns.
-    if report.isEmpty():
-        writer = report.coalesce(1).write.mode("overwrite")
-    else:
-        writer = report.write.mode("overwrite").partitionBy("day")
-    if fmt == "csv":
-        writer.option("header", True).csv(path)
-    else:
-        writer.parquet(path)
+    ).orderBy(*report_order())
+
+
+def report_order() -> list:
+    """By day, then room (cold first), then name."""
+    return [F.col("day"), room_rank("room"), name_key("name"), F.col("plu")]
+
+
+def write_by_day(report: DataFrame, path: str) -> DataFrame:
+    """Write a report as one folder per day and return it as written. The
+    report's own order leads with day, so each day's files keep its row order.
+
+    An empty report still writes an (empty) dataset with its schema."""
+    report.write.partitionBy("day").parquet(path)
+
+    def written() -> DataFrame:
+        return report.sparkSession.read.schema(report.schema).parquet(path)
+
+    if written().isEmpty():
+        # No day, no folder: one empty file carries the columns instead.
+        report.limit(0).coalesce(1).write.mode("overwrite").parquet(path)
+    return written().select(*report.columns).orderBy(*report_order())
+
+
+# Labels of the report's columns in files for people.
+LABELS = {"day": "Fecha", "plu": "PLU", "name": "Producto", "room": "Cuarto", "package": "Envase"}
+TOTAL_LABELS = {"planned": "Total Planificado", "actual": "Total Real", "not_produced": "No Producido",
+                "start_time": "Hora Inicio", "end_time": "Hora Fin", "cook": "Cocinero", "comment": "Comentarios"}
+
+
+def destination_labels(names: dict[int, str]) -> dict[str, str]:
+    """Labels of the plan and actual columns of the destinations ``names``
+    (id, name), by id. Destinations that share a name get their id added."""
+    plain = [str(n).strip().lower() for n in names.values()]
+    named = {d: str(n) if plain.count(str(n).strip().lower()) == 1 else f"{n} ({d})" for d, n in sorted(names.items())}
+    return {f"{column}_{d}": f"{label} {n}" for column, label in (("plan", "Plan"), ("real", "Real")) for d, n in named.items()}
+
+
+def write_labelled(report: DataFrame, names: dict[int, str], path: str) -> None:
+    """Write a range report as ';'-separated text files for spreadsheets, each
+    with a line of labels. Missing values are empty text."""
+    labels = LABELS | destination_labels(names) | TOTAL_LABELS
+    text = report.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(label) for c, label in labels.items()])
+    write_delimited(text, path, decimal_comma=False, bom=False)
+
+
+def read_labelled(spark: SparkSession, path: str) -> DataFrame:
+    """A report written by ``write_labelled``, all values text: the columns of
+    the destinations as ``destinations``, an array of (label, value) in file
+    order, the others under their names."""
+    labels = delimited_labels(spark, path)
+    first, last = len(LABELS), len(labels) - len(TOTAL_LABELS)
+    rows = read_text_columns(spark, path, len(labels))
+    value = lambda i: F.coalesce(F.col(rows.columns[i]), F.lit(""))
+    split = [F.struct(F.lit(labels[i]).alias("label"), value(i).alias("value")) for i in range(first, last)]
+    none = F.array().cast("array<struct<label:string,value:string>>")
+    return rows.select(
+        *[value(i).alias(c) for i, c in enumerate(LABELS)],
+        (F.array(*split) if split else none).alias("destinations"),
+        *[value(last + i).alias(c) for i, c in enumerate(TOTAL_LABELS)])

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comal.operators import catalog as G
 from comal.operators import quality as Q
+from comal.session import materialize
 from comal.sources.tables import Tables
 
 
@@ -39,6 +41,49 @@ def destination_insert_new(spark: SparkSession, root: str, names: DataFrame) ->
     return G.insert_destinations(Tables(spark, root).destinations, names)
 
 
+def _written(next_table: DataFrame, out: str | None) -> DataFrame:
+    """The next table; given ``out``, written there and read back."""
+    if out is None:
+        return next_table
+    next_table.write.parquet(out)
+    return next_table.sparkSession.read.parquet(out)
+
+
+def product_insert_new(
+    spark: SparkSession, root: str, entries: DataFrame, out: str | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Register new products (position, plu, name, room, package): (next
+    products with the inserted flag, conflicting entries, rejected entries).
+    Given ``out``, the next table is written there."""
+    nxt, conflicts, rejected = G.insert_products(Tables(spark, root).products, entries)
+    return _written(nxt, out), conflicts, rejected
+
+
+def cook_insert_new(
+    spark: SparkSession, root: str, names: DataFrame, out: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Add cooks by name (position, name): (next cooks with the inserted flag,
+    conflicting names). Given ``out``, the next table is written there."""
+    nxt, conflicts = G.insert_cooks(Tables(spark, root).cooks, names)
+    return _written(nxt, out), conflicts
+
+
+def key_update_cascade(
+    spark: SparkSession, root: str, changes: DataFrame, out: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give products, cooks and destinations new ids (table_name, old_id,
+    new_id) and carry them into plans and production. Writes the six next tables
+    below ``out``; returns (rows of the next plans and production, rejected
+    changes with a reason)."""
+    t = Tables(spark, root)
+    names = [*Q.ID_COLUMNS, "plan_lines", "production", "production_lines"]
+    tables = {n: getattr(t, n) for n in names}
+    judged = materialize(Q.judge_key_changes(tables, changes), "key-changes")
+    nxt = Q.cascade_key_changes(tables, judged.where(F.col("reason").isNull()))
+    written = {name: _written(df, f"{out}/{name}") for name, df in nxt.items()}
+    return Q.labelled_rows(written), judged.where(F.col("reason").isNotNull())
+
+
 def product_updates(spark: SparkSession, root: str, edits: DataFrame):
     """(next products, edits for unknown ids, rejected edits)."""
     return G.update_products(Tables(spark, root).products, edits)
@@ -62,7 +107,7 @@ def product_delete_cascade(
     nxt = Q.cascade_deletes({n: getattr(t, n) for n in names}, product_ids, cook_ids)
     if out is not None:
         for name, df in nxt.items():
-            df.drop("_changed").write.mode("overwrite").parquet(f"{out}/{name}")
+            df.drop("_changed").write.parquet(f"{out}/{name}")
     return Q.cascade_summary(nxt)
 
 

@@ -1,7 +1,8 @@
 """Batch jobs applying change feeds: plan submissions and production events.
 
-Each job returns the complete next table; given ``out`` it also writes the
-next table (and the quarantine of rejected changes) below that folder.
+Each job returns the complete next table; given ``out`` it writes the next table
+(and the quarantine of rejected changes) to new folders there and returns what
+was written.
 """
 
 from __future__ import annotations
@@ -11,44 +12,41 @@ from pyspark.sql import functions as F
 
 from comal.operators import changes as C
 from comal.operators import planning as P
-from comal.sources.tables import Tables
+from comal.session import materialize
+from comal.sources.tables import Tables, write_days
 
 
-def plan_batch_outcome(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """(next plan lines with ordering bookkeeping, per-batch outcome)."""
-    t = Tables(spark, root)
-    items = C.plan_items(t.plan_batches, t.products, C.known_ids(t.destinations, "destination_id"))
-    nxt = C.merge_plan_lines(t.plan_lines, C.plan_changes(items))
-    return nxt, C.batch_outcomes(items)
+def _plan_items(t: Tables) -> DataFrame:
+    return C.plan_items(t.plan_batches, t.products, C.known_ids(t.destinations, "destination_id"))
 
 
 def plan_batch_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply every plan submission (ascending seq) to the current plan lines:
-    the complete next plan, one row per (day, product, destination)."""
-    nxt, outcome = plan_batch_outcome(spark, root)
-    plan = nxt.select(*C.KEY3, "quantity")
+    the complete next plan, one row per (day, product, destination). Given
+    ``out``, the plan, the items saved per batch and the rejected batches with
+    their items are written below it."""
+    t = Tables(spark, root)
+    items = _plan_items(t)
     if out is not None:
-        plan.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/plan_lines")
-        outcome.write.mode("overwrite").parquet(f"{out}/batch_outcomes")
-        outcome.where(F.col("rejected_reason").isNotNull()).write.mode("overwrite").parquet(
-            f"{out}/quarantine"
-        )
-    return plan
+        items = materialize(items, "plan-items")
+        outcomes = C.batch_outcomes(items)
+        outcomes.write.parquet(f"{out}/batch_outcomes")
+        C.rejected_batches(t.plan_batches, outcomes).write.parquet(f"{out}/quarantine")
+    plan = C.merge_plan_lines(t.plan_lines, C.plan_changes(items)).select(*C.KEY3, "quantity")
+    return plan if out is None else write_days(plan, f"{out}/plan_lines")
 
 
 def plan_revisions(spark: SparkSession, root: str) -> DataFrame:
     """How each plan line was revised across submissions, and how often on the
     day itself or later."""
-    t = Tables(spark, root)
-    items = C.plan_items(t.plan_batches, t.products, C.known_ids(t.destinations, "destination_id"))
-    return P.plan_revisions(C.plan_entries(items))
+    return P.plan_revisions(C.plan_entries(_plan_items(Tables(spark, root))))
 
 
 def _judged(t: Tables) -> DataFrame:
     return C.judge_events(
         t.production_events,
         t.products,
-        C.known_ids(t.cooks, "cook_id"),
+        t.cooks,
         C.known_ids(t.destinations, "destination_id"),
     )
 
@@ -61,8 +59,8 @@ def production_event_apply(spark: SparkSession, root: str, out: str | None = Non
     state = C.merge_production(C.as_production_state(t.production), C.event_changes(accepted))
     nxt = C.final_production(state)
     if out is not None:
-        nxt.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/production")
-        judged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
+        judged.where(F.col("reason").isNotNull()).write.parquet(f"{out}/quarantine")
+        nxt = write_days(nxt, f"{out}/production")
     return nxt.drop("updated_at")
 
 
@@ -73,9 +71,7 @@ def production_line_event_apply(spark: SparkSession, root: str, out: str | None
     nxt = C.merge_plan_lines(t.production_lines, C.line_event_changes(accepted)).select(
         *C.KEY3, "quantity"
     )
-    if out is not None:
-        nxt.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/production_lines")
-    return nxt
+    return nxt if out is None else write_days(nxt, f"{out}/production_lines")
 
 
 # Reference SQL (DuckDB dialect, tables registered as views under their

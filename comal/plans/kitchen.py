@@ -46,7 +46,7 @@ def kitchen_board(
     """Kitchen board rows: planned products with produced quantity, times,
     status and the positive destination lines."""
     t = Tables(spark, root)
-    headers = K.plan_headers(_facts(t, day), t.destinations)
+    headers = K.plan_headers(K.line_facts(K.filter_days(t.plan_lines, day)), t.destinations)
     return K.kitchen_board(headers, K.filter_days(t.production, day), t.products, room)
 
 
@@ -120,9 +120,15 @@ def production_range_report(
         t.cooks,
         K.active_destination_ids(t.destinations),
     )
-    if out is not None:
-        R.write_by_day(report, out)
-    return report
+    return report if out is None else R.write_by_day(report, out)
+
+
+def production_report_file(spark: SparkSession, root: str, start: str, end: str, out: str) -> DataFrame:
+    """The range report as labelled text files below ``out`` that a spreadsheet
+    opens; returns what these files hold, every value text."""
+    active = Tables(spark, root).destinations.where(F.col("active")).select("destination_id", "name").collect()
+    R.write_labelled(production_range_report(spark, root, start, end), dict(map(tuple, active)), out)
+    return R.read_labelled(spark, out)
 
 
 def kitchen_peak_load(spark: SparkSession, root: str) -> DataFrame:

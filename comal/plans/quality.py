@@ -39,7 +39,7 @@ def production_event_validation(spark: SparkSession, root: str) -> DataFrame:
     judged = C.judge_events(
         t.production_events,
         t.products,
-        C.known_ids(t.cooks, "cook_id"),
+        t.cooks,
         C.known_ids(t.destinations, "destination_id"),
     )
     return judged.select("seq", "kind", "reason", F.col("reason").isNull().alias("accepted"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comal.schemas import TABLES
 
@@ -18,6 +19,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
+def write_days(rows: DataFrame, path: str) -> DataFrame:
+    """Write a table as one folder per day and return it as written. Output is
+    split by size: several tasks write a large day, one writes many small ones."""
+    rows.hint("rebalance", F.col("day")).write.partitionBy("day").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 class Tables:
     """Lazy accessor: ``Tables(spark, root).plan_lines`` scans on demand."""
 

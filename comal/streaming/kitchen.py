@@ -9,7 +9,7 @@ joined from bounded broadcasts or small id lists.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +37,12 @@ class KitchenTables:
     production: DataFrame | None = None
     production_lines: DataFrame | None = None
 
+    def kept(self) -> KitchenTables:
+        """The same tables, with the small ones kept in memory between
+        micro-batches."""
+        return replace(self, products=self.products.persist(), cooks=self.cooks.persist(),
+                       destinations=self.destinations.persist())
+
 
 def _start(stream: DataFrame, fn, checkpoint: str, trigger: str | None, name: str) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).queryName(name)
@@ -78,8 +84,7 @@ def plan_batch_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         items = C.plan_items(batch, products, dest_ids).persist()
-        outcome = C.batch_outcomes(items)
-        outcome.where(F.col("rejected_reason").isNotNull()).write.mode("overwrite").parquet(
+        C.rejected_batches(batch, C.batch_outcomes(items)).write.mode("overwrite").parquet(
             f"{out}/quarantine/batch={batch_id}"
         )
         changes = C.plan_changes(items).persist()
@@ -122,12 +127,10 @@ def _event_merge(spark: SparkSession, tables: KitchenTables, out: str, store: S.
     ``store``, which the caller publishes; returns the touched days."""
     store.seed("production", C.as_production_state(tables.production))
     store.seed("production_lines", C.merge_plan_lines(tables.production_lines, _empty_line_changes(spark)))
-    cook_ids = C.known_ids(tables.cooks, "cook_id")
     dest_ids = C.known_ids(tables.destinations, "destination_id")
-    products = tables.products.select("product_id").distinct()
 
     def apply(batch: DataFrame, batch_id: int) -> list:
-        judged = C.judge_events(batch, products, cook_ids, dest_ids).persist()
+        judged = C.judge_events(batch, tables.products, tables.cooks, dest_ids).persist()
         judged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
             f"{out}/quarantine/batch={batch_id}"
         )
@@ -157,6 +160,7 @@ def production_stream(
     """Apply production events to ``out/production`` and
     ``out/production_lines`` after each micro-batch; rejected events go to
     ``out/quarantine``. Late finishes update their own (past) day."""
+    tables = tables.kept()
     store = S.DayStore(spark, out)
     apply_events = _event_merge(spark, tables, out, store)
     store.publish()
@@ -180,19 +184,19 @@ def current_production_lines(spark: SparkSession, out: str) -> DataFrame:
 # --------------------------------------------------------------- live status
 
 
-def status_fold(judged: DataFrame) -> DataFrame:
-    """Per (day, product) with accepted events (one row per seq): first
-    start and last finish local times, the last finish's actual, finishes
-    and status. Built from min/max by seq and a count, so any arrival order
-    gives the same row and each key keeps constant-size state."""
-    acc = judged.where(F.col("reason").isNull())
-    t = local_time("ts")
-    start = F.when(F.col("kind") == "start", F.struct("seq", t.alias("time")))
-    finish = F.when(
-        F.col("kind") == "finish",
-        F.struct("seq", t.alias("time"), C.parse_quantity("actual").alias("actual")),
-    )
-    return acc.groupBy(*C.KEY2).agg(
+def status_events(judged: DataFrame) -> DataFrame:
+    """What the live status needs of each accepted event, one row per seq."""
+    return judged.where(F.col("reason").isNull()).select(
+        *C.KEY2, "seq", "kind", local_time("ts").alias("time"), C.parse_quantity("actual").alias("actual"))
+
+
+def status_fold(events: DataFrame) -> DataFrame:
+    """Per (day, product) with ``status_events``: first start and last finish,
+    and the number of finishes. Built from min/max by seq and a count, so any
+    arrival order gives the same row."""
+    start = F.when(F.col("kind") == "start", F.struct("seq", "time"))
+    finish = F.when(F.col("kind") == "finish", F.struct("seq", "time", "actual"))
+    return events.groupBy(*C.KEY2).agg(
         F.min(start).alias("_s"),
         F.max(finish).alias("_f"),
         F.count_if(F.col("kind") == "finish").alias("_finishes"),
@@ -219,39 +223,30 @@ def status_stream(
     trigger: str | None = None,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Stateful streaming fold (update mode) of events into one status row
-    per (day, product); changed rows replace their day partitions in
-    ``out/status``. Aggregation state lives in the checkpoint."""
-    cook_ids = C.known_ids(tables.cooks, "cook_id")
+    """Fold events into one status row per (day, product) in ``out/status``.
+
+    Accepted events are stored by day, one narrow row per seq, so an event that
+    a later file repeats counts once. A micro-batch reads and rewrites only the
+    days it touches; the stream itself keeps no state that grows."""
+    tables = tables.kept()
     dest_ids = C.known_ids(tables.destinations, "destination_id")
-    products = tables.products.select("product_id").distinct()
-    events = _source(spark, source, PRODUCTION_EVENTS, files_per_batch)
-    # Repeated seqs are dropped by a streaming de-duplication whose state is
-    # keyed (and spread) by seq; the fold then counts each finish once.
-    judged = C.judge_events_stream(events.dropDuplicates(["seq"]), products, cook_ids, dest_ids)
-    folded = status_fold(judged)
     store = S.DayStore(spark, out)
-    store.seed("status", spark.createDataFrame([], status_rows(folded).schema))
+    nothing = status_events(spark.createDataFrame([], PRODUCTION_EVENTS).withColumn("reason", F.lit(None).cast("string")))
+    store.seed("events", nothing)
+    store.seed("status", status_rows(status_fold(nothing)))
     store.publish()
 
-    def apply(updates: DataFrame, batch_id: int) -> None:
-        rows = status_rows(updates).persist()
-        days = S.touched_days(rows)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        new = status_events(C.judge_events(batch, tables.products, tables.cooks, dest_ids)).persist()
+        days = S.touched_days(new)
         if days:
-            # Rows of the touched days that this batch did not change stay.
-            kept = store.read("status", days).join(rows.select(*C.KEY2), C.KEY2, "left_anti")
-            store.write("status", kept.unionByName(rows))
+            store.write("events", store.read("events", days).unionByName(new).dropDuplicates([*C.KEY2, "seq"]))
+            store.write("status", status_rows(status_fold(store.read("events", days))))
             store.publish()
-        rows.unpersist()
+        new.unpersist()
 
-    writer = (
-        folded.writeStream.outputMode("update")
-        .foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .queryName("production_status_stream")
-    )
-    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
-    return writer.start()
+    stream = _source(spark, source, PRODUCTION_EVENTS, files_per_batch)
+    return _start(stream, apply, checkpoint, trigger, "production_status_stream")
 
 
 def current_status(spark: SparkSession, out: str) -> DataFrame:
@@ -273,8 +268,7 @@ def _board(tables: KitchenTables, production: DataFrame, days: list | None, room
     plan = tables.plan_lines
     if days is not None:
         plan = plan.where(F.col("day").isin(days))
-    # The board shows planned lines only.
-    headers = K.plan_headers(K.line_facts(plan, tables.production_lines.where(F.lit(False))), tables.destinations)
+    headers = K.plan_headers(K.line_facts(plan), tables.destinations)
     return K.kitchen_board(headers, production, tables.products, room).select(*LIVE_BOARD_COLUMNS)
 
 
@@ -291,6 +285,7 @@ def live_board_stream(
     """Keep ``out/board`` current: the board of every planned day is written
     once (unstarted plans show as pending); each micro-batch folds its events
     into the production state and rewrites only the days they touch."""
+    tables = tables.kept()
     store = S.DayStore(spark, out)
     apply_events = _event_merge(spark, tables, out, store)
     if "board" not in store.tables:

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from comal.operators import changes as C
-from comal.schemas import PLAN_BATCHES, PLAN_LINES, PRODUCTION, PRODUCTION_EVENTS, PRODUCTS
+from comal.schemas import COOKS, PLAN_BATCHES, PLAN_LINES, PRODUCTION, PRODUCTION_EVENTS, PRODUCTS
 
 DAY = dt.date(2026, 4, 8)
 
@@ -39,7 +39,7 @@ def _products(spark):
 
 def _apply(spark, events, production=None):
     production = production if production is not None else spark.createDataFrame([], PRODUCTION)
-    judged = C.judge_events(events, _products(spark), [3], [1, 2])
+    judged = C.judge_events(events, _products(spark), spark.createDataFrame([(3, "Ana")], COOKS), [1, 2])
     acc = judged.where(F.col("reason").isNull())
     return C.merge_production(C.as_production_state(production), C.event_changes(acc)), judged
 
@@ -58,7 +58,7 @@ def test_first_start_and_last_finish(spark):
 
 
 def test_lines_take_the_last_finish_mentioning_them(spark):
-    judged = C.judge_events(_events(spark), _products(spark), [3], [1, 2])
+    judged = C.judge_events(_events(spark), _products(spark), spark.createDataFrame([(3, "Ana")], COOKS), [1, 2])
     acc = judged.where(F.col("reason").isNull())
     current = spark.createDataFrame([(DAY, 1, 2, 9), (DAY, 9, 1, 1)], PLAN_LINES)
     nxt = C.merge_plan_lines(current, C.line_event_changes(acc)).select(*C.KEY3, "quantity")
@@ -108,3 +108,28 @@ def test_plan_batches(spark):
     assert got == [(DAY, 1, 1, 10), (DAY, 1, 2, 3), (DAY, 2, 1, 4), (DAY, 2, 2, 0)]
     again = C.merge_plan_lines(nxt, C.plan_changes(items)).select(*C.KEY3, "quantity")
     assert sorted(tuple(r) for r in again.collect()) == got
+
+
+def test_large_days_are_written_by_several_tasks(spark, workdir):
+    """One day holds nearly all rows; its folder gets several files."""
+    from comal.sources.tables import write_days
+
+    rows = spark.range(200_000).select(
+        F.when(F.col("id") % 100 == 0, F.lit(DAY + dt.timedelta(days=1))).otherwise(F.lit(DAY)).alias("day"),
+        F.xxhash64("id").alias("product_id"), F.col("id").alias("destination_id"), F.lit(1).cast("long").alias("quantity"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "500k")
+    try:
+        back = write_days(rows, f"{workdir}/plan")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    files = back.select("day", F.input_file_name()).distinct().where(F.col("day") == DAY).count()
+    assert files >= 3 and back.columns == rows.columns and back.count() == 200_000
+
+
+def test_rejected_batches_keep_their_items(spark):
+    items = [(1, [(1, "4")]), (9, [(1, "2")])]
+    batches = spark.createDataFrame([(1, _ts(8, 0), DAY, items), (1, _ts(8, 0), DAY, items), (2, _ts(8, 0), DAY, items[:1])], PLAN_BATCHES)
+    outcomes = C.batch_outcomes(C.plan_items(batches, _products(spark), [1]))
+    rejected = C.rejected_batches(batches, outcomes).collect()
+    assert [(r.seq, r.rejected_reason) for r in rejected] == [(1, C.UNKNOWN_PRODUCT)]
+    assert [(i.product_id, i.destinations[0].quantity) for i in rejected[0]["items"]] == [(1, "4"), (9, "2")]

@@ -120,14 +120,18 @@ def test_insert_new_products_and_cooks(spark):
     products = spark.createDataFrame([(1, "001", "SOPA", "Caliente", None)], PRODUCTS)
     rows = spark.createDataFrame(
         [(0, "002", " flan ", "Frío", " "), (1, "001", "OTRA", "Frío", None), (2, "003", "", "Frío", None),
-         (3, "002", "REPETIDO", "Frío", None), (4, "004", "PIE", "Tibio", None)],
+         (3, "002 ", "REPETIDO", "Frío", None), (4, "004", "PIE", "Tibio", None), (5, "\t ", "PIE", "Frío", None),
+         (6, "\tñ5", "PAN", "Frío", "\t"), (7, "N5", "PAN", "Frío", None)],
         "position int, plu string, name string, room string, package string",
     )
-    nxt, conflicts = catalog.insert_products(products, rows)
+    nxt, conflicts, rejected = catalog.insert_products(products, rows)
     assert sorted(tuple(r) for r in nxt.collect()) == [
-        (1, "001", "SOPA", "Caliente", None, False), (2, "002", "FLAN", "Frío", None, True)]
-    assert sorted((r.position, r.reason) for r in conflicts.collect()) == [
-        (1, "exists"), (2, "empty name"), (3, "repeated in list"), (4, "invalid room")]
+        (1, "001", "SOPA", "Caliente", None, False), (2, "002", "FLAN", "Frío", None, True),
+        (3, "ñ5", "PAN", "Frío", None, True)]
+    reasons = lambda df: sorted((r.position, r.reason) for r in df.collect())
+    assert reasons(conflicts) == [(1, "exists"), (3, "repeated in list"), (7, "repeated in list")]
+    assert reasons(rejected) == [(2, "empty name"), (4, "invalid room"), (5, "empty plu")]
+    assert catalog.insert_products(nxt.drop("inserted"), rows)[0].where("inserted").count() == 0
     cooks = spark.createDataFrame([(5, "Ñusta Ríos ")], COOKS)
     names = spark.createDataFrame([(0, "ÑUSTA RIOS"), (1, "Pedro")], "position int, name string")
     nxt, conflicts = catalog.insert_cooks(cooks, names)

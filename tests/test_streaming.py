@@ -5,6 +5,7 @@ the file arrival order."""
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
@@ -83,7 +84,7 @@ def test_production_stream_restart_equals_batch(spark, workdir):
     run()
     run()  # nothing new: no change
     events = spark.createDataFrame(EVENTS, PRODUCTION_EVENTS)
-    judged = C.judge_events(events, t.products, [3, 4], [1, 2, 3])
+    judged = C.judge_events(events, t.products, t.cooks, [1, 2, 3])
     acc = judged.where(F.col("reason").isNull())
     batch = C.final_production(C.merge_production(C.as_production_state(t.production), C.event_changes(acc)))
     assert _sorted(SK.current_production(spark, out)) == _sorted(batch)
@@ -154,7 +155,7 @@ def test_unpublished_writes_are_as_if_never_made(spark, workdir):
     _deliver(spark, paths[1:], source)
     run()
     acc = C.judge_events(spark.createDataFrame([e for e in EVENTS if e[0] in {1, 2, 3, 4, 5, 7, 8}], PRODUCTION_EVENTS),
-                         t.products, [3, 4], [1, 2, 3]).where("reason is null")
+                         t.products, t.cooks, [1, 2, 3]).where("reason is null")
     batch = C.final_production(C.merge_production(C.as_production_state(t.production), C.event_changes(acc)))
     assert _sorted(SK.current_production(spark, out)) == _sorted(batch)
     assert {(r.day, r.product_id) for r in SK.current_board(spark, out).collect()} == {(D1, 1), (D1, 2), (D2, 3)}
@@ -171,3 +172,26 @@ def test_store_replaces_only_the_days_written(spark, workdir):
     assert _sorted(after.read("plan")) == [(D1, 1, 1, 5), (D2, 2, 1, 7)]
     assert _sorted(after.read("plan", [D2])) == [(D2, 2, 1, 7)]
     assert after.read("plan", [D2 + dt.timedelta(days=9)]).count() == 0
+
+
+def test_an_event_shows_on_the_board_within_30_seconds(spark, workdir):
+    """With the board's own trigger, from the file's arrival to the readers."""
+    t = _tables(spark)
+    paths = _write_files(spark, EVENTS, PRODUCTION_EVENTS, workdir, [{1, 2}, {3, 4}])
+    source, out = f"{workdir}/source", f"{workdir}/out"
+    status = lambda: {(r.day, r.product_id): r.status for r in SK.current_board(spark, out).collect()}.get((D1, 1))
+
+    def wait(wanted, seconds):
+        start = time.monotonic()
+        while status() != wanted and time.monotonic() - start < seconds:
+            time.sleep(0.5)
+        return time.monotonic() - start
+
+    _deliver(spark, paths[:1], source)
+    query = SK.live_board_stream(spark, source, t, out, f"{workdir}/ckpt")
+    try:
+        wait("en-preparacion", 120)
+        _deliver(spark, paths[1:], source)
+        assert wait("listo", 60) < 30
+    finally:
+        query.stop()
