@@ -89,3 +89,75 @@ def test_migration_existing_rows_win_and_is_idempotent(spark):
         first[n] for n in ("products", "cooks", "plan_lines", "production", "production_lines")])
     for name in first:
         assert _rows(again[name]) == _rows(first[name]), name
+
+
+def _tables(spark):
+    """One day with a finished, a started, an unstarted and an empty plan, output
+    without a plan, and a second record of one product."""
+    products = spark.createDataFrame(
+        [("001", "SOPA", "Caliente", None), ("002", "FLAN", "Frío", "POTE"), ("003", "PIE", "Frío", None),
+         ("004", "PAN", "Caliente", None), ("005", "TÉ", "Frío", None)], "plu string, name string, room string, package string")
+    cooks = spark.createDataFrame([(7, "Ana")], COOKS)
+    plans = spark.createDataFrame(
+        [(D, "001", 2, 0, 1, 3), (D, "002", 4, 0, 0, 9), (D, "003", 1, 1, 1, 3), (D, "004", 0, 0, 0, 0), (D, "999", 1, 0, 0, 1),
+         (D + dt.timedelta(1), "001", 5, 0, 0, 5)], PLANS)
+    later = TS + dt.timedelta(hours=3)
+    production = spark.createDataFrame(
+        [(later, "001", 1, 9, 9, "late", None, None, None), (TS, "001", 2, 4, 1, None, 7, "08:00:00", "14:30:00"),
+         (TS, "002", 3, 0, 0, None, None, "09:00:00", None), (TS, "005", 4, 6, 0, "extra", 8, None, "00:05:00"),
+         (TS - dt.timedelta(1), "003", 5, 1, 0, None, None, None, None)], PROD)
+    return plans, products, production, cooks
+
+
+def test_board_shows_positive_totals_with_the_first_record(spark):
+    plans, products, production, _ = _tables(spark)
+    sopa = (D, "001", "SOPA", "Caliente", None, 2, 0, 1, 3, 4, "08:00:00", "14:30:00", 2)
+    flan = (D, "002", "FLAN", "Frío", "POTE", 4, 0, 0, 9, 0, "09:00:00", None, 3)
+    pie = (D, "003", "PIE", "Frío", None, 1, 1, 1, 3, 0, None, None, None)
+    assert _rows(L.wide_board(plans, products, production, D)) == sorted([sopa, flan, pie], key=repr)
+    assert _rows(L.wide_board(plans, products, production, D, "Caliente")) == [sopa]
+
+
+def test_sheet_defaults_to_zero_and_empty(spark):
+    assert _rows(L.production_sheet(*_tables(spark), D)) == [
+        (D, "001", "SOPA", "Caliente", 3, 2, 4, 1, "", 7, "Ana"),
+        (D, "002", "FLAN", "Frío", 9, 3, 0, 0, "", None, ""),
+        (D, "003", "PIE", "Frío", 3, None, 0, 0, "", None, "")]
+
+
+def test_range_report_follows_production(spark):
+    """Unplanned output shows plan 0; unstarted plans are absent; hot dishes come first."""
+    plans, products, production, cooks = _tables(spark)
+    report = L.production_report_wide(production, products, plans, cooks, D, D)
+    assert report.columns == [label for _, label in L.REPORT_LABELS] and len(report.columns) == 14
+    assert [tuple(r) for r in report.collect()] == [
+        (D, "001", "SOPA", "Caliente", 2, 0, 1, 3, 4, 1, "08/04/2026, 8:00:00 AM", "08/04/2026, 2:30:00 PM", "Ana", ""),
+        (D, "002", "FLAN", "Frío", 4, 0, 0, 9, 0, 0, "08/04/2026, 9:00:00 AM", "", "", ""),
+        (D, "005", "TÉ", "Frío", 0, 0, 0, 0, 6, 0, "", "08/04/2026, 12:05:00 AM", "", "extra")]
+
+
+def test_daily_summary_keeps_zero_totals(spark):
+    plans, products, production, _ = _tables(spark)
+    assert _rows(L.daily_summary_wide(plans, products, production, D)) == [
+        (D, "001", "SOPA", "Caliente", 2, 0, 1, 3, 4, 1), (D, "002", "FLAN", "Frío", 4, 0, 0, 9, 0, 0),
+        (D, "003", "PIE", "Frío", 1, 1, 1, 3, 0, 0), (D, "004", "PAN", "Caliente", 0, 0, 0, 0, 0, 0)]
+    assert L.daily_summary_wide(plans, products, production).count() == 5
+
+
+def test_migration_adds_new_days_next_to_existing_ones(spark):
+    """On the existing day the current rows win line by line; the other day is new."""
+    plans, products_wide, production, cooks_wide = _tables(spark)
+    new_day = D + dt.timedelta(1)
+    products = spark.createDataFrame([(10, "001", "SOPA NUEVA", "Caliente", None), (11, "005", "TÉ", "Frío", None)], PRODUCTS)
+    plan = spark.createDataFrame([(D, 10, 1, 77)], PLAN_LINES)
+    made = spark.createDataFrame([(D, 10, 50, 0, "kept", None, None, None, None)], PRODUCTION)
+    lines = spark.createDataFrame([(D, 11, 2, 3)], PLAN_LINES)
+    out = L.migrate_wide_to_long(products_wide, cooks_wide, plans, production, products, spark.createDataFrame([], COOKS), plan, made, lines)
+    ids = {r.plu: r.product_id for r in out["products"].collect()}
+    assert ids == {"001": 10, "005": 11, "002": 12, "003": 13, "004": 14}
+    assert _rows(out["plan_lines"]) == sorted(
+        [(D, 10, 1, 77), (D, 10, 3, 1), (D, 12, 1, 4), (D, 13, 1, 1), (D, 13, 2, 1), (D, 13, 3, 1), (new_day, 10, 1, 5)], key=repr)
+    assert {(r.day, r.product_id): (r.actual, r.comment) for r in out["production"].collect()} == {
+        (D, 10): (50, "kept"), (D, 12): (0, None), (D, 11): (6, "extra"), (D - dt.timedelta(1), 13): (1, None)}
+    # The finished dish that has lines keeps them; the one without gets one.
+    assert _rows(out["production_lines"]) == sorted([(D, 11, 2, 3), (D - dt.timedelta(1), 13, 1, 1)], key=repr)
