@@ -28,8 +28,9 @@ CAPACITY = 1024
 END_ID = 2
 # Underfull sequences that a task packs again.
 AGAIN = 10_000
-# Distinct words a task keeps encoded before it starts afresh.
-CACHED_WORDS = 500_000
+# Distinct words a worker keeps encoded before it starts afresh: about 60 MB,
+# which it holds on to between tasks.
+CACHED_WORDS = 100_000
 # A blank before another white-space character: words can't be cut at blanks.
 JOINED_BLANKS = re.compile(r" \s")
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -131,6 +132,94 @@ class Bins:
         return next(iter(self.by_free[size + (fits & -fits).bit_length() - 1])) if fits else None
 
 
+class Rooms:
+    """Underfull sequences, found by their free room and the lengths they hold."""
+
+    def __init__(self, bins: Bins, lengths: list[int]):
+        self.items, self.free, self.lengths, self.capacity = bins.items, bins.free, lengths, bins.capacity
+        # Sequences by free room and one length they hold (0: none), and for each
+        # sum of the two, the free rooms that occur, as bits.
+        self.where: dict[tuple[int, int], set[int]] = {}
+        self.sums = [0] * (bins.capacity + 1)
+        self.rooms = 0
+        self.underfull = [b for b, free in enumerate(self.free) if free and self.items[b]]
+        self.spare = sum(self.free[b] for b in self.underfull)
+        for b in self.underfull:
+            self.put(b)
+
+    def put(self, b: int) -> None:
+        free = self.free[b]
+        if free and self.items[b]:
+            for length in {0, *(self.lengths[i] for i in self.items[b])}:
+                self.where.setdefault((free, length), set()).add(b)
+                self.sums[free + length] |= (1 << free) if length else 0
+            self.rooms |= 1 << free
+
+    def take(self, b: int) -> None:
+        free = self.free[b]
+        for length in {0, *(self.lengths[i] for i in self.items[b])}:
+            held = self.where.get((free, length), set())
+            held.discard(b)
+            if not held:
+                self.where.pop((free, length), None)
+                if length:
+                    self.sums[free + length] &= ~(1 << free)
+                else:
+                    self.rooms &= ~(1 << free)
+
+    def partner(self, room: int, offers: dict[int, tuple[int, ...]]) -> tuple | None:
+        """Sequence with at most ``room`` free that an offer fills best, and the
+        length it gives back: whole moves first, then exchanges."""
+        best = None
+        for size, give in offers.items():
+            fits = (self.rooms & ((2 << room) - 1)) >> size
+            if fits and len(give) == 1:
+                left = (fits & -fits).bit_length() - 1
+                if best is None or (left, -size) < best[0]:
+                    best = (left, -size), size + left, 0, give
+        if best:
+            return best[1:]
+        for size, give in offers.items():
+            for left in range(min(room, self.capacity - size + 1, best[0][0] + 1 if best else room)):
+                # More than ``left`` free: what comes back is shorter than what goes.
+                free = (self.sums[size + left] & ((2 << room) - 1)) >> (left + 1)
+                if free:
+                    free = (free & -free).bit_length() + left
+                    if best is None or (left, free - left) < best[0]:
+                        best = (left, free - left), free, size + left - free, give
+                    break
+        return best and best[1:]
+
+    def exchange(self, source: int) -> bool:
+        """Make the exchange that fills another sequence best; False: none helps."""
+        own: dict[int, list[int]] = {}
+        for i in self.items[source]:
+            own.setdefault(self.lengths[i], []).append(i)
+        offers = {x + y: (own[x][0], own[y][x == y]) for x in own for y in own if x < y or x == y and len(own[x]) > 1}
+        offers |= {x: (i[0],) for x, i in own.items()}
+        self.take(source)
+        found = self.partner(self.free[source], {x: i for x, i in offers.items() if x <= self.capacity})
+        if found is None:
+            self.put(source)
+            return False
+        free, length, give = found
+        b = next(iter(self.where[free, length]))
+        self.take(b)
+        back = [next(j for j in self.items[b] if self.lengths[j] == length)] if length else []
+        for to, off, moved in ((b, source, give), (source, b, back)):
+            for i in moved:
+                self.items[off].remove(i)
+                self.items[to].append(i)
+        gain = sum(self.lengths[i] for i in give) - length
+        self.free[b] -= gain
+        self.free[source] += gain
+        if not self.items[source]:
+            self.spare -= self.capacity
+        self.put(b)
+        self.put(source)
+        return True
+
+
 def pack(lengths: list[int], capacity: int = CAPACITY) -> list[list[int]]:
     """Group item numbers into sequences of at most ``capacity``.
 
@@ -145,56 +234,17 @@ def pack(lengths: list[int], capacity: int = CAPACITY) -> list[list[int]]:
             b = bins.add(capacity)
         bins.items[b].append(i)
         bins.set_free(b, bins.free[b] - lengths[i])
+    rooms = Rooms(bins, lengths)
     improved = True
     while improved:
         improved = False
-        underfull = sorted((b for b, free in enumerate(bins.free) if free and bins.items[b]),
-                           key=lambda b: (-bins.free[b], b))
-        for at, source in enumerate(underfull):
+        for source in sorted(rooms.underfull, key=lambda b: (-bins.free[b], b)):
             # With less than one sequence of free room, none can run empty.
-            if sum(bins.free[b] for b in underfull if bins.items[b]) < capacity:
-                improved = False
-                break
-            while bins.items[source] and exchange(bins, lengths, source, underfull[at + 1:]):
+            while rooms.spare >= capacity and bins.items[source] and rooms.exchange(source):
                 improved = True
     return [items for items in bins.items if items]
 
 
-def exchange(bins: Bins, lengths: list[int], source: int, others: list[int]) -> bool:
-    """Make the exchange that fills another sequence most; False: none helps."""
-    own = sorted({lengths[i]: i for i in bins.items[source]}.items())
-    offers = [(size, (i,)) for size, i in own]
-    for k, i in enumerate(bins.items[source]):
-        offers += [(lengths[i] + lengths[j], (i, j)) for j in bins.items[source][k + 1:]]
-    best = None
-    for b in others:
-        free = bins.free[b]
-        if not free or free > bins.free[source]:
-            continue
-        for y, back in [(0, None), *((lengths[j], j) for j in bins.items[b])]:
-            for size, give in offers:
-                gain = size - y
-                if 0 < gain <= free and (len(give) == 1 or back is not None):
-                    # Whole moves first, then the exchange that leaves least room.
-                    rank = (back is None, gain - free, gain)
-                    if best is None or rank > best[0]:
-                        best = (rank, b, give, back, gain)
-        if best and best[0][:2] == (True, 0):
-            break
-    if best is None:
-        return False
-    _, b, give, back, gain = best
-    for i in give:
-        bins.items[source].remove(i)
-        bins.items[b].append(i)
-    if back is not None:
-        bins.items[b].remove(back)
-        bins.items[source].append(back)
-    bins.set_free(b, bins.free[b] - gain)
-    bins.set_free(source, bins.free[source] + gain)
-    return True
-
-
 def record(columns: list, schema: str) -> pa.RecordBatch:
     kinds = {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_()}
     names, types = zip(*(field.split() for field in schema.split(", ")))
