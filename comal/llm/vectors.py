@@ -243,6 +243,7 @@ def threshold_search(qid: np.ndarray, q: np.ndarray, vid: np.ndarray, x: np.ndar
     stops once a row at the current depth of every list could not reach its
     k-th best score."""
     top = TopK(len(q), k)
+    top.score = np.zeros(0, np.int64)
     exact = np.abs(x).max(initial=0) * np.abs(q).max(initial=0) * x.shape[1] < 2 ** 53
     scored = x.astype(np.float64) if exact else x
     rising = np.argsort(x, axis=0, kind="stable")
@@ -278,7 +279,7 @@ def threshold_search(qid: np.ndarray, q: np.ndarray, vid: np.ndarray, x: np.ndar
         found, names = np.concatenate(scores), np.concatenate(ids)
         order = np.lexsort((names, -found))[:k]
         top.query = np.append(top.query, np.full(len(order), i))
-        top.vec, top.score = np.append(top.vec, names[order]), np.append(top.score, found[order])
+        top.vec, top.score = np.append(top.vec, names[order]), np.append(top.score, found[order].astype(np.int64))
     return top
 
 
@@ -304,7 +305,7 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 2
             return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()),
                              "score": pa.array([], pa.int64())})
         top = threshold_search(qid, matrix(left["x"], np.int64), vid, matrix(right["x"], np.int64), k)
-        return pa.table({"query_id": qid[top.query], "vec_id": top.vec, "score": top.score.astype(np.int64)})
+        return pa.table({"query_id": qid[top.query], "vec_id": top.vec, "score": top.score})
 
     queries = asking.select("vec_id", "x", dealt("vec_id", groups).alias("g"), all_of(blocks).alias("b"))
     candidates = rows.select("vec_id", "x", dealt("vec_id", blocks).alias("b"), all_of(groups).alias("g"))

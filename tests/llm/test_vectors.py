@@ -56,3 +56,11 @@ def test_fewer_rows_than_asked_for_and_none(spark):
     for search in (nearest, exact_top_k):
         assert [(r.rank, r.vec_id) for r in search(few, F.col("vec_id") == 0, k=5).orderBy("rank").collect()] == [(1, 1), (2, 2)]
         assert search(few.limit(0), F.col("vec_id") == 0, k=5).count() == 0
+
+
+def test_large_scores_stay_exact(spark):
+    """Whole-number scores beyond 2**53 that differ in their last digits."""
+    rows = [(0, [3.0e6, 1.0]), (1, [3.0e6, 3.0]), (2, [3.0e6, 2.0]), (3, [3.0e6, 2.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = exact_top_k(vectors, F.col("vec_id") == 0, k=3).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(i, (256 * 3_000_000) ** 2 + 256 * 256 * y) for i, y in ((1, 3), (2, 2), (3, 2))]
