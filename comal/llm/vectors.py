@@ -150,24 +150,28 @@ def scan_lists(lists: Lists, qid: np.ndarray, q: np.ndarray, vid: np.ndarray, x:
     top = TopK(len(q), k)
     lq, lx = lists.lifted(q, query=True), lists.lifted(x)
     probed = np.argsort(lists.order(lq), axis=1) < lists.probes
-    size, steps = lx.shape[1], range(0, lx.shape[1], STEP_COLUMNS)
+    size = lx.shape[1]
     q_norm = (q * q).sum(axis=1)
+
+    def allowed(limit: np.ndarray, columns: int) -> np.ndarray:
+        """Largest distance over some columns that is not significantly beyond the limit."""
+        slack = (1 + CONFIDENCE / math.sqrt(columns)) ** 2 if columns < size else 1 + 1e-9
+        return (limit * slack + 1e-9) * (min(columns, size) / size)
+
     for one in np.unique(own):
         held, asking = np.flatnonzero(own == one), np.flatnonzero(probed[:, one])
         for at in range(0, len(asking), 256):
             some = asking[at:at + 256]
             limit = np.maximum(lists.norm + q_norm[some] - 2 * top.limit[some], 0)
-            a, b = np.repeat(np.arange(len(some)), len(held)), np.tile(held, len(some))
-            part = np.zeros(len(a))
-            for start in steps:
+            # The first columns of all pairs at once, then further ones of those that stay.
+            left, right = lq[some, :STEP_COLUMNS], lx[held, :STEP_COLUMNS]
+            part = (left ** 2).sum(axis=1)[:, None] + (right ** 2).sum(axis=1) - 2 * left @ right.T
+            a, b = np.nonzero(part <= allowed(limit, STEP_COLUMNS)[:, None])
+            part, b = part[a, b], held[b]
+            for start in range(STEP_COLUMNS, size, STEP_COLUMNS):
                 stop = min(start + STEP_COLUMNS, size)
-                if start == 0:
-                    left, right = lq[some, :stop], lx[held, :stop]
-                    part = ((left ** 2).sum(axis=1)[:, None] + (right ** 2).sum(axis=1) - 2 * left @ right.T).ravel()
-                else:
-                    part = part + ((lq[some[a], start:stop] - lx[b, start:stop]) ** 2).sum(axis=1)
-                slack = (1 + CONFIDENCE / math.sqrt(stop)) ** 2 if stop < size else 1 + 1e-9
-                stay = part * (size / stop) <= limit[a] * slack + 1e-9
+                part = part + ((lq[some[a], start:stop] - lx[b, start:stop]) ** 2).sum(axis=1)
+                stay = part <= allowed(limit, stop)[a]
                 a, b, part = a[stay], b[stay], part[stay]
             other = qid[some[a]] != vid[b]
             a, b = a[other], b[other]
