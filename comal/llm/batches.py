@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from comal.session import scratch_path
 
@@ -58,6 +58,12 @@ def list_array(values: np.ndarray, lengths: np.ndarray, kind: pa.DataType) -> pa
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps, which it does once
+    the driver has collected its garbage."""
+    spark.sparkContext._jvm.System.gc()
+
+
 class Written:
     """A large table written below the shared folder, for as long as it is
     needed: ``rows`` reads it, ``remove`` deletes it. Nothing that is still to

@@ -23,16 +23,19 @@ No step drops a possible link: each filter follows from the similarity."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comal.llm.batches import Written, list_array, text_slices, texts
+from comal.llm.batches import Written, free_shuffles, list_array, text_slices, texts
 from comal.session import bounded_broadcast, materialize
 
 WORDS = 5
+# Shares in which the tokens of all documents are shuffled.
+TOKEN_SHARES = 4
 # Odd multipliers that give each order of step 2.
 ORDERS = (1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
@@ -188,6 +191,19 @@ def pairs_apart(prefixes: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("a.id", "b.id").alias("a"), F.least("a.id", "b.id").alias("b")).distinct()
 
 
+def tokens_across(tokens: DataFrame) -> DataFrame:
+    """Tokens of ``tokens`` (root, token) that several groups hold. Nearly all
+    are held by one, and all are shuffled to find out; that is done for a share
+    of them at a time, so that their files don't lie on disk together."""
+    shares = []
+    for share in range(TOKEN_SHARES):
+        some = tokens.where(F.pmod("token", F.lit(TOKEN_SHARES)) == share)
+        held = some.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+        shares.append(materialize(held.where("low != high").select("token"), "across"))
+        free_shuffles(tokens.sparkSession)
+    return reduce(DataFrame.unionAll, shares)
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group of every document: ``doc_id``, ``n_shingles`` and
     ``component_id``, the smallest id reachable by links, itself included.
@@ -209,15 +225,14 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     sets = Written(full_sets(docs, ids), "sets")
     found = materialize(linked(near, sets.rows), "found")
     sets.remove()
+    free_shuffles(docs.sparkSession)
     roots = materialize(components(found), "roots")
     # Step 3. Tokens that reach over groups, and nodes that hold enough of them.
     grouped = nodes.select("id", "n").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     prefixes = shingled.rows.select("doc_id", "prefix", "n").join(
         bounded_broadcast(grouped.select(F.col("id").alias("doc_id"), "root")), "doc_id")
     tokens = prefixes.select("doc_id", "n", "root", F.explode("prefix").alias("token"))
-    across = materialize(tokens.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-                         .where("low != high").select("token"), "across")
-    left = tokens.join(bounded_broadcast(across), "token").groupBy("doc_id", "n", "root").count().where(
+    left = tokens.join(bounded_broadcast(tokens_across(tokens)), "token").groupBy("doc_id", "n", "root").count().where(
         F.col("count") >= least_shared(overlap(F.col("n"))))
     left = materialize(left.select(F.col("doc_id").alias("id"), "root"), "left")
     shingled.remove()
