@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comal.functions.money import net_amount
 from comal.functions.text import name_key, room_rank
 from comal.functions.timefmt import report_stamp
 from comal.operators.kitchen import KEY2, destination_pivot, production_by_key
@@ -78,6 +79,41 @@ def write_by_day(report: DataFrame, path: str) -> DataFrame:
     return written().select(*report.columns).orderBy(*report_order())
 
 
+def monthly_kitchen_report(
+    plan_lines: DataFrame,
+    production: DataFrame,
+    production_lines: DataFrame,
+    products: DataFrame,
+    store_items: DataFrame,
+    destinations: DataFrame,
+) -> DataFrame:
+    """Per month and room: planned, actual and not produced, the net cost of
+    what was not produced, and the quantity shipped to each destination.
+
+    The three tables are stacked and summed per destination before anything is
+    shuffled; rows of unknown products are left out."""
+    costs = store_items.select("plu", "gross_cost")
+    items = bounded_broadcast(products.select("product_id", "plu", "room").join(costs, "plu", "left"))
+    amounts = ("planned", "actual", "not_produced", "shipped")
+
+    def part(df: DataFrame, destination: str | None = None, **given: str) -> DataFrame:
+        to = F.col(destination) if destination else F.lit(None).cast("bigint")
+        sums = [(F.col(given[a]) if a in given else F.lit(0)).cast("bigint").alias(a) for a in amounts]
+        return df.select("day", "product_id", to.alias("destination_id"), *sums)
+
+    rows = part(plan_lines, planned="quantity").unionByName(
+        part(production, actual="actual", not_produced="not_produced")
+    ).unionByName(part(production_lines, "destination_id", shipped="quantity"))
+    cost = F.col("not_produced") * F.coalesce("gross_cost", F.lit(0).cast("decimal(18,2)"))
+    sums = rows.join(items, "product_id").groupBy(F.trunc("day", "month").alias("month"), "room", "destination_id").agg(
+        *[F.sum(a).alias(a) for a in amounts], F.sum(cost).alias("cost"))
+    names = bounded_broadcast(destinations.select("destination_id", F.col("name").alias("destination")))
+    shipment = F.when(F.col("destination_id").isNotNull(), F.struct("destination_id", "destination", F.col("shipped").alias("quantity")))
+    return sums.join(names, "destination_id", "left").groupBy("month", "room").agg(
+        *[F.sum(a).alias(a) for a in amounts[:3]], net_amount(F.sum("cost")).cast("decimal(28,2)").alias("not_produced_cost"),
+        F.sort_array(F.collect_list(shipment)).alias("shipments"))
+
+
 # Labels of the report's columns in files for people.
 LABELS = {"day": "Fecha", "plu": "PLU", "name": "Producto", "room": "Cuarto", "package": "Envase"}
 TOTAL_LABELS = {"planned": "Total Planificado", "actual": "Total Real", "not_produced": "No Producido",

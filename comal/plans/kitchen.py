@@ -131,6 +131,14 @@ def production_report_file(spark: SparkSession, root: str, start: str, end: str,
     return R.read_labelled(spark, out)
 
 
+def monthly_kitchen_report(spark: SparkSession, root: str) -> DataFrame:
+    """The kitchen's month per room, with the cost of missing food and what
+    each destination got."""
+    t = Tables(spark, root)
+    return R.monthly_kitchen_report(
+        t.plan_lines, t.production, t.production_lines, t.products, t.store_items, t.destinations)
+
+
 def kitchen_peak_load(spark: SparkSession, root: str) -> DataFrame:
     """Per day and room: how many products were in preparation at once at the
     busiest moment, and from when."""
@@ -346,3 +354,24 @@ SELECT day, room, (SELECT count(*) FROM r WHERE r.day = load.day AND r.room = lo
        max(load)::BIGINT AS peak, arg_min(s, (-load, s)) AS peak_start
 FROM load GROUP BY day, room
 """
+
+MONTHLY_KITCHEN_REPORT_SQL = """
+WITH i AS (SELECT p.product_id, p.room, coalesce(s.gross_cost, 0) AS gross_cost
+           FROM products p LEFT JOIN store_items s ON s.plu = p.plu),
+f AS (SELECT day, product_id, NULL AS d, quantity AS planned, 0 AS actual, 0 AS missing, 0 AS shipped FROM plan_lines
+      UNION ALL SELECT day, product_id, NULL, 0, actual, not_produced, 0 FROM production
+      UNION ALL SELECT day, product_id, destination_id, 0, 0, 0, quantity FROM production_lines),
+m AS (SELECT date_trunc('month', day)::DATE AS month, room, d, planned, actual, missing, shipped,
+             CAST(missing * gross_cost * 100 AS HUGEINT) AS cents
+      FROM f JOIN i USING (product_id)),
+t AS (SELECT month, room, sum(planned)::BIGINT AS planned, sum(actual)::BIGINT AS actual,
+             sum(missing)::BIGINT AS not_produced, sum(cents)::HUGEINT * 100 AS cents
+      FROM m GROUP BY month, room),
+s AS (SELECT month, room, list({'destination_id': d, 'destination': name, 'quantity': quantity} ORDER BY d) AS shipments
+      FROM (SELECT month, room, d, sum(shipped)::BIGINT AS quantity FROM m WHERE d IS NOT NULL GROUP BY ALL)
+      LEFT JOIN destinations ON destination_id = d GROUP BY month, room)
+SELECT month, room, planned, actual, not_produced,
+       CAST(CAST(sign(cents) * ((2 * abs(cents) + 119) // 238) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(28,2)) AS not_produced_cost,
+       coalesce(shipments, []) AS shipments
+FROM t LEFT JOIN s USING (month, room)
+"""

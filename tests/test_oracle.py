@@ -75,6 +75,7 @@ CASES = [
     (PX.plan_batch_upsert, PX.PLAN_BATCH_UPSERT_SQL),
     (PX.plan_revisions, PX.PLAN_REVISIONS_SQL),
     (PK.kitchen_peak_load, PK.KITCHEN_PEAK_LOAD_SQL),
+    (PK.monthly_kitchen_report, PK.MONTHLY_KITCHEN_REPORT_SQL),
     (PS.bought_together, PS.BOUGHT_TOGETHER_SQL),
     (PS.sales_reconciliation, PS.SALES_RECONCILIATION_SQL),
     (PS.weekly_plan_suggestion, PS.WEEKLY_PLAN_SUGGESTION_SQL),

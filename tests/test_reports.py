@@ -100,3 +100,26 @@ def test_report_files_hold_the_range_report(spark, sf01, workdir):
     assert sorted(rows) == sorted(want) and rows
     heads = {open(f, encoding="utf-8").readline().split(";")[0] for f in glob.glob(f"{workdir}/range/part-*")}
     assert heads == {"Fecha"}
+
+
+def test_monthly_report_of_a_small_month(spark):
+    """Costs are summed before the tax comes off and the cent is rounded:
+    3 x 1.00 / 1.19 = 2.52, not 3 x 0.84."""
+    import datetime as dt
+    from decimal import Decimal
+
+    from comal.operators import reports as R
+    from comal.schemas import DESTINATIONS, PLAN_LINES, PRODUCTION, PRODUCTS, STORE_ITEMS
+
+    one, two, later = dt.date(2026, 4, 8), dt.date(2026, 4, 30), dt.date(2026, 5, 1)
+    make = spark.createDataFrame
+    found = R.monthly_kitchen_report(
+        make([(one, 1, 1, 5), (two, 1, 2, -1), (later, 2, 1, 0), (one, 9, 1, 99)], PLAN_LINES),
+        make([(one, 1, 4, 1, None, None, None, None, None), (two, 1, 2, 2, None, None, None, None, None)], PRODUCTION),
+        make([(one, 1, 2, 3), (two, 1, 2, 4), (two, 1, 7, 1)], PLAN_LINES),
+        make([(1, "1", "UNO", "Frío", None), (2, "2", "DOS", "Caliente", None)], PRODUCTS),
+        make([("1", "UNO", Decimal("1.00"), None, None, None)], STORE_ITEMS),
+        make([(2, "Sala", True)], DESTINATIONS)).orderBy("month").collect()
+    assert [(r.month, r.room, r.planned, r.actual, r.not_produced, r.not_produced_cost, [tuple(s) for s in r.shipments]) for r in found] == [
+        (dt.date(2026, 4, 1), "Frío", 4, 6, 3, Decimal("2.52"), [(2, "Sala", 7), (7, None, 1)]),
+        (later, "Caliente", 0, 0, 0, Decimal("0.00"), [])]
