@@ -16,11 +16,12 @@ from comal.llm.batches import list_array, text_slices, texts
 from comal.llm.copies import components, shingles
 from comal.session import bounded_broadcast, materialize
 
-# A line on at least this share of a site's pages is boilerplate, provided
-# that it stands on at least MIN_PAGES of them.
+# A line on at least this share of a site's pages is boilerplate.
 MAX_RATIO = 0.01
+# A share means little on few pages, so the line must also stand on MIN_PAGES
+# of them, or on half of the site (HIGH_RATIO, LEAST_PAGES or more) if that is
+# less. See least_pages.
 MIN_PAGES = 5
-# On small sites, fewer pages suffice if they are this share of the site.
 HIGH_RATIO = 0.5
 LEAST_PAGES = 2
 # Sites with boilerplate that are looked up by broadcast; more are joined.
@@ -34,8 +35,17 @@ MULTIPLIERS = np.random.default_rng(1).integers(1 << 32, size=SKETCH, dtype=np.u
 
 
 def line_keys(text: Column) -> Column:
-    """A hash per line, blanks at its ends left out; null for blank lines."""
-    return F.transform(F.split(text, "\n"), lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
+    """A hash per line, blanks at its ends left out; null for lines without a
+    letter or digit, such as closing brackets, which belong to what is around
+    them."""
+    return F.transform(F.split(text, "\n"), lambda line: F.when(line.rlike(r"[\p{L}\p{N}]"), F.xxhash64(F.trim(line))))
+
+
+def least_pages(total: Column, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> Column:
+    """Pages that a line must stand on to be boilerplate, for a site of
+    ``total`` pages. The number never falls as a site grows."""
+    few = F.least(F.lit(min_pages), F.greatest(F.lit(LEAST_PAGES), HIGH_RATIO * total))
+    return F.greatest(few, max_ratio * total)
 
 
 def least_shingles(text: str) -> np.ndarray:
@@ -109,8 +119,7 @@ def site_boilerplate(docs: DataFrame, site_col: str, text_col: str = "text", max
         F.col("n") >= min(min_pages, LEAST_PAGES))
     return (
         counts.alias("c").join(totals.alias("t"), F.col("c.site").eqNullSafe(F.col("t.site")))
-        .where(((F.col("n") >= min_pages) & (F.col("n") >= max_ratio * F.col("total"))) | (
-            F.col("n") >= F.greatest(F.lit(LEAST_PAGES), HIGH_RATIO * F.col("total"))))
+        .where(F.col("n") >= least_pages(F.col("total"), max_ratio, min_pages))
         .groupBy(F.col("c.site").alias("site")).agg(F.collect_list("line").alias("lines"))
     )
 
@@ -120,20 +129,24 @@ def drop_site_boilerplate(docs: DataFrame, site_col: str = "source", text_col: s
     """``docs`` with boilerplate lines taken out of ``text_col``.
 
     All columns and rows stay; ``_lines`` and ``_dropped`` count the lines of
-    the text and those taken out. Null stays null, an empty text has one
-    (blank) line, and blank lines are never boilerplate."""
+    the text and those taken out, and replace columns of these names. Null
+    stays null, an empty text has one (blank) line, and lines without a letter
+    or digit are never boilerplate."""
     found = materialize(site_boilerplate(docs, site_col, text_col, max_ratio, min_pages), "site-boilerplate")
-    found = found.select(F.col("site").alias("_site"), F.col("lines").alias("_boilerplate"))
+    found = found.select(F.col("site").alias("found_site"), F.col("lines").alias("boilerplate"))
+    keyed = docs.select(F.struct("*").alias("row"), docs[site_col].alias("site"), docs[text_col].alias("text"))
+    lines = F.split("text", "\n")
     kept = F.filter(
-        F.arrays_zip(F.split(text_col, "\n").alias("line"), line_keys(F.col(text_col)).alias("key")),
-        lambda x: F.coalesce(~F.array_contains(F.col("_boilerplate"), x["key"]), F.lit(True)),
+        F.arrays_zip(lines.alias("line"), line_keys(F.col("text")).alias("key")),
+        lambda x: F.coalesce(~F.array_contains(F.col("boilerplate"), x["key"]), F.lit(True)),
     )
-    return (
-        docs.join(bounded_broadcast(found, BROADCAST_SITES), docs[site_col].eqNullSafe(F.col("_site")), "left")
-        .withColumn("_lines", F.coalesce(F.size(F.split(text_col, "\n")), F.lit(0)))
-        .withColumn("_kept", F.when(F.col("_boilerplate").isNull(), F.split(text_col, "\n")).otherwise(
-            F.transform(kept, lambda x: x["line"])))
-        .withColumn("_dropped", F.when(F.col(text_col).isNull(), 0).otherwise(F.col("_lines") - F.size("_kept")))
-        .withColumn(text_col, F.when(F.col("_dropped") > 0, F.array_join("_kept", "\n")).otherwise(F.col(text_col)))
-        .select(*docs.columns, "_lines", "_dropped")
+    judged = (
+        keyed.join(bounded_broadcast(found, BROADCAST_SITES), F.col("site").eqNullSafe(F.col("found_site")), "left")
+        .withColumn("lines", F.coalesce(F.size(lines), F.lit(0)))
+        .withColumn("kept", F.when(F.col("boilerplate").isNull(), lines).otherwise(F.transform(kept, lambda x: x["line"])))
+        .withColumn("dropped", F.when(F.col("text").isNull(), 0).otherwise(F.col("lines") - F.size("kept")))
+        .withColumn("rest", F.when(F.col("dropped") > 0, F.array_join("kept", "\n")).otherwise(F.col("text")))
     )
+    columns = [c for c in docs.columns if c not in ("_lines", "_dropped")]
+    return judged.select(*[F.col("rest" if c == text_col else f"row.`{c}`").alias(c) for c in columns],
+                         F.col("lines").alias("_lines"), F.col("dropped").alias("_dropped"))

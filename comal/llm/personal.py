@@ -23,10 +23,14 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 KINDS = ("email", "ip", "card", "phone", "identifier")
-# What may be an identifier of unknown form: 5 or more digits among 6 to 40
-# letters, digits and joining characters.
-IDENTIFIER = r"(?<![A-Za-z0-9])(?=(?:[A-Za-z/-]{0,8}[0-9]){5})[A-Za-z0-9][A-Za-z0-9/-]{5,39}(?![A-Za-z0-9])"
-CONTEXT = 40
+# What may be an identifier of unknown form: 6 or more letters, digits and
+# joining characters, with 5 digits near its start.
+IDENTIFIER = r"(?<![A-Za-z0-9])(?=(?:[A-Za-z/-]{0,8}[0-9]){5})[A-Za-z0-9][A-Za-z0-9/-]{5,}+"
+# The last two words of a text read backwards, where a third part follows.
+WORD, GAP = r"[\p{L}\p{N}]++", r"[^\p{L}\p{N}]"
+LAST_WORDS = f"^({GAP}*+{WORD}{GAP}++{WORD})(?s:.)"
+# Characters first searched for those words; longer words take more.
+NEARBY = (40, 1000, 30_000)
 ROUNDS = 3
 # A pattern is trusted with this confidence and this many different seeds.
 CONFIDENCE = 0.9
@@ -55,12 +59,26 @@ def known_entities(text: Column) -> Column:
     return F.concat(S.find(text, EMAIL, "email", 0), ip, card, phone)
 
 
+def words_before(text: Column, start: Column) -> Column:
+    """The two words before a place, whatever their length, with the signs
+    around them; empty where fewer than two stand there."""
+
+    def within(size: Column) -> Column:
+        part = F.reverse(F.substring(text, start - size + 1, size))
+        # A blank stands for the beginning of the text.
+        return F.regexp_extract(F.when(size == start, F.concat(part, F.lit(" "))).otherwise(part), LAST_WORDS, 1)
+
+    found = within(start)
+    for near in reversed(NEARBY):
+        nearby = within(F.least(start, F.lit(near)))
+        found = F.when((start <= near) | (nearby != ""), nearby).otherwise(found)
+    return F.trim(F.regexp_replace(F.reverse(found), r"\s+", " "))
+
+
 def with_pattern(text: Column, spans: Column) -> Column:
     """Each span with the two words before it, in lower case, digits as 0."""
-    before = lambda s: F.substring(text, F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1,
-                                   F.least(s["start"], F.lit(CONTEXT)))
-    return F.transform(spans, lambda s: F.struct(s.alias("span"), F.regexp_replace(F.lower(
-        F.regexp_extract(before(s), r"([^\s]+\s+[^\s]+)\s*$", 1)), "[0-9]", "0").alias("pattern")))
+    return F.transform(spans, lambda s: F.struct(s.alias("span"), F.regexp_replace(
+        F.lower(words_before(text, s["start"])), "[0-9]", "0").alias("pattern")))
 
 
 def trusted_patterns(links: DataFrame) -> DataFrame:
@@ -128,13 +146,16 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with personal data in ``text_col`` replaced by its kind in
-    angle brackets. All rows and columns stay; null stays null."""
-    keyed = docs.withColumn("_text_key", F.xxhash64(text_col))
-    found = find_personal_data(keyed, id_col, text_col, keep=("_text_key",)).where(F.size("discovered") > 0)
+    angle brackets. All rows and columns stay, whatever their names; null stays
+    null, and rows without an id are masked like others."""
+    keyed = docs.select(F.struct("*").alias("row"), docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"),
+                        F.xxhash64(docs[text_col]).alias("text_key"))
+    found = find_personal_data(keyed, "id", "text", keep=("text_key",)).where(F.size("discovered") > 0)
     # Known entities are found again in place; only discovered ones are joined.
-    found = materialize(found.select(F.col("doc_id").alias("_id"), F.col("_text_key").alias("_key"), F.col(
-        "discovered").alias("_discovered")).dropDuplicates(["_id", "_key"]), "discovered")
-    joined = keyed.join(bounded_broadcast(found), (F.col("_id") == keyed[id_col]) & (
-        F.col("_key") == F.col("_text_key")), "left")
-    joined = joined.withColumn("_spans", F.concat(known_entities(F.col(text_col)), F.coalesce("_discovered", S.no_spans())))
-    return joined.withColumn(text_col, S.mask(F.col(text_col), F.coalesce("_spans", S.no_spans()))).select(*docs.columns)
+    found = materialize(found.select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"),
+                                     "discovered").dropDuplicates(["found_id", "found_key"]), "discovered")
+    joined = keyed.join(bounded_broadcast(found), F.col("id").eqNullSafe(F.col("found_id")) & (
+        F.col("text_key") == F.col("found_key")), "left")
+    spans = F.concat(known_entities(F.col("text")), F.coalesce("discovered", S.no_spans()))
+    masked = joined.withColumn("spans", spans).withColumn("masked", S.mask(F.col("text"), F.coalesce("spans", S.no_spans())))
+    return masked.select(*[F.col("masked" if c == text_col else f"row.`{c}`").alias(c) for c in docs.columns])

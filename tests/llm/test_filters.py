@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from comal.llm.lines import drop_site_boilerplate
+from comal.llm.lines import drop_site_boilerplate, least_pages
 from comal.llm.quality import kth_largest, resample
 from comal.llm.toxicity import score_toxicity, train_toxicity
 
@@ -101,3 +101,20 @@ def test_pipeline_hands_documents_on(spark, data_dir):
     packed = corpus_pipeline.pack(spark, docs, root)
     assert packed.select("doc_id").distinct().count() == before
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 1024").isEmpty()
+
+
+def test_closing_brackets_and_clashing_columns_stay(spark):
+    """The programs are made up for the test."""
+    code = [(i, f"int f{i}() {{\nreturn {i};\n}}", "a", "x", "y", 1, 2) for i in range(3)]
+    code += [(9, "}\n" * 50_000 + "end", "a", "x", "y", 1, 2)] * 2
+    docs = spark.createDataFrame(
+        code, "doc_id long, text string, source string, site string, boilerplate string, kept int, _kept int")
+    out = drop_site_boilerplate(docs)
+    assert out.columns == [*docs.columns, "_lines", "_dropped"]
+    assert sorted(r[:7] for r in out.collect()) == sorted(code)
+    assert drop_site_boilerplate(docs.limit(0)).isEmpty()
+
+
+def test_least_pages_never_falls_as_a_site_grows(spark):
+    needed = [r.n for r in spark.range(1, 3000).orderBy("id").select(least_pages(F.col("id")).alias("n")).collect()]
+    assert needed == sorted(needed) and needed[0] == 2 and round(needed[-1], 6) == 29.99

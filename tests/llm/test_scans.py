@@ -6,7 +6,9 @@ from __future__ import annotations
 import random
 import re
 
-from comal.llm.personal import find_personal_data, mask_personal_data
+from pyspark.sql import functions as F
+
+from comal.llm.personal import find_personal_data, mask_personal_data, words_before
 from comal.llm.secrets import find_secrets, mostly_random
 
 PARTS = ["password=", 'token: "', "API_KEY = ", "secret", " ", "\n", "AKIA", "ABCDEFGH12345678", "deadbeef01234567", "abc",
@@ -119,3 +121,30 @@ def test_context_discovers_identifiers_and_masking_hides_all(documents):
     assert text[0] == "Please contact member id <ip> today"
     assert text[12] == "Please contact member id <identifier> today"
     assert (text[14], text[15]) == (None, "")
+
+
+def test_contexts_and_identifiers_of_any_length(spark):
+    """The membership numbers and card numbers are made up for the tests."""
+    long_word = "verzekeringsmaatschappij" * 3
+    cards = [f"411111111111{i:03d}" for i in range(30)]
+    known = [f"{c}{d}" for c in cards for d in range(10) if luhn(f"{c}{d}")]
+    unseen = "12345-" * 12 + "X"
+    texts = [f"by {long_word} {long_word}: {k} today" for k in known] + [f"by {long_word} {long_word}: {unseen} today"]
+    docs = spark.createDataFrame([(None, t, "k", 1) for t in texts], "doc_id long, text string, _text_key string, row int")
+    out = mask_personal_data(docs)
+    assert out.columns == docs.columns
+    assert {r.text for r in out.collect()} == {
+        f"by {long_word} {long_word}: <{kind}> today" for kind in ("card", "identifier")}
+
+
+def test_words_before_a_place(spark):
+    def expected(text: str) -> str:
+        found = re.search(r"([^\W_]+[\W_]+[^\W_]+[\W_]*)$", text)
+        return re.sub(r"\s+", " ", found[1]).strip(" ") if found else ""
+
+    rng = random.Random(5)
+    texts = ["", "one", "one two", "a" * 50_000 + " b ", "x " + "y" * 2000 + " no.: ", "a b" + " -" * 30_000]
+    texts += ["".join(rng.choice(["ab", "é", " ", "\n", ":", "9", "w" * 45]) for _ in range(12)) for _ in range(200)]
+    rows = spark.createDataFrame([(t, len(t)) for t in texts], "text string, start int")
+    out = rows.select("text", words_before(F.col("text"), F.col("start")).alias("words")).collect()
+    assert all(r.words == expected(r.text) for r in out)
