@@ -176,12 +176,14 @@ def pairs_apart(prefixes: DataFrame) -> DataFrame:
     """Pairs (a, b) of different groups that share a prefix token under both
     orders and whose sizes and bitmaps allow a link. For each token, only nodes outside
     its largest group look for partners, so that a large group is not compared
-    with itself."""
+    with itself. Most tokens stand in one group by now; they are left out before
+    bitmaps and prefixes are shuffled."""
     held = prefixes.select("id", "root", "n", "two", "bits", F.explode("one").alias("token"))
-    groups = held.groupBy("token", "root").count().groupBy("token").agg(
+    groups = prefixes.select("root", F.explode("one").alias("token")).groupBy("token", "root").count().groupBy("token").agg(
         F.max(F.struct("count", "root")).alias("most"), F.count(F.lit(1)).alias("groups"))
-    groups = groups.where("groups > 1").select("token", F.col("most.root").alias("main"))
-    a, b = held.alias("a"), held.join(groups, "token").where("root != main").alias("b")
+    groups = materialize(groups.where("groups > 1").select("token", F.col("most.root").alias("main")), "token-groups")
+    held = held.join(bounded_broadcast(groups), "token")
+    a, b = held.alias("a"), held.where("root != main").alias("b")
     differing = sum(F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(BITMAP_WORDS))
     pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.root") != F.col("b.root"))
                    & ((F.col("a.root") == F.col("b.main")) | (F.col("a.id") < F.col("b.id")))
@@ -247,6 +249,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     now = roots.select("id", F.col("root").alias("now"))
     prefixes = prefixes.join(now, "id", "left").withColumn("root", F.coalesce("now", "id")).drop("now")
     prefixes = prefixes.join(sets.rows.select("id", "bits"), "id")
+    free_shuffles(docs.sparkSession)
     pairs = materialize(pairs_apart(materialize(prefixes, "prefixes")), "pairs")
     roots = regrouped(roots, materialize(linked(pairs, sets.rows), "found"))
     sets.remove()
