@@ -164,6 +164,7 @@ def rare_prefixes(sets: DataFrame) -> DataFrame:
     held = sets.select("id", "root", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
     common = held.groupBy("token").agg(F.count(F.lit(1)).alias("df"), F.min("root").alias("low"), F.max("root").alias("high"))
     common = materialize(common.where("low != high").select("token", "df"), "common")
+    free_shuffles(sets.sparkSession)
     lists = held.join(bounded_broadcast(common), "token").groupBy("id", "root", "n").agg(
         F.collect_list(F.struct("df", "token")).alias("t"), (F.sum("df") / F.col("n")).alias("typical"))
     size = F.col("n") - overlap(F.col("n")) + 1 - (F.col("n") - F.size("t"))
@@ -248,7 +249,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     # Step 5. Pairs that are still apart.
     now = roots.select("id", F.col("root").alias("now"))
     prefixes = prefixes.join(now, "id", "left").withColumn("root", F.coalesce("now", "id")).drop("now")
-    prefixes = prefixes.join(sets.rows.select("id", "bits"), "id")
+    # Half as long tokens do for a filter: a clash only lets a pair through.
+    prefixes = prefixes.join(sets.rows.select("id", "bits"), "id").withColumn("two", F.transform("two", lambda t: F.hash(t)))
     free_shuffles(docs.sparkSession)
     pairs = materialize(pairs_apart(materialize(prefixes, "prefixes")), "pairs")
     roots = regrouped(roots, materialize(linked(pairs, sets.rows), "found"))
