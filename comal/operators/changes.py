@@ -142,6 +142,11 @@ def plan_changes(items: DataFrame) -> DataFrame:
     return plan_entries(items).groupBy(*KEY3).agg(F.max_by("quantity", "_order").alias("quantity"), F.max("_order").alias("_order"))
 
 
+def as_line_state(lines: DataFrame, order: str) -> DataFrame:
+    """Original lines: their ordering key, with the fields ``order``, is empty."""
+    return lines.select(*KEY3, "quantity", F.lit(None).cast(f"struct<{order}>").alias("_order"))
+
+
 def merge_plan_lines(current: DataFrame, changes: DataFrame) -> DataFrame:
     """Next plan lines: a change replaces the line when its ordering key is
     newer than the one the line carries (lines without one are original and
@@ -171,8 +176,11 @@ def judge_events(
 ) -> DataFrame:
     """Events (one per seq) with the first reason for rejection, if any: missing day, missing product, unknown product,
     unknown kind, unknown cook, bad destination. Quantity text never causes
-    rejection."""
-    one = events.dropDuplicates(["seq"])
+    rejection.
+
+    Events are dealt by seq before repeats are dropped: there are few, and
+    looking for them in each input file first would sort all events twice."""
+    one = events.repartition("seq").dropDuplicates(["seq"])
     hired = bounded_broadcast(cooks.select("cook_id").distinct().withColumn("_hired", F.lit(True)))
     known = bounded_broadcast(products.select("product_id").distinct().withColumn("_known", F.lit(True)))
     is_finish = F.col("kind") == "finish"

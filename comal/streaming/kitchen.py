@@ -76,7 +76,7 @@ def plan_batch_stream(
     ``out/plan_lines`` (day-partitioned, rewritten for touched days after each
     micro-batch); rejected batches go to ``out/quarantine``."""
     store = S.DayStore(spark, out)
-    store.seed("plan_lines", C.merge_plan_lines(tables.plan_lines, _empty_plan_changes(spark)))
+    store.seed("plan_lines", C.as_line_state(tables.plan_lines, "seq bigint, item bigint, entry bigint"))
     store.publish()
     dest_ids = C.known_ids(tables.destinations, "destination_id")
     products = tables.products.select("product_id").distinct()
@@ -99,14 +99,6 @@ def plan_batch_stream(
     return _start(stream, apply, checkpoint, trigger, "plan_batch_stream")
 
 
-def _empty_plan_changes(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [],
-        "day date, product_id bigint, destination_id bigint, quantity bigint, "
-        "_order struct<seq:bigint,item:bigint,entry:bigint>",
-    )
-
-
 def current_plan(spark: SparkSession, out: str) -> DataFrame:
     return S.DayStore(spark, out).read("plan_lines").select(*C.KEY3, "quantity")
 
@@ -114,19 +106,11 @@ def current_plan(spark: SparkSession, out: str) -> DataFrame:
 # ------------------------------------------------------------ production events
 
 
-def _empty_line_changes(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [],
-        "day date, product_id bigint, destination_id bigint, quantity bigint, "
-        "_order struct<seq:bigint,entry:bigint>",
-    )
-
-
 def _event_merge(spark: SparkSession, tables: KitchenTables, out: str, store: S.DayStore):
     """Micro-batch function applying events to production and its lines in
     ``store``, which the caller publishes; returns the touched days."""
     store.seed("production", C.as_production_state(tables.production))
-    store.seed("production_lines", C.merge_plan_lines(tables.production_lines, _empty_line_changes(spark)))
+    store.seed("production_lines", C.as_line_state(tables.production_lines, "seq bigint, entry bigint"))
     dest_ids = C.known_ids(tables.destinations, "destination_id")
 
     def apply(batch: DataFrame, batch_id: int) -> list:
