@@ -28,8 +28,10 @@ TRAINING_ROWS = 20_000
 WANTED_RECALL = 0.98
 # Columns added per step, and how many standard errors a partial distance must
 # lie beyond the limit before a candidate is given up.
-STEP_COLUMNS = 16
+STEP_COLUMNS = 32
 CONFIDENCE = 2.1
+# Queries that meet a block at a time.
+SOME_QUERIES = 256
 RESULT = "query_id long, vec_id long, score double"
 
 
@@ -77,10 +79,9 @@ def best(found: DataFrame, k: int) -> DataFrame:
 class TopK:
     """The k best (score, id) of each query so far."""
 
-    def __init__(self, queries: int, k: int):
+    def __init__(self, k: int):
         self.k = k
         self.query, self.vec, self.score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-        self.limit = np.full(queries, -np.inf)
 
     def add(self, query: np.ndarray, vec: np.ndarray, score: np.ndarray) -> None:
         query, vec = np.concatenate([self.query, query]), np.concatenate([self.vec, vec])
@@ -90,8 +91,7 @@ class TopK:
         first = np.searchsorted(query, query)
         place = np.arange(len(query)) - first
         keep = order[place < self.k]
-        self.limit[query[place == self.k - 1]] = score[order[place == self.k - 1]]
-        self.query, self.vec, self.score = np.concatenate([query[place < self.k]]), vec[keep], score[keep]
+        self.query, self.vec, self.score = query[place < self.k], vec[keep], score[keep]
 
 
 @dataclass
@@ -144,10 +144,12 @@ def train_lists(sample: np.ndarray, norm: float, rows: int, k: int) -> Lists:
 
 def scan_lists(lists: Lists, qid: np.ndarray, q: np.ndarray, vid: np.ndarray, x: np.ndarray, own: np.ndarray,
                k: int) -> TopK:
-    """Search one block. Per list, distances grow by a few columns at a time;
-    after each step a candidate goes when its partial distance, scaled to all
-    columns, lies significantly beyond the query's k-th best."""
-    top = TopK(len(q), k)
+    """Search one block. Distances to the probed lists' rows grow by a few
+    columns at a time; after each step a candidate goes when its partial
+    distance, scaled to all columns, lies significantly beyond the k-th best of
+    the rows that look nearest so far. While many pairs are left, columns are
+    added to all at once."""
+    top = TopK(k)
     lq, lx = lists.lifted(q, query=True), lists.lifted(x)
     probed = np.argsort(lists.order(lq), axis=1) < lists.probes
     size = lx.shape[1]
@@ -158,24 +160,29 @@ def scan_lists(lists: Lists, qid: np.ndarray, q: np.ndarray, vid: np.ndarray, x:
         slack = (1 + CONFIDENCE / math.sqrt(columns)) ** 2 if columns < size else 1 + 1e-9
         return (limit * slack + 1e-9) * (min(columns, size) / size)
 
-    for one in np.unique(own):
-        held, asking = np.flatnonzero(own == one), np.flatnonzero(probed[:, one])
-        for at in range(0, len(asking), 256):
-            some = asking[at:at + 256]
-            limit = np.maximum(lists.norm + q_norm[some] - 2 * top.limit[some], 0)
-            # The first columns of all pairs at once, then further ones of those that stay.
-            left, right = lq[some, :STEP_COLUMNS], lx[held, :STEP_COLUMNS]
-            part = (left ** 2).sum(axis=1)[:, None] + (right ** 2).sum(axis=1) - 2 * left @ right.T
-            a, b = np.nonzero(part <= allowed(limit, STEP_COLUMNS)[:, None])
-            part, b = part[a, b], held[b]
-            for start in range(STEP_COLUMNS, size, STEP_COLUMNS):
-                stop = min(start + STEP_COLUMNS, size)
-                part = part + ((lq[some[a], start:stop] - lx[b, start:stop]) ** 2).sum(axis=1)
-                stay = part <= allowed(limit, stop)[a]
-                a, b, part = a[stay], b[stay], part[stay]
-            other = qid[some[a]] != vid[b]
-            a, b = a[other], b[other]
-            top.add(some[a], vid[b], np.einsum("ij,ij->i", q[some[a]], x[b]))
+    for at in range(0, len(q), SOME_QUERIES):
+        some = slice(at, at + SOME_QUERIES)
+        alive = probed[some][:, own] & (qid[some, None] != vid)
+        part, limit, stop = np.zeros(alive.shape), np.full(len(alive), np.inf), 0
+        while stop < size and np.count_nonzero(alive) > alive.size / 32:
+            start, stop = stop, min(stop + STEP_COLUMNS, size)
+            left, right = lq[some, start:stop], lx[:, start:stop]
+            part += (right ** 2).sum(axis=1) - 2 * left @ right.T
+            part += (left ** 2).sum(axis=1)[:, None]
+            part[~alive] = np.inf
+            if len(x) >= k:
+                near = np.argpartition(part, k - 1, axis=1)[:, :k]
+                score = np.where(np.take_along_axis(alive, near, axis=1), np.einsum("ij,ikj->ik", q[some], x[near]), -np.inf)
+                limit = np.minimum(limit, np.maximum(lists.norm + q_norm[some] - 2 * score.min(axis=1), 0))
+            alive = part <= np.where(limit < np.inf, allowed(limit, stop), np.finfo(float).max)[:, None]
+        a, b = np.nonzero(alive)
+        part = part[a, b]
+        while stop < size:
+            start, stop = stop, min(stop + STEP_COLUMNS, size)
+            part = part + ((lq[at + a, start:stop] - lx[b, start:stop]) ** 2).sum(axis=1)
+            stay = part <= allowed(limit, stop)[a]
+            a, b, part = a[stay], b[stay], part[stay]
+        top.add(at + a, vid[b], np.einsum("ij,ij->i", q[at + a], x[b]))
     return top
 
 
@@ -229,7 +236,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         qid, vid = left["vec_id"].to_numpy(), right["vec_id"].to_numpy()
         if not len(qid) or not len(vid):
-            top = TopK(0, k)
+            top = TopK(k)
         else:
             top = scan_lists(lists, qid, matrix(left["x"]), vid, matrix(right["x"]), right["list"].to_numpy(), k)
         return pa.table({"query_id": qid[top.query] if len(qid) else top.query, "vec_id": top.vec, "score": top.score})
@@ -246,7 +253,7 @@ def threshold_search(qid: np.ndarray, q: np.ndarray, vid: np.ndarray, x: np.ndar
     the end that suits the sign of its weight, scores the rows it meets, and
     stops once a row at the current depth of every list could not reach its
     k-th best score."""
-    top = TopK(len(q), k)
+    top = TopK(k)
     top.score = np.zeros(0, np.int64)
     exact = np.abs(x).max(initial=0) * np.abs(q).max(initial=0) * x.shape[1] < 2 ** 53
     scored = x.astype(np.float64) if exact else x

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from comal.llm.vectors import exact_top_k, nearest
+from comal.llm.vectors import TopK, exact_top_k, nearest, scan_lists, train_lists
 
 NAN = float("nan")
 
@@ -51,6 +51,17 @@ def test_nearest_finds_nine_of_ten(spark):
     assert all(abs(score - x[q] @ x[v]) < 1e-9 for (q, v), score in found.items())
 
 
+def test_few_pairs_are_scored_in_full(monkeypatch):
+    """Also where vectors form no clusters, so that partial distances tell little."""
+    scored, add = [], TopK.add
+    monkeypatch.setattr(TopK, "add", lambda top, query, vec, score: scored.append(len(vec)) or add(top, query, vec, score))
+    x, ids = np.random.default_rng(7).normal(size=(4000, 16)), np.arange(4000)
+    lists = train_lists(x, (x * x).sum(axis=1).max(), len(x), 10)
+    top = scan_lists(lists, ids[::20], x[::20], ids, x, lists.order(lists.lifted(x))[:, 0], 10)
+    assert len(top.vec) == 10 * 200
+    assert sum(scored) <= 2 * 10 * 200
+
+
 def test_fewer_rows_than_asked_for_and_none(spark):
     few = table(spark, [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [0.5, 0.0])])
     for search in (nearest, exact_top_k):
