@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from comal.session import scratch_path
 
 # Text handled at a time inside a task; one longer document is a slice alone.
-SLICE_BYTES = 8 << 20
+# Words and n-grams of a text take some twenty times its bytes, and several
+# tasks share a machine's memory.
+SLICE_BYTES = 1 << 20
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: int = 1,

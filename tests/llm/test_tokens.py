@@ -8,9 +8,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
+from comal.llm.batches import text_slices
 from comal.llm.packing import CAPACITY, pack, pack_documents
 from comal.llm.pieces import decode_pieces, encode_pieces
 
@@ -89,3 +91,11 @@ def test_local_search_empties_sequences_that_best_fit_leaves():
         groups = pack(sizes, 40)
         assert sorted(i for g in groups for i in g) == list(range(len(sizes)))
         assert all(0 < sum(sizes[i] for i in g) <= 40 for g in groups)
+
+
+def test_tasks_handle_a_megabyte_of_text_at_a_time():
+    texts = ["a" * 100_000] * 50 + [None, "b" * 3_000_000, "c"]
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    parts = [part.column(1).to_pylist() for part in text_slices(iter([batch]))]
+    assert [t for part in parts for t in part] == texts
+    assert all(len(part) == 1 or sum(len(t or "") for t in part) <= 1 << 20 for part in parts)
