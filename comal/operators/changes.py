@@ -173,14 +173,17 @@ def judge_events(
     products: DataFrame,
     cooks: DataFrame,
     dest_ids: list[int],
+    keep_repeats: bool = False,
 ) -> DataFrame:
     """Events (one per seq) with the first reason for rejection, if any: missing day, missing product, unknown product,
     unknown kind, unknown cook, bad destination. Quantity text never causes
     rejection.
 
     Events are dealt by seq before repeats are dropped: there are few, and
-    looking for them in each input file first would sort all events twice."""
-    one = events.repartition("seq").dropDuplicates(["seq"])
+    looking for them in each input file first would sort all events twice.
+    ``keep_repeats`` leaves them in, and no event moves: the folds below give
+    the same result for an event that comes twice."""
+    one = events if keep_repeats else events.repartition("seq").dropDuplicates(["seq"])
     hired = bounded_broadcast(cooks.select("cook_id").distinct().withColumn("_hired", F.lit(True)))
     known = bounded_broadcast(products.select("product_id").distinct().withColumn("_known", F.lit(True)))
     is_finish = F.col("kind") == "finish"

@@ -159,16 +159,18 @@ def daily_plan_vs_actual(
 
 
 def kitchen_board(
-    headers: DataFrame, production: DataFrame, products: DataFrame, room: str | None = None
+    headers: DataFrame, production: DataFrame, products: DataFrame, room: str | None = None, by_day: bool = False
 ) -> DataFrame:
     """Board rows: planned products (total above 0, inactive destinations
-    included) with produced quantity, times, status and positive lines."""
+    included) with produced quantity, times, status and positive lines.
+
+    ``by_day`` brings the rows of each day together, to be written by day. That
+    happens before they get their names, so that names don't move."""
     prod = production_by_key(production, "actual", "start_time", "end_time")
-    board = (
-        headers.where(F.col("planned") > 0)
-        .join(prod, KEY2, "left")
-        .join(_products(products), "product_id", "left")
-    )
+    board = headers.where(F.col("planned") > 0).select(*KEY2, "planned", "lines").join(prod, KEY2, "left")
+    if by_day:
+        board = board.hint("rebalance", F.col("day"))
+    board = board.join(_products(products), "product_id", "left")
     if room is not None:
         board = board.where(F.col("room") == F.lit(room))
     return board.select(

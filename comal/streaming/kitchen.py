@@ -114,8 +114,8 @@ def _event_merge(spark: SparkSession, tables: KitchenTables, out: str, store: S.
     dest_ids = C.known_ids(tables.destinations, "destination_id")
 
     def apply(batch: DataFrame, batch_id: int) -> list:
-        judged = C.judge_events(batch, tables.products, tables.cooks, dest_ids).persist()
-        judged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
+        judged = C.judge_events(batch, tables.products, tables.cooks, dest_ids, keep_repeats=True).persist()
+        judged.where(F.col("reason").isNotNull()).dropDuplicates(["seq"]).write.mode("overwrite").parquet(
             f"{out}/quarantine/batch={batch_id}"
         )
         accepted = judged.where(F.col("reason").isNull())
@@ -249,11 +249,12 @@ LIVE_BOARD_COLUMNS = [
 
 
 def _board(tables: KitchenTables, production: DataFrame, days: list | None, room: str | None) -> DataFrame:
+    """The board of some days, or of all, with the rows of each day together."""
     plan = tables.plan_lines
     if days is not None:
         plan = plan.where(F.col("day").isin(days))
     headers = K.plan_headers(K.line_facts(plan), tables.destinations)
-    return K.kitchen_board(headers, production, tables.products, room).select(*LIVE_BOARD_COLUMNS)
+    return K.kitchen_board(headers, production, tables.products, room, by_day=True).select(*LIVE_BOARD_COLUMNS)
 
 
 def live_board_stream(
@@ -273,13 +274,13 @@ def live_board_stream(
     store = S.DayStore(spark, out)
     apply_events = _event_merge(spark, tables, out, store)
     if "board" not in store.tables:
-        store.write("board", _board(tables, C.final_production(store.read("production")), None, room))
+        store.write("board", _board(tables, C.final_production(store.read("production")), None, room), by_day=True)
     store.publish()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         days = apply_events(batch, batch_id)
         if days:
-            store.write("board", _board(tables, C.final_production(store.read("production", days)), days, room))
+            store.write("board", _board(tables, C.final_production(store.read("production", days)), days, room), by_day=True)
             store.publish()
 
     stream = _source(spark, source, PRODUCTION_EVENTS, files_per_batch)

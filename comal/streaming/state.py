@@ -72,11 +72,13 @@ class DayStore:
         rows = self.spark.read.schema(stored).option("basePath", f"{self.path}/{name}").parquet(*folders)
         return rows.select(*schema.fieldNames())
 
-    def write(self, name: str, rows: DataFrame) -> None:
+    def write(self, name: str, rows: DataFrame, by_day: bool = False) -> None:
         """Replace the days present in ``rows``. Large days are split over
-        several tasks."""
+        several tasks. ``by_day`` says that the rows of each day are together
+        already."""
         version = f"v{uuid.uuid4().hex}"
-        rows.hint("rebalance", F.col("day")).write.partitionBy("day").parquet(f"{self.path}/{name}/version={version}")
+        placed = rows if by_day else rows.hint("rebalance", F.col("day"))
+        placed.write.partitionBy("day").parquet(f"{self.path}/{name}/version={version}")
         table = self.tables.setdefault(name, {"days": {}})
         table["schema"] = rows.schema.jsonValue()
         written = self._names(f"{name}/version={version}")

@@ -110,6 +110,27 @@ def test_live_board_keeps_pending_plans(spark, workdir):
     assert (D2, 1) not in board  # its plan sums to 0
 
 
+def test_board_rows_move_without_names(spark):
+    t = _tables(spark)
+    plan = SK._board(t, t.production, None, None)._jdf.queryExecution().optimizedPlan()
+    moved = [plan.p(i) for i in range(200) if plan.p(i) and plan.p(i).nodeName() == "RebalancePartitions"]
+    assert len(moved) == 1
+    columns = moved[0].schema().fieldNames()
+    assert sorted(columns) == ["actual", "day", "end_time", "lines", "planned", "product_id", "start_time"]
+
+
+def test_events_are_judged_where_they_are_and_rejected_once(spark, workdir):
+    t = _tables(spark)
+    events = spark.createDataFrame([*EVENTS, EVENTS[-1], EVENTS[-1]], PRODUCTION_EVENTS)
+    judged = C.judge_events(events, t.products, t.cooks, [1, 2, 3], keep_repeats=True)
+    assert "Repartition" not in judged._jdf.queryExecution().optimizedPlan().toString()
+    assert judged.count() == len(EVENTS) + 2
+    events.coalesce(1).write.parquet(f"{workdir}/source")
+    SK.production_stream(spark, f"{workdir}/source", t, f"{workdir}/out", f"{workdir}/ckpt").awaitTermination()
+    rejected = [r.seq for r in spark.read.parquet(f"{workdir}/out/quarantine").collect()]
+    assert sorted(rejected) == [5, 6, 9, 10]
+
+
 def test_status_stream_counts_each_finish_once(spark, workdir):
     t = _tables(spark)
     paths = _write_files(spark, EVENTS, PRODUCTION_EVENTS, workdir, [{4}, {1, 2, 3, 4}])
